@@ -11,10 +11,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from workforce import schemas
+from workforce.functions import DEFAULT_AS_OF
+from workforce.operators.keys import load_id_range
+from workforce.plans import loads, model, quality, runs, warehouse
 from workforce.plans.reports import attrition, compensation, engagement, headcount, performance
-from workforce.schemas import DIM_EMPLOYEE, PERFORMANCE_FACT, RETENTION_FACT, STAGING
-from workforce.sources.tables import read_table
+from workforce.plans.warehouse import write_table
+from workforce.schemas import DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT, STAGING
+from workforce.session import scratch_path
+from workforce.sources.tables import read_table, read_tables, table_path
 
 Job = Callable[..., DataFrame]
 
@@ -91,3 +98,117 @@ count_by_travel_attrition = _job(attrition.count_by_travel_attrition, STAGING)
 
 # Sketches
 approx_headcount_by_dept_role = _job(performance.approx_headcount_by_dept_role, PERFORMANCE_FACT, DIM_EMPLOYEE)
+
+
+# --------------------------------------------------------------------------
+# Loads. Each writes what it produces under ``target`` (a fresh folder under
+# the session's checkpoint directory when not given) and returns it read back.
+
+
+def _target(spark: SparkSession, target: str | None, label: str) -> str:
+    return target if target is not None else scratch_path(spark, label)
+
+
+def _persist(spark: SparkSession, df: DataFrame, table: str, target: str, mode: str = "errorifexists") -> DataFrame:
+    path = table_path(target, table)
+    write_table(df, table, path, mode)
+    return spark.read.schema(schemas.schema_of(table)).parquet(path).select(*schemas.columns_of(table))
+
+
+def conform_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The staging extract as delivered, coerced to the declared staging columns."""
+    return loads.conform_schema(spark.read.parquet(table_path(root, STAGING)), STAGING)
+
+
+def load_dim_employee(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The employee dimension with unseen staging employees appended, written as a new version."""
+    stg, emp = read_table(spark, root, STAGING), read_table(spark, root, DIM_EMPLOYEE)
+    out = loads.load_dim_employee(stg, emp)
+    return _persist(spark, out, DIM_EMPLOYEE, _target(spark, target, "dim-employee"))
+
+
+def load_dim_time(
+    spark: SparkSession, root: str, start=loads.DEFAULT_CALENDAR_START, end=loads.DEFAULT_CALENDAR_END,
+    target: str | None = None,
+) -> DataFrame:
+    """The calendar with every missing day of [start, end] added, written as a new version."""
+    out = loads.load_dim_time(read_table(spark, root, DIM_TIME), start, end)
+    return _persist(spark, out, DIM_TIME, _target(spark, target, "dim-time"))
+
+
+def _appended(spark: SparkSession, df: DataFrame, table: str, key: str, load_id: int, target: str) -> DataFrame:
+    """Append a load's fact rows (partitioned by date) and return that load's rows."""
+    lo, hi = load_id_range(load_id)
+    stored = _persist(spark, df, table, target, mode="append")
+    return stored.where((F.col(key) >= lo) & (F.col(key) < hi))
+
+
+def load_performance_fact(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, load_id: int = 1, target: str | None = None
+) -> DataFrame:
+    """The score rows one load appends, stored by date_key under ``target``."""
+    rows = loads.load_performance_fact(read_table(spark, root, STAGING), as_of, load_id)
+    return _appended(spark, rows, PERFORMANCE_FACT, "perf_id", load_id, _target(spark, target, "perf"))
+
+
+def load_retention_fact(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, load_id: int = 1, target: str | None = None
+) -> DataFrame:
+    """The hire/exit rows one load appends, stored by event_date under ``target``."""
+    rows = loads.load_retention_fact(read_table(spark, root, STAGING), as_of, load_id)
+    return _appended(spark, rows, RETENTION_FACT, "event_id", load_id, _target(spark, target, "ret"))
+
+
+def backfill_hire_date(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """The employee dimension with missing hire dates estimated, written as a new version."""
+    out = loads.backfill_hire_date(read_table(spark, root, DIM_EMPLOYEE), read_table(spark, root, STAGING), as_of)
+    return _persist(spark, out, DIM_EMPLOYEE, _target(spark, target, "dim-employee"))
+
+
+def assign_fact_keys(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, load_id: int = 1) -> DataFrame:
+    """The score rows of a load, keyed with retry-stable 64-bit ids."""
+    return loads.fact_rows_for_keys(read_table(spark, root, STAGING), as_of, load_id)
+
+
+# --------------------------------------------------------------------------
+# Quality
+
+check_missing_hire_dates = _job(quality.check_missing_hire_dates, DIM_EMPLOYEE)
+check_missing_gender = _job(quality.check_missing_gender, DIM_EMPLOYEE)
+check_invalid_departments = _job(quality.check_invalid_departments, DIM_EMPLOYEE)
+check_primary_key = _job(quality.check_primary_key, *schemas.TABLE_NAMES)
+check_not_null = _job(quality.check_not_null, *schemas.TABLE_NAMES)
+check_foreign_key = _job(quality.check_foreign_key, PERFORMANCE_FACT, RETENTION_FACT, DIM_EMPLOYEE, DIM_TIME)
+check_score_range = _job(quality.check_score_range, PERFORMANCE_FACT)
+check_string_length = _job(quality.check_string_length, STAGING, DIM_EMPLOYEE, RETENTION_FACT)
+
+
+def quarantine_staging_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Split the extract into loadable and rejected rows; returns all rows with their reasons."""
+    return runs.quarantine_and_split(read_table(spark, root, STAGING), _target(spark, target, "quarantine"))
+
+
+def run_quality_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every data-quality check over the five tables, written as one report."""
+    tables = dict(zip(schemas.TABLE_NAMES, read_tables(spark, root, *schemas.TABLE_NAMES)))
+    return runs.run_quality_report(tables, _target(spark, target, "quality"))
+
+
+def run_all_reports(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """All fifty analyses, each written as its own table; returns report_name, row_count."""
+    tables = dict(zip(schemas.TABLE_NAMES, read_tables(spark, root, *schemas.TABLE_NAMES)))
+    return runs.run_all_reports(spark, tables, _target(spark, target, "reports"), as_of)
+
+
+def build_warehouse(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, load_id: int = 1, target: str | None = None,
+    staging: DataFrame | None = None,
+) -> DataFrame:
+    """One full load over the tables in ``root``, written as a load folder under ``target``."""
+    return warehouse.build_warehouse(spark, root, _target(spark, target, "warehouse"), as_of, load_id, staging)
+
+
+# --------------------------------------------------------------------------
+# Model
+
+attrition_risk_model = _job(model.attrition_risk_model, STAGING)
