@@ -61,20 +61,28 @@ def percent2(part: Column, whole: Column) -> Column:
 
 
 def is_leaver(attrition: str | Column = "Attrition") -> Column:
-    """True exactly when Attrition is 'Yes'; any other value or NULL is False."""
+    """True exactly when Attrition is 'Yes'.
+
+    Any other value is False and NULL stays NULL, which ``where``, ``count_if``
+    and ``when`` all treat as not a leaver. Kept a plain comparison so that
+    filters on it are pushed into the Parquet scan.
+    """
     c = F.col(attrition) if isinstance(attrition, str) else attrition
-    return F.coalesce(c == F.lit(LEAVER_VALUE), F.lit(False))
+    return c == F.lit(LEAVER_VALUE)
 
 
 def leaver_flag(attrition: str | Column = "Attrition") -> Column:
-    """1 for a leaver, else 0, as an integer."""
-    return is_leaver(attrition).cast("int")
+    """1 for a leaver, else 0 (NULL included), as an integer."""
+    return F.coalesce(is_leaver(attrition), F.lit(False)).cast("int")
 
 
 def is_exit_event(event_type: str | Column = "event_type") -> Column:
-    """True exactly when event_type is 'exit'; variants and NULL are False."""
+    """True exactly when event_type is 'exit'; variants are False, NULL stays NULL.
+
+    A plain comparison, so the filter reaches the Parquet scan.
+    """
     c = F.col(event_type) if isinstance(event_type, str) else event_type
-    return F.coalesce(c == F.lit(EXIT_EVENT), F.lit(False))
+    return c == F.lit(EXIT_EVENT)
 
 
 def years_before(as_of: _dt.date | str | None, years: str | Column) -> Column:

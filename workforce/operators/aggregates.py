@@ -110,8 +110,7 @@ def rate_by(
 ) -> DataFrame:
     """Rows, flagged rows and their rounded percentage per group.
 
-    ``flag`` must be a non-NULL boolean; rows where it is False count in the
-    total only. Default order: rate descending.
+    Rows where ``flag`` is False or NULL count in the total only. Default order: rate descending.
     """
     ks = _keys(keys)
     out = df.groupBy(*ks).agg(

@@ -8,7 +8,7 @@ tables as earlier loads left them, ``<base>/<table>.parquet``)::
     <root>/load=<id>/dim_time.parquet              full new version
     <root>/load=<id>/performance_fact.parquet      rows this load added, by date_key
     <root>/load=<id>/retention_fact.parquet        rows this load added, by event_date
-    <root>/load=<id>/_committed.parquet            written last: table, path, rows
+    <root>/load=<id>/_committed.parquet            written last: table and path
 
 Facts are append-only: a load writes only its own rows, so a load costs the
 size of the extract, not of the history. Dimensions are small next to the
@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce import schemas
@@ -39,6 +39,7 @@ from workforce.functions import DEFAULT_AS_OF, as_date
 from workforce.operators.keys import load_id_range
 from workforce.plans import loads, quality
 from workforce.schemas import DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT, STAGING
+from workforce.session import checkpoint_root
 from workforce.sources.tables import read_table, table_path
 
 FACT_TABLES = (PERFORMANCE_FACT, RETENTION_FACT)
@@ -83,20 +84,26 @@ class Warehouse:
     base: str | None = None
 
     def commits(self) -> DataFrame:
-        """One row per table of each committed load: load_id, table_name, path, row_count."""
+        """One row per table of each committed load: load_id, table_name, path."""
         try:
             return self.spark.read.parquet(f"{self.root.rstrip('/')}/load=*/{COMMIT_RECORD}")
         except AnalysisException:
             return self.spark.createDataFrame(
-                [], "load_id bigint, table_name string, path string, row_count bigint"
+                [], "load_id bigint, table_name string, path string"
             )
 
     def _paths(self) -> list[tuple[int, str, str]]:
         # The commit records hold five rows per load, so listing them is small.
         return [(r.load_id, r.table_name, r.path) for r in self.commits().collect()]
 
-    def table(self, name: str) -> DataFrame:
+    def tables(self) -> dict[str, DataFrame]:
         paths = self._paths()
+        return {t: self._table(t, paths) for t in schemas.TABLE_NAMES}
+
+    def table(self, name: str) -> DataFrame:
+        return self._table(name, self._paths())
+
+    def _table(self, name: str, paths: list[tuple[int, str, str]]) -> DataFrame:
         if name in FACT_TABLES:
             parts = [read_table(self.spark, self.base, name)] if self.base else []
             parts += [
@@ -116,16 +123,11 @@ class Warehouse:
             return read_table(self.spark, self.base, name)
         return self.spark.createDataFrame([], schemas.schema_of(name))
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {t: self.table(t) for t in schemas.TABLE_NAMES}
-
     def row_counts(self) -> DataFrame:
         """table_name, row_count of every table, read back from storage (one job)."""
         parts = [
-            self.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(t).alias("table_name"), "row_count"
-            )
-            for t in schemas.TABLE_NAMES
+            df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
+            for t, df in self.tables().items()
         ]
         return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -158,7 +160,12 @@ class LoadPlan:
 
 def plan_load(tables: dict[str, DataFrame], as_of=DEFAULT_AS_OF, load_id: int = 1) -> LoadPlan:
     """Every step of one load, composed lazily from the current tables."""
-    stg = loads.conform_schema(tables[STAGING])
+    # The staging input and the new fact rows feed both the checks and the
+    # writes; checkpointing them to the shared checkpoint folder computes each
+    # once and cuts their lineage, so a lost executor recomputes nothing
+    # upstream of them.
+    checkpoint_root(tables[STAGING].sparkSession)
+    stg = loads.conform_schema(tables[STAGING]).checkpoint(eager=True)
     emp, cal = tables[DIM_EMPLOYEE], tables[DIM_TIME]
     start, end = loads.calendar_year_of(as_of)
     new_emp = loads.backfill_hire_date(loads.load_dim_employee(stg, emp), stg, as_of)
@@ -170,8 +177,8 @@ def plan_load(tables: dict[str, DataFrame], as_of=DEFAULT_AS_OF, load_id: int =
         staging=stg,
         dim_employee=new_emp,
         dim_time=new_cal,
-        new_performance=loads.load_performance_fact(stg, as_of, load_id),
-        new_retention=loads.load_retention_fact(stg, as_of, load_id),
+        new_performance=loads.load_performance_fact(stg, as_of, load_id).checkpoint(eager=True),
+        new_retention=loads.load_retention_fact(stg, as_of, load_id).checkpoint(eager=True),
         added_employees=added,
         added_days=loads.added_days(cal, start, end),
     )
@@ -188,64 +195,88 @@ def _id_reuse(new: DataFrame, existing: DataFrame, key: str, table: str, load_id
     )
 
 
+def _row_rules(df: DataFrame, table: str, rules: list[tuple[str, str, Column]]) -> DataFrame:
+    """Rows breaking each per-row rule of one table, counted in a single scan."""
+    counts = df.agg(*[F.count_if(cond).alias(f"_r{i}") for i, (_, _, cond) in enumerate(rules)])
+    return reduce(
+        lambda a, b: a.unionByName(b),
+        [
+            counts.select(
+                F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"), F.col(f"_r{i}").cast("bigint").alias("n"),
+            )
+            for i, (check, column, _) in enumerate(rules)
+        ],
+    )
+
+
+def _table_rules(table: str, extra: list[tuple[str, str, Column]] = ()) -> list[tuple[str, str, Column]]:
+    spec = schemas.SPECS[table]
+    rules = [("not_null", c, F.col(c).isNull()) for c in spec.required]
+    rules += [
+        ("string_length", c, F.coalesce(quality.text_length(c) > F.lit(n), F.lit(False)))
+        for c, n in spec.max_length.items()
+    ]
+    return rules + list(extra)
+
+
+def _key_repeats(df: DataFrame, table: str) -> DataFrame:
+    key = schemas.SPECS[table].primary_key
+    bad = quality.primary_key_violations(df, table, key)
+    return bad.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("n")).select(
+        F.lit("primary_key").alias("check_name"), F.lit(table).alias("table_name"),
+        F.lit(key).alias("column_name"), F.col("n").cast("bigint"),
+    )
+
+
+def _orphans(fact: DataFrame, table: str, date_col: str, dim_employee: DataFrame, dim_time: DataFrame):
+    employees = dim_employee.select("employee_id").distinct()
+    days = F.broadcast(dim_time.select(F.col("date_key").alias(date_col)).distinct())
+    no_employee = fact.where(F.col("employee_id").isNotNull()).join(employees, "employee_id", "left_anti")
+    no_date = fact.where(F.col(date_col).isNotNull()).join(days, date_col, "left_anti")
+    return [
+        no_employee.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit("foreign_key").alias("check_name"), F.lit(table).alias("table_name"),
+            F.lit("employee").alias("column_name"), "n",
+        ),
+        no_date.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit("foreign_key").alias("check_name"), F.lit(table).alias("table_name"),
+            F.lit("date").alias("column_name"), "n",
+        ),
+    ]
+
+
 def load_violations(plan: LoadPlan, tables: dict[str, DataFrame], load_id: int) -> DataFrame:
     """Constraint violations of the staging input and of the rows the load adds.
 
     Stored rows are kept as they are; the only change a load makes to them
-    is a filled hire date, which no constraint restricts.
+    is a filled hire date, which no constraint restricts. Per-row rules
+    (not-null, length, range) of each table are one aggregate over one scan;
+    keys and references need one grouping or anti join each.
 
     Long form: check_name, table_name, column_name, n (only rows with n > 0).
     """
-    stg = plan.staging
-    emp_new = plan.added_employees
+    stg, emp_new = plan.staging, plan.added_employees
     perf_new, ret_new = plan.new_performance, plan.new_retention
-
-    def summary(df: DataFrame, check: str) -> DataFrame:
-        return df.select(
-            F.lit(check).alias("check_name"), "table_name", F.col("column_name").cast("string"),
-            F.col("n").cast("bigint"),
-        )
-
-    pk = reduce(
-        lambda a, b: a.unionByName(b),
-        [
-            quality.primary_key_violations(stg, STAGING, "EmployeeNumber"),
-            quality.primary_key_violations(emp_new, DIM_EMPLOYEE, "employee_id"),
-            quality.primary_key_violations(plan.added_days, DIM_TIME, "date_key"),
-            quality.primary_key_violations(perf_new, PERFORMANCE_FACT, "perf_id"),
-            quality.primary_key_violations(ret_new, RETENTION_FACT, "event_id"),
-        ],
-    ).groupBy("table_name", F.col("key_column").alias("column_name")).agg(F.sum("row_count").alias("n"))
-    not_null = reduce(
-        lambda a, b: a.unionByName(b),
-        [
-            quality.not_null_violations(stg, STAGING, schemas.SPECS[STAGING].required),
-            quality.not_null_violations(emp_new, DIM_EMPLOYEE, schemas.SPECS[DIM_EMPLOYEE].required),
-            quality.not_null_violations(plan.added_days, DIM_TIME, schemas.SPECS[DIM_TIME].required),
-            quality.not_null_violations(perf_new, PERFORMANCE_FACT, schemas.SPECS[PERFORMANCE_FACT].required),
-            quality.not_null_violations(ret_new, RETENTION_FACT, schemas.SPECS[RETENTION_FACT].required),
-        ],
-    ).withColumnRenamed("violations", "n")
-    fk = (
-        quality.foreign_key_violations(perf_new, PERFORMANCE_FACT, "perf_id", "date_key", plan.dim_employee,
-                                       plan.dim_time)
-        .unionByName(
-            quality.foreign_key_violations(ret_new, RETENTION_FACT, "event_id", "event_date", plan.dim_employee,
-                                           plan.dim_time)
-        )
-        .groupBy("table_name", F.col("missing").alias("column_name"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    score = quality.check_score_range(perf_new).agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit(PERFORMANCE_FACT).alias("table_name"), F.lit("performance_score").alias("column_name"), "n"
-    )
-    length = quality.check_string_length(stg, emp_new, ret_new).withColumnRenamed("violations", "n")
+    lo, hi = schemas.SCORE_RANGE
+    score = F.col("performance_score")
+    role_feed = F.coalesce(quality.text_length("JobRole") > F.lit(schemas.ROLE_LIMIT), F.lit(False))
     parts = [
-        summary(pk, "primary_key"),
-        summary(not_null, "not_null"),
-        summary(fk, "foreign_key"),
-        summary(score, "score_range"),
-        summary(length, "string_length"),
+        _row_rules(stg, STAGING, _table_rules(STAGING, [("string_length", quality.ROLE_FEED_COLUMN, role_feed)])),
+        _row_rules(emp_new, DIM_EMPLOYEE, _table_rules(DIM_EMPLOYEE)),
+        _row_rules(plan.added_days, DIM_TIME, _table_rules(DIM_TIME)),
+        _row_rules(
+            perf_new, PERFORMANCE_FACT,
+            _table_rules(PERFORMANCE_FACT, [("score_range", "performance_score", (score < lo) | (score > hi))]),
+        ),
+        _row_rules(ret_new, RETENTION_FACT, _table_rules(RETENTION_FACT)),
+        _key_repeats(stg, STAGING),
+        _key_repeats(emp_new, DIM_EMPLOYEE),
+        _key_repeats(plan.added_days, DIM_TIME),
+        _key_repeats(perf_new, PERFORMANCE_FACT),
+        _key_repeats(ret_new, RETENTION_FACT),
+        *_orphans(perf_new, PERFORMANCE_FACT, "date_key", plan.dim_employee, plan.dim_time),
+        *_orphans(ret_new, RETENTION_FACT, "event_date", plan.dim_employee, plan.dim_time),
         _id_reuse(perf_new, tables[PERFORMANCE_FACT], "perf_id", PERFORMANCE_FACT, load_id),
         _id_reuse(ret_new, tables[RETENTION_FACT], "event_id", RETENTION_FACT, load_id),
     ]
@@ -328,12 +359,8 @@ def build_warehouse(
         if after_write is not None:
             after_write(table)
 
-    counts = {
-        t: spark.read.schema(schemas.schema_of(t)).parquet(p).count() for t, p in written
-    }
     spark.createDataFrame(
-        [(load_id, t, p, counts[t]) for t, p in written],
-        "load_id bigint, table_name string, path string, row_count bigint",
+        [(load_id, t, p) for t, p in written], "load_id bigint, table_name string, path string"
     ).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{COMMIT_RECORD}")
     return target.row_counts()
 
