@@ -1,4 +1,4 @@
-"""Builders for the reports' reference SQL (DuckDB dialect).
+"""Builders for the SQL texts that state each report's result (DuckDB dialect).
 
 Each report module keeps, beside its DataFrame code, a SQL text stating what the
 report returns; the tests run that SQL in DuckDB over the same Parquet tables
