@@ -61,6 +61,7 @@ def assign_fact_keys(
     counts = counts.withColumn(
         "_in_bucket", F.coalesce(F.sum("_copies").over(before_in_bucket), F.lit(0).cast("bigint"))
     )
+    # Sizes come from the windowed table, so both consumers share its exchange.
     sizes = counts.groupBy("_bucket").agg(F.sum("_copies").alias("_size"))
     before_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

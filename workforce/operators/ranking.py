@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 # At most (rows / HOT_GROUP_ROWS) groups can exceed it, which bounds the size
 # of the broadcast list of hot keys.
 HOT_GROUP_ROWS = 1_000_000
+# Rows a sample keeps of a group at the threshold when looking for hot groups.
+HOT_SAMPLE_ROWS = 1_000
 
 
 def _null_safe_on(cols) -> Column:
@@ -91,6 +93,25 @@ def _lag_by_aggregates(df: DataFrame, group: str, order: str, tie: str, value: s
     return joined.select(*[F.col(f"l.{c}") for c in df.columns], prev.alias(alias))
 
 
+def hot_groups(df: DataFrame, group: str, hot_rows: int, sample_rows: int = HOT_SAMPLE_ROWS) -> DataFrame:
+    """Keys estimated to hold more than ``hot_rows`` rows, from a row sample.
+
+    The sample keeps about ``sample_rows`` rows of a group of ``hot_rows``
+    rows, so a hot group is found with near certainty while the counting
+    shuffle carries a small fraction of the rows. A group near the threshold
+    may land on either side; both paths give the same answer. At most about
+    2 * rows / hot_rows keys can qualify, which bounds the list.
+    """
+    fraction = 1.0 if hot_rows <= sample_rows else sample_rows / hot_rows
+    sampled = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=17)
+    return (
+        sampled.groupBy(group)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") / F.lit(fraction) > F.lit(hot_rows / 2 if fraction < 1.0 else hot_rows))
+        .select(group)
+    )
+
+
 def lag_within(
     df: DataFrame,
     group: str,
@@ -103,12 +124,14 @@ def lag_within(
     """The previous row's ``value`` within ``group``, rows ordered by
     (``order``, ``value`` NULLs first, ``tie``); NULL for a group's first row.
 
-    Ordinary groups use a window. Groups above ``hot_rows`` rows are found with
-    one aggregate (their key list is at most rows / hot_rows long, so it is
-    broadcast) and handled from aggregates instead, so no task sorts a hot
-    group alone. ``tie`` must be unique and non-NULL.
+    Ordinary groups use a window. Groups estimated above ``hot_rows`` rows
+    (``hot_groups``) are lagged from aggregates instead, so no task sorts a
+    hot group alone. Finding them is one sampled aggregate; when there are
+    none, the plan is the plain window. ``tie`` must be unique and non-NULL.
     """
-    hot = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows).select(group)
+    hot = hot_groups(df, group, hot_rows)
+    if hot.isEmpty():
+        return _lag_by_window(df, group, order, [tie], value, alias)
     hot = F.broadcast(hot)
     normal = df.join(hot, group, "left_anti")
     heavy = df.join(hot, group, "left_semi")

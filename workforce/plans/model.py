@@ -9,7 +9,7 @@ a plain projection.
 Text attributes are normalised (trimmed, lower-cased) before encoding, so the
 extract's case and blank variants of one value share one category; values
 unseen in training get a category of their own. Missing numbers are imputed
-with the training median.
+with the training mean (one aggregate pass).
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,23 +89,39 @@ def labelled(staging: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(reg_param: float, max_iter: int) -> Pipeline:
+def _feature_pipeline() -> Pipeline:
     imputed = [f"{c}_imp" for c in NUMERIC_FEATURES]
     indexed = [f"{c}_idx" for c in CATEGORICAL_FEATURES]
     encoded = [f"{c}_vec" for c in CATEGORICAL_FEATURES]
     return Pipeline(
         stages=[
-            Imputer(inputCols=list(NUMERIC_FEATURES), outputCols=imputed, strategy="median"),
+            Imputer(inputCols=list(NUMERIC_FEATURES), outputCols=imputed, strategy="mean"),
             StringIndexer(inputCols=list(CATEGORICAL_FEATURES), outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(inputCols=imputed + encoded, outputCol="features"),
-            LogisticRegression(
-                featuresCol="features", labelCol=LABEL, regParam=reg_param, maxIter=max_iter, standardization=True
-            ),
         ]
     )
 
 
+def _fit(rows: DataFrame, reg_param: float, max_iter: int, tol: float) -> PipelineModel:
+    """Fit the features, then the regression on the persisted feature vectors.
+
+    Every optimiser iteration is a pass over the training rows, so the
+    assembled vectors are persisted (memory, spilling to disk) for the fit
+    instead of re-deriving them from the extract on each pass.
+    """
+    features = _feature_pipeline().fit(rows)
+    train = features.transform(rows).select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lr = LogisticRegression(
+            featuresCol="features", labelCol=LABEL, regParam=reg_param, maxIter=max_iter, tol=tol,
+            standardization=True,
+        ).fit(train)
+    finally:
+        train.unpersist()
+    return PipelineModel(stages=[*features.stages, lr])
+
+
 @dataclass
 class AttritionModel:
     model: PipelineModel
@@ -112,17 +129,22 @@ class AttritionModel:
 
 
 def train_attrition_model(
-    staging: DataFrame, reg_param: float = 0.01, max_iter: int = 50, holdout: float = 0.2, seed: int = 7
+    staging: DataFrame,
+    reg_param: float = 0.01,
+    max_iter: int = 50,
+    tol: float = 1e-4,
+    holdout: float = 0.2,
+    seed: int = 7,
 ) -> AttritionModel:
     """Fit on rows with a known label; report the area under ROC on a held-out share."""
     rows = labelled(staging).where(F.col(LABEL).isNotNull())
     auc = None
     if holdout > 0:
         train, test = rows.randomSplit([1 - holdout, holdout], seed=seed)
-        model = _pipeline(reg_param, max_iter).fit(train)
+        model = _fit(train, reg_param, max_iter, tol)
         evaluator = BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="rawPrediction")
         auc = evaluator.evaluate(model.transform(test))
-    model = _pipeline(reg_param, max_iter).fit(rows)
+    model = _fit(rows, reg_param, max_iter, tol)
     return AttritionModel(model, auc)
 
 

@@ -7,6 +7,7 @@ it wrote, read back from storage.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,19 +83,25 @@ def report_catalog(as_of=DEFAULT_AS_OF) -> dict[str, Callable[[dict[str, DataFra
 
 
 def run_all_reports(
-    spark: SparkSession, tables: dict[str, DataFrame], target: str, as_of=DEFAULT_AS_OF
+    spark: SparkSession, tables: dict[str, DataFrame], target: str, as_of=DEFAULT_AS_OF, parallel: int = 8
 ) -> DataFrame:
     """Compute every analysis and write each as ``<target>/<report>.parquet``.
 
-    Returns report_name, row_count per report, read back from storage. The
-    reports share scans of the same files; Spark runs each write as its own
-    job, and each is small next to its inputs.
+    The reports are independent, so up to ``parallel`` of them are submitted
+    at once from driver threads; Spark schedules their tasks side by side,
+    which keeps the cluster busy while small reports finish their last
+    stages. Returns report_name, row_count per report, read back from storage.
     """
-    written = []
-    for name, fn in report_catalog(as_of).items():
+    catalog = report_catalog(as_of)
+
+    def write(item: tuple[str, Callable[[dict[str, DataFrame]], DataFrame]]) -> tuple[str, str]:
+        name, fn = item
         path = table_path(target, name)
         fn(tables).write.mode("errorifexists").parquet(path)
-        written.append((name, path))
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        written = list(pool.map(write, catalog.items()))
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report_name"), "row_count"

@@ -30,6 +30,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,14 +159,26 @@ class LoadPlan:
         }
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Compute now into the shared checkpoint folder, so later jobs share one computation.
+
+    Writing a checkpoint recomputes its input once more, so the input is
+    cached for the length of that write.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def plan_load(tables: dict[str, DataFrame], as_of=DEFAULT_AS_OF, load_id: int = 1) -> LoadPlan:
     """Every step of one load, composed lazily from the current tables."""
     # The staging input and the new fact rows feed both the checks and the
-    # writes; checkpointing them to the shared checkpoint folder computes each
-    # once and cuts their lineage, so a lost executor recomputes nothing
-    # upstream of them.
-    checkpoint_root(tables[STAGING].sparkSession)
-    stg = loads.conform_schema(tables[STAGING]).checkpoint(eager=True)
+    # writes, so each is computed once into the shared checkpoint folder. That
+    # also cuts their lineage: a lost executor costs a re-read, not a rerun.
+    stg = _materialized(loads.conform_schema(tables[STAGING]))
     emp, cal = tables[DIM_EMPLOYEE], tables[DIM_TIME]
     start, end = loads.calendar_year_of(as_of)
     new_emp = loads.backfill_hire_date(loads.load_dim_employee(stg, emp), stg, as_of)
@@ -177,8 +190,8 @@ def plan_load(tables: dict[str, DataFrame], as_of=DEFAULT_AS_OF, load_id: int =
         staging=stg,
         dim_employee=new_emp,
         dim_time=new_cal,
-        new_performance=loads.load_performance_fact(stg, as_of, load_id).checkpoint(eager=True),
-        new_retention=loads.load_retention_fact(stg, as_of, load_id).checkpoint(eager=True),
+        new_performance=_materialized(loads.load_performance_fact(stg, as_of, load_id)),
+        new_retention=_materialized(loads.load_retention_fact(stg, as_of, load_id)),
         added_employees=added,
         added_days=loads.added_days(cal, start, end),
     )
@@ -324,8 +337,6 @@ def build_warehouse(
     current = src.tables()
     if staging is not None:
         current[STAGING] = staging
-    plan = plan_load(current, as_of, load_id)
-
     folder = load_folder(root, load_id)
     target = Warehouse(spark, root, base=src.base)
     if _exists(spark, f"{folder}/{COMMIT_RECORD}"):
@@ -335,6 +346,7 @@ def build_warehouse(
     if not resume and _exists(spark, folder):
         raise RuntimeError(f"load {load_id} was started under {root}; resume it instead")
 
+    plan = plan_load(current, as_of, load_id)
     bad = load_violations(plan, current, load_id).collect()
     if bad:
         raise LoadRejected([(r.check_name, r.table_name, r.column_name, r.n) for r in bad])
