@@ -133,3 +133,15 @@ def test_backfill_matches_sql(spark, sf001):
         "FROM dim_employee e LEFT JOIN y ON y.id = e.employee_id"
     ).fetchall()
     assert sorted(expected) == sorted((r.employee_id, r.hire_date) for r in out.collect())
+
+
+def test_conform_is_identity_on_odd_rows(spark, odd):
+    stg = spark.read.parquet(os.path.join(odd, "staging_hr_employee.parquet"))
+    out = loads.conform_schema(stg)
+    assert out.exceptAll(stg).count() == 0 and stg.exceptAll(out).count() == 0
+
+
+def test_fact_keys_on_odd_rows_are_unique(spark, odd):
+    rows = loads.performance_rows(read_table(spark, odd, "staging_hr_employee"))
+    ids = assign_fact_keys(rows, 9).select("fact_id")
+    assert ids.count() == rows.count() == ids.distinct().count()

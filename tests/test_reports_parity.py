@@ -15,6 +15,7 @@ from workforce.plans.reports import attrition as A
 from workforce.plans.reports import compensation as C
 from workforce.plans.reports import engagement as E
 from workforce.plans.reports import headcount as H
+from workforce.plans.reports import movement as M
 from workforce.plans.reports import performance as P
 
 # (job, SQL, whether the SQL fixes the row order)
@@ -69,6 +70,9 @@ CASES = [
     (jobs.performance_by_tenure, P.PERFORMANCE_BY_TENURE_SQL, True),
     (jobs.score_distribution, P.SCORE_DISTRIBUTION_SQL, True),
     (jobs.rating_by_dept, P.RATING_BY_DEPT_SQL, True),
+    (jobs.active_headcount_by_month, M.ACTIVE_HEADCOUNT_BY_MONTH_SQL, True),
+    (jobs.department_transfers, M.DEPARTMENT_TRANSFERS_SQL, True),
+    (jobs.exit_tenure_distribution, M.EXIT_TENURE_DISTRIBUTION_SQL, True),
 ]
 
 
@@ -101,3 +105,21 @@ def test_trend_hot_path_matches_window(spark, sf001, duck_sf001):
 def test_trend_mixed_paths_match_window(spark, odd, duck_odd):
     got = rows_of_spark(jobs.performance_trend(spark, odd, hot_rows=8))
     assert_same(got, rows_of_sql(duck_odd, P.PERFORMANCE_TREND_SQL), ordered=False)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_approx_headcount_within_five_percent(spark, scale):
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    exact = {
+        (r[0], r[1]): r[2]
+        for r in duck_connection(root).execute(
+            "SELECT e.department, e.role, count(DISTINCT p.employee_id) FROM performance_fact p "
+            "JOIN dim_employee e ON e.employee_id = p.employee_id GROUP BY 1, 2"
+        ).fetchall()
+    }
+    got = {(r.department, r.role): r.approx_employee_count for r in jobs.approx_headcount_by_dept_role(spark, root).collect()}
+    assert got.keys() == exact.keys()
+    for key, n in exact.items():
+        assert abs(got[key] - n) <= 0.05 * n, (key, got[key], n)

@@ -17,7 +17,7 @@ from workforce import schemas
 from workforce.functions import DEFAULT_AS_OF
 from workforce.operators.keys import load_id_range
 from workforce.plans import loads, model, quality, runs, warehouse
-from workforce.plans.reports import attrition, compensation, engagement, headcount, performance
+from workforce.plans.reports import attrition, compensation, engagement, headcount, movement, performance
 from workforce.plans.warehouse import write_table
 from workforce.schemas import DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT, STAGING
 from workforce.session import scratch_path
@@ -99,6 +99,11 @@ count_by_travel_attrition = _job(attrition.count_by_travel_attrition, STAGING)
 # Sketches
 approx_headcount_by_dept_role = _job(performance.approx_headcount_by_dept_role, PERFORMANCE_FACT, DIM_EMPLOYEE)
 
+# Workforce movement
+active_headcount_by_month = _job(movement.active_headcount_by_month, RETENTION_FACT)
+department_transfers = _job(movement.department_transfers, STAGING, DIM_EMPLOYEE)
+exit_tenure_distribution = _job(movement.exit_tenure_distribution, STAGING)
+
 
 # --------------------------------------------------------------------------
 # Loads. Each writes what it produces under ``target`` (a fresh folder under

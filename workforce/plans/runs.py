@@ -25,7 +25,7 @@ REJECTS = "staging_rejects"
 
 
 def report_catalog(as_of=DEFAULT_AS_OF) -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
-    """Every analysis by table name, as a function of the five tables."""
+    """The fifty analyses by result table name, each a function of the five tables."""
     s, e, t, p, r = STAGING, DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT
     del t
     return {
