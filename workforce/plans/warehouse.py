@@ -30,7 +30,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,17 +159,9 @@ class LoadPlan:
 
 
 def _materialized(df: DataFrame) -> DataFrame:
-    """Compute now into the shared checkpoint folder, so later jobs share one computation.
-
-    Writing a checkpoint recomputes its input once more, so the input is
-    cached for the length of that write.
-    """
+    """Compute now into the shared checkpoint folder, so later jobs share one computation."""
     checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    return df.checkpoint(eager=True)
 
 
 def plan_load(tables: dict[str, DataFrame], as_of=DEFAULT_AS_OF, load_id: int = 1) -> LoadPlan:
