@@ -12,6 +12,7 @@ the scans narrow. Checks over several columns of one table are one aggregate
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,22 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def collect_summaries(frames: list[DataFrame], parallel: int = 8) -> DataFrame:
+    """Run independent small summaries as concurrent jobs and stack their rows.
+
+    Each frame must be a summary of a few rows (counts per rule, per table).
+    Submitting them as separate jobs from driver threads lets their stages
+    run side by side, where one union of many aggregates would make the
+    adaptive planner re-plan the whole union after every finished stage.
+    The frames must share one schema.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        parts = list(pool.map(lambda df: df.collect(), frames))
+    rows = [tuple(row) for part in parts for row in part]
+    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in frames[0].schema.fields])
+    return frames[0].sparkSession.createDataFrame(rows, schema)
+
+
 def text_length(col: str | Column) -> Column:
     """Code points after trailing spaces are removed; leading spaces count."""
     c = F.col(col) if isinstance(col, str) else col
@@ -353,4 +370,4 @@ def quality_report(
         as_report(check_string_length(staging, dim_employee, retention), "string_length", F.col("table_name"),
                   F.col("column_name"), F.col("violations"))
     )
-    return _union(parts).select(*schema_cols)
+    return collect_summaries([p.select(*schema_cols) for p in parts])

@@ -284,7 +284,7 @@ def load_violations(plan: LoadPlan, tables: dict[str, DataFrame], load_id: int)
         _id_reuse(perf_new, tables[PERFORMANCE_FACT], "perf_id", PERFORMANCE_FACT, load_id),
         _id_reuse(ret_new, tables[RETENTION_FACT], "event_id", RETENTION_FACT, load_id),
     ]
-    return reduce(lambda a, b: a.unionByName(b), parts).where(F.col("n") > 0)
+    return quality.collect_summaries(parts).where(F.col("n") > 0)
 
 
 # --------------------------------------------------------------------------
