@@ -26,6 +26,7 @@ transaction beyond the commit record.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -170,6 +171,11 @@ def plan_load(tables: dict[str, DataFrame], as_of=DEFAULT_AS_OF, load_id: int =
     # writes, so each is computed once into the shared checkpoint folder. That
     # also cuts their lineage: a lost executor costs a re-read, not a rerun.
     stg = _materialized(loads.conform_schema(tables[STAGING]))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        perf_rows, ret_rows = pool.map(
+            _materialized,
+            [loads.load_performance_fact(stg, as_of, load_id), loads.load_retention_fact(stg, as_of, load_id)],
+        )
     emp, cal = tables[DIM_EMPLOYEE], tables[DIM_TIME]
     start, end = loads.calendar_year_of(as_of)
     new_emp = loads.backfill_hire_date(loads.load_dim_employee(stg, emp), stg, as_of)
@@ -181,8 +187,8 @@ def plan_load(tables: dict[str, DataFrame], as_of=DEFAULT_AS_OF, load_id: int =
         staging=stg,
         dim_employee=new_emp,
         dim_time=new_cal,
-        new_performance=_materialized(loads.load_performance_fact(stg, as_of, load_id)),
-        new_retention=_materialized(loads.load_retention_fact(stg, as_of, load_id)),
+        new_performance=perf_rows,
+        new_retention=ret_rows,
         added_employees=added,
         added_days=loads.added_days(cal, start, end),
     )
@@ -343,24 +349,27 @@ def build_warehouse(
         raise LoadRejected([(r.check_name, r.table_name, r.column_name, r.n) for r in bad])
 
     attempt = f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
-    written = []
-    for table, df in plan.outputs().items():
+
+    def store(item: tuple[str, DataFrame]) -> tuple[str, str]:
+        table, df = item
         first_try = table_path(folder, table)
         if resume and _finished(spark, first_try):
             path = first_try
         elif resume and _exists(spark, folder):
-            path = table_path(attempt, table)
             earlier = [p for p in _attempt_paths(spark, folder, table) if _finished(spark, p)]
-            if earlier:
-                path = earlier[0]
-            else:
+            path = earlier[0] if earlier else table_path(attempt, table)
+            if not earlier:
                 write_table(df, table, path)
         else:
             path = first_try
             write_table(df, table, path)
-        written.append((table, path))
         if after_write is not None:
             after_write(table)
+        return table, path
+
+    # The five tables are independent writes, so they run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(plan.outputs())) as pool:
+        written = list(pool.map(store, plan.outputs().items()))
 
     spark.createDataFrame(
         [(load_id, t, p) for t, p in written], "load_id bigint, table_name string, path string"
