@@ -102,11 +102,9 @@ FROM l ORDER BY employee_id, date_key
 
 def performance_by_dept_role(performance: DataFrame, dim_employee: DataFrame) -> DataFrame:
     """Mean score and number of scored employees per department and role."""
-    per_emp = performance.groupBy("employee_id").agg(
-        F.sum(F.col("performance_score").cast("bigint")).alias("_score_sum"),
-        F.count("performance_score").alias("_score_n"),
+    joined = _scores_per_employee(performance).join(
+        dim_employee.select("employee_id", "department", "role"), "employee_id"
     )
-    joined = per_emp.join(dim_employee.select("employee_id", "department", "role"), "employee_id")
     out = joined.groupBy("department", "role").agg(
         _rounded_mean("_score_sum", "_score_n").alias("avg_performance_score"),
         F.count_distinct("employee_id").alias("employee_count"),
