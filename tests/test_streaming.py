@@ -37,3 +37,21 @@ def test_streamed_monthly_exits_equal_the_batch_counts(spark, tiny):
     out = retention.stream_monthly_exits(spark, source, scratch_path(spark, "monthly"), scratch_path(spark, "state"))
     batch = monthly_counts(exits(events), "event_date", "exits")
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_running_stream_picks_up_new_files(spark, tiny):
+    stg = read_table(spark, tiny, "staging_hr_employee")
+    source = scratch_path(spark, "arriving")
+    first, second = stg.randomSplit([0.5, 0.5], seed=3)
+    first.write.parquet(f"{source}/part-a")
+    sink, state = scratch_path(spark, "events"), scratch_path(spark, "state")
+    query = retention.start_retention_events(
+        spark, f"{source}/*", sink, state, processing_time="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        second.write.parquet(f"{source}/part-b")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert retention.read_stream_events(spark, sink).count() == stg.count()

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from workforce import schemas
 from workforce.functions import DEFAULT_AS_OF, is_exit_event, month_start
@@ -36,7 +37,7 @@ def _finished(spark: SparkSession, folder: str) -> bool:
         return False
 
 
-def stream_retention_events(
+def start_retention_events(
     spark: SparkSession,
     source: str,
     sink: str,
@@ -44,13 +45,13 @@ def stream_retention_events(
     as_of=DEFAULT_AS_OF,
     first_load_id: int = 1,
     files_per_batch: int = 1,
-) -> DataFrame:
-    """Process every staging file in ``source`` into retention events under ``sink``.
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start the stream from staging files in ``source`` to retention events in ``sink``.
 
-    Runs until the files present now are processed (``availableNow``), then
-    returns the events in the sink. Scheduled repeatedly, or with a
-    processing-time trigger, the same query follows a folder that keeps
-    receiving extracts.
+    With ``processing_time`` (for example ``"5 minutes"``) the query keeps
+    running and picks up new files as they arrive; without it, it processes
+    the files present now and stops.
     """
     extracts = (
         spark.readStream.schema(schemas.schema_of(STAGING))
@@ -65,13 +66,30 @@ def stream_retention_events(
         events = loads.load_retention_fact(batch, as_of, first_load_id + batch_id)
         write_table(events, RETENTION_FACT, folder)
 
-    query = (
-        extracts.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = extracts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def stream_retention_events(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    as_of=DEFAULT_AS_OF,
+    first_load_id: int = 1,
+    files_per_batch: int = 1,
+) -> DataFrame:
+    """Process every staging file in ``source`` into retention events under ``sink``.
+
+    Runs until the files present now are processed, then returns the events in
+    the sink. Run again (or use ``start_retention_events`` with a
+    processing-time trigger) to follow a folder that keeps receiving
+    extracts; the checkpoint makes each file count once.
+    """
+    start_retention_events(
+        spark, source, sink, checkpoint, as_of, first_load_id, files_per_batch
+    ).awaitTermination()
     return read_stream_events(spark, sink)
 
 
