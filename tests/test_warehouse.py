@@ -86,3 +86,12 @@ def test_resume_finishes_without_losing_or_repeating(spark, tiny, stop_after):
     for t in ("performance_fact", "retention_fact", "dim_employee"):
         a, b = wh.table(t), clean.table(t)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_views_answer_ad_hoc_sql(spark, tiny):
+    wh = warehouse.Warehouse(spark, scratch_path(spark, "wh"), base=tiny)
+    assert set(wh.register_views()) == {
+        "staging_hr_employee", "dim_employee", "dim_time", "performance_fact", "retention_fact"
+    }
+    n = spark.sql("SELECT count(*) AS n FROM performance_fact WHERE performance_score BETWEEN 1 AND 5").collect()[0].n
+    assert n == read_table(spark, tiny, "performance_fact").where("performance_score BETWEEN 1 AND 5").count()

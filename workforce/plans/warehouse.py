@@ -124,6 +124,12 @@ class Warehouse:
             return read_table(self.spark, self.base, name)
         return self.spark.createDataFrame([], schemas.schema_of(name))
 
+    def register_views(self) -> list[str]:
+        """Register each table as a temporary view of its name, for ad hoc SQL."""
+        for name, df in self.tables().items():
+            df.createOrReplaceTempView(name)
+        return list(schemas.TABLE_NAMES)
+
     def row_counts(self) -> DataFrame:
         """table_name, row_count of every table, read back from storage (one job)."""
         parts = [
