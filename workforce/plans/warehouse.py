@@ -68,6 +68,17 @@ def _finished(spark: SparkSession, table_folder: str) -> bool:
     return _exists(spark, f"{table_folder}/_SUCCESS")
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """True when the load folder holds a commit record with rows in it."""
+    try:
+        record = spark.read.schema("load_id bigint, table_name string, path string").parquet(
+            f"{folder}/{COMMIT_RECORD}"
+        )
+        return not record.isEmpty()
+    except AnalysisException:
+        return False
+
+
 def load_folder(root: str, load_id: int) -> str:
     return f"{root.rstrip('/')}/load={load_id}"
 
@@ -342,7 +353,7 @@ def build_warehouse(
         current[STAGING] = staging
     folder = load_folder(root, load_id)
     target = Warehouse(spark, root, base=src.base)
-    if _exists(spark, f"{folder}/{COMMIT_RECORD}"):
+    if _committed(spark, folder):
         if resume:
             return target.row_counts()
         raise RuntimeError(f"load {load_id} is already committed under {root}")
@@ -374,12 +385,15 @@ def build_warehouse(
         return table, path
 
     # The five tables are independent writes, so they run as concurrent jobs.
+    # The commit record is one file, moved into place whole by the output
+    # committer; it is appended so that an empty folder left by a stop during
+    # that write does not block a resume.
     with ThreadPoolExecutor(max_workers=len(plan.outputs())) as pool:
         written = list(pool.map(store, plan.outputs().items()))
 
     spark.createDataFrame(
         [(load_id, t, p) for t, p in written], "load_id bigint, table_name string, path string"
-    ).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{COMMIT_RECORD}")
+    ).coalesce(1).write.mode("append").parquet(f"{folder}/{COMMIT_RECORD}")
     return target.row_counts()
 
 
