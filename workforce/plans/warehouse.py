@@ -45,6 +45,7 @@ from workforce.sources.tables import read_table, table_path
 
 FACT_TABLES = (PERFORMANCE_FACT, RETENTION_FACT)
 COMMIT_RECORD = "_committed.parquet"
+COMMIT_SCHEMA = "load_id bigint, table_name string, path string"
 
 
 class LoadRejected(RuntimeError):
@@ -71,7 +72,7 @@ def _finished(spark: SparkSession, table_folder: str) -> bool:
 def _committed(spark: SparkSession, folder: str) -> bool:
     """True when the load folder holds a commit record with rows in it."""
     try:
-        record = spark.read.schema("load_id bigint, table_name string, path string").parquet(
+        record = spark.read.schema(COMMIT_SCHEMA).parquet(
             f"{folder}/{COMMIT_RECORD}"
         )
         return not record.isEmpty()
@@ -98,11 +99,9 @@ class Warehouse:
     def commits(self) -> DataFrame:
         """One row per table of each committed load: load_id, table_name, path."""
         try:
-            return self.spark.read.parquet(f"{self.root.rstrip('/')}/load=*/{COMMIT_RECORD}")
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root.rstrip('/')}/load=*/{COMMIT_RECORD}")
         except AnalysisException:
-            return self.spark.createDataFrame(
-                [], "load_id bigint, table_name string, path string"
-            )
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def _paths(self) -> list[tuple[int, str, str]]:
         # The commit records hold five rows per load, so listing them is small.
@@ -392,7 +391,7 @@ def build_warehouse(
         written = list(pool.map(store, plan.outputs().items()))
 
     spark.createDataFrame(
-        [(load_id, t, p) for t, p in written], "load_id bigint, table_name string, path string"
+        [(load_id, t, p) for t, p in written], COMMIT_SCHEMA
     ).coalesce(1).write.mode("append").parquet(f"{folder}/{COMMIT_RECORD}")
     return target.row_counts()
 
