@@ -84,9 +84,8 @@ def test_quarantine_laws(spark, scale):
     assert Q.primary_key_violations(accepted, "staging_hr_employee", "EmployeeNumber").count() == 0
     nn = Q.not_null_violations(accepted, "staging_hr_employee", schemas.SPECS["staging_hr_employee"].required)
     assert nn.where("violations > 0").count() == 0
-    lengths = Q.check_string_length(accepted, accepted.limit(0).select(
-        *[F.lit(None).cast("string").alias(c) for c in schemas.SPECS["dim_employee"].max_length]
-    ), accepted.limit(0).select(F.lit(None).cast("string").alias("event_type")))
+    staging_limits = [(name, src, n) for t, name, src, n in Q.length_limits() if t == "staging_hr_employee"]
+    lengths = Q.string_length_violations(accepted, "staging_hr_employee", staging_limits)
     assert lengths.where("violations > 0").count() == 0
     # Reasons come in rule order.
     order = {r: i for i, r in enumerate(Q.REASONS)}
