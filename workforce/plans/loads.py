@@ -197,22 +197,3 @@ def fact_rows_for_keys(staging: DataFrame, as_of=DEFAULT_AS_OF, load_id: int = 1
     """The score rows of a load keyed with ``fact_id``."""
     return assign_fact_keys(performance_rows(staging, as_of), load_id, "fact_id")
 
-
-__all__ = [
-    "DEFAULT_AS_OF",
-    "PERFORMANCE_FACT",
-    "RETENTION_FACT",
-    "added_days",
-    "added_employees",
-    "backfill_hire_date",
-    "calendar_days",
-    "calendar_year_of",
-    "conform_schema",
-    "fact_rows_for_keys",
-    "load_dim_employee",
-    "load_dim_time",
-    "load_performance_fact",
-    "load_retention_fact",
-    "performance_rows",
-    "retention_rows",
-]
