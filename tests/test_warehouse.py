@@ -95,3 +95,30 @@ def test_views_answer_ad_hoc_sql(spark, tiny):
     }
     n = spark.sql("SELECT count(*) AS n FROM performance_fact WHERE performance_score BETWEEN 1 AND 5").collect()[0].n
     assert n == read_table(spark, tiny, "performance_fact").where("performance_score BETWEEN 1 AND 5").count()
+
+
+def test_second_resume_reuses_finished_attempts(spark, tiny):
+    stg = loadable(spark, tiny)
+    root = scratch_path(spark, "wh")
+
+    class Stop(Exception):
+        pass
+
+    def stop_at(name):
+        def stop(table):
+            if table == name:
+                raise Stop(table)
+        return stop
+
+    with pytest.raises(Stop):
+        warehouse.build_warehouse(spark, tiny, root, staging=stg, load_id=1, after_write=stop_at("dim_time"))
+    with pytest.raises(Stop):
+        warehouse.build_warehouse(
+            spark, tiny, root, staging=stg, load_id=1, resume=True, after_write=stop_at("retention_fact")
+        )
+    out = {r.table_name: r.row_count for r in warehouse.resume_warehouse_load(spark, tiny, root, staging=stg).collect()}
+    n = stg.count()
+    assert out["performance_fact"] == read_table(spark, tiny, "performance_fact").count() + n
+    assert out["retention_fact"] == read_table(spark, tiny, "retention_fact").count() + n
+    ids = warehouse.Warehouse(spark, root, base=tiny).table("retention_fact").select("event_id")
+    assert ids.count() == ids.distinct().count()

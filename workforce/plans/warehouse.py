@@ -1,23 +1,26 @@
 """Running a whole load and storing the warehouse.
 
-Storage layout. A warehouse is a chain of load folders on top of a base (the
-tables as earlier loads left them, ``<base>/<table>.parquet``)::
+Storage layout. A warehouse is a root folder on top of a base (the tables as
+earlier loads left them, ``<base>/<table>.parquet``)::
 
     <root>/load=<id>/staging_hr_employee.parquet   the load's staging input
     <root>/load=<id>/dim_employee.parquet          full new version
     <root>/load=<id>/dim_time.parquet              full new version
-    <root>/load=<id>/performance_fact.parquet      rows this load added, by date_key
-    <root>/load=<id>/retention_fact.parquet        rows this load added, by event_date
+    <root>/performance_fact.parquet/load_id=<id>/attempt=<a>/date_key=<d>/
+    <root>/retention_fact.parquet/load_id=<id>/attempt=<a>/event_date=<d>/
     <root>/load=<id>/_committed.parquet            written last: table and path
 
 Facts are append-only: a load writes only its own rows, so a load costs the
-size of the extract, not of the history. Dimensions are small next to the
-facts and are rewritten per load. A load becomes visible only when its
-``_committed`` record exists, so readers never see half a load. Nothing is
-ever deleted or overwritten; a resumed load keeps the tables an earlier
-attempt finished (Spark's ``_SUCCESS`` marker proves a finished write) and
-writes the rest into a fresh folder of the same load. Fact ids depend only on
-the load's input and ``load_id``, so rewritten rows are identical rows.
+size of the extract, not of the history. All loads of a fact share one
+partitioned folder, so reading the history is one scan whose partition
+filter keeps the committed (load, attempt) pairs, however many loads there
+are. Dimensions are small next to the facts and are rewritten per load. A
+load becomes visible only when its ``_committed`` record exists, so readers
+never see half a load. Nothing is ever deleted or overwritten; a resumed load
+keeps the tables an earlier attempt finished (Spark's ``_SUCCESS`` marker
+proves a finished write) and writes the rest as a fresh attempt. Fact ids
+depend only on the load's input and ``load_id``, so rewritten rows are
+identical rows.
 
 One writer per warehouse at a time is assumed; there is no cross-table
 transaction beyond the commit record.
@@ -46,6 +49,7 @@ from workforce.sources.tables import read_table, table_path
 FACT_TABLES = (PERFORMANCE_FACT, RETENTION_FACT)
 COMMIT_RECORD = "_committed.parquet"
 COMMIT_SCHEMA = "load_id bigint, table_name string, path string"
+FIRST_ATTEMPT = "0"
 
 
 class LoadRejected(RuntimeError):
@@ -117,11 +121,9 @@ class Warehouse:
     def _table(self, name: str, paths: list[tuple[int, str, str]]) -> DataFrame:
         if name in FACT_TABLES:
             parts = [read_table(self.spark, self.base, name)] if self.base else []
-            parts += [
-                self.spark.read.schema(schemas.schema_of(name)).parquet(p).select(*schemas.columns_of(name))
-                for _, t, p in sorted(paths)
-                if t == name
-            ]
+            committed = sorted({(load, _attempt_of(p)) for load, t, p in paths if t == name})
+            if committed:
+                parts.append(self._loaded_facts(name, committed))
             if not parts:
                 return self.spark.createDataFrame([], schemas.schema_of(name))
             return reduce(lambda a, b: a.unionByName(b), parts)
@@ -134,6 +136,25 @@ class Warehouse:
             return read_table(self.spark, self.base, name)
         return self.spark.createDataFrame([], schemas.schema_of(name))
 
+    def _loaded_facts(self, name: str, committed: list[tuple[int, str]]) -> DataFrame:
+        """Rows of every committed load of a fact: one scan of the shared folder.
+
+        The load ids prune partitions statically; the (load, attempt) pairs,
+        a few rows per load, are broadcast to drop unfinished attempts.
+        """
+        spec = schemas.SPECS[name]
+        fields = [f for f in schemas.schema_of(name).fields if f.name != spec.date_column]
+        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
+        date_type = schemas.schema_of(name)[spec.date_column].dataType.simpleString()
+        schema = f"{ddl}, load_id bigint, attempt string, {spec.date_column} {date_type}"
+        rows = self.spark.read.schema(schema).parquet(table_path(self.root, name))
+        keep = F.broadcast(self.spark.createDataFrame(committed, "load_id bigint, attempt string"))
+        return (
+            rows.where(F.col("load_id").isin([load for load, _ in committed]))
+            .join(keep, ["load_id", "attempt"], "left_semi")
+            .select(*schemas.columns_of(name))
+        )
+
     def register_views(self) -> list[str]:
         """Register each table as a temporary view of its name, for ad hoc SQL."""
         for name, df in self.tables().items():
@@ -356,7 +377,8 @@ def build_warehouse(
         if resume:
             return target.row_counts()
         raise RuntimeError(f"load {load_id} is already committed under {root}")
-    if not resume and _exists(spark, folder):
+    started = [folder] + [f"{table_path(root, t)}/load_id={load_id}" for t in FACT_TABLES]
+    if not resume and any(_exists(spark, p) for p in started):
         raise RuntimeError(f"load {load_id} was started under {root}; resume it instead")
 
     plan = plan_load(current, as_of, load_id)
@@ -364,17 +386,15 @@ def build_warehouse(
     if bad:
         raise LoadRejected([(r.check_name, r.table_name, r.column_name, r.n) for r in bad])
 
-    attempt = f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
+    attempt = uuid.uuid4().hex[:12]
 
     def store(item: tuple[str, DataFrame]) -> tuple[str, str]:
         table, df = item
-        first_try = table_path(folder, table)
-        if resume and _finished(spark, first_try):
-            path = first_try
-        elif resume and _exists(spark, folder):
-            earlier = [p for p in _attempt_paths(spark, folder, table) if _finished(spark, p)]
-            path = earlier[0] if earlier else table_path(attempt, table)
-            if not earlier:
+        first_try = _table_attempt(root, folder, load_id, table, FIRST_ATTEMPT)
+        if resume:
+            done = [p for p in [first_try, *_attempt_paths(spark, root, folder, load_id, table)] if _finished(spark, p)]
+            path = done[0] if done else _table_attempt(root, folder, load_id, table, attempt)
+            if not done:
                 write_table(df, table, path)
         else:
             path = first_try
@@ -396,11 +416,35 @@ def build_warehouse(
     return target.row_counts()
 
 
-def _attempt_paths(spark: SparkSession, folder: str, table: str) -> list[str]:
-    """Folders where earlier resumed attempts of this load wrote ``table``."""
+def _table_attempt(root: str, folder: str, load_id: int, table: str, attempt: str) -> str:
+    """Where one attempt of a load writes one table."""
+    if table in FACT_TABLES:
+        return f"{table_path(root, table)}/load_id={load_id}/attempt={attempt}"
+    if attempt == FIRST_ATTEMPT:
+        return table_path(folder, table)
+    return table_path(f"{folder}/attempt-{attempt}", table)
+
+
+def _attempt_of(path: str) -> str:
+    """The attempt name inside a fact table path."""
+    return path.rstrip("/").rsplit("attempt=", 1)[1] if "attempt=" in path else FIRST_ATTEMPT
+
+
+def _attempt_paths(spark: SparkSession, root: str, folder: str, load_id: int, table: str) -> list[str]:
+    """Folders where earlier attempts of this load wrote files of ``table``, oldest name first."""
+    if table in FACT_TABLES:
+        pattern, marker = f"{table_path(root, table)}/load_id={load_id}/attempt=*", "/attempt="
+    else:
+        pattern, marker = f"{folder}/attempt-*/{table}.parquet", f"/{table}.parquet"
     try:
-        files = spark.read.format("binaryFile").load(f"{folder}/attempt-*/{table}.parquet/_SUCCESS")
-        return sorted({p.rsplit("/_SUCCESS", 1)[0] for (p,) in files.select("path").collect()})
+        files = (
+            spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern).select("path")
+        )
+        found = set()
+        for (p,) in files.collect():
+            head, _, rest = p.partition(marker)
+            found.add(head + marker + (rest.split("/", 1)[0] if table in FACT_TABLES else ""))
+        return sorted(found)
     except AnalysisException:
         return []
 
