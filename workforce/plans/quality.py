@@ -148,7 +148,8 @@ def check_not_null(
 ) -> DataFrame:
     """NULL counts of every column a schema declares required (0 included)."""
     frames = dict(zip(schemas.TABLE_NAMES, (staging, dim_employee, dim_time, performance, retention)))
-    return _union([not_null_violations(df, t, schemas.SPECS[t].required) for t, df in frames.items()])
+    # One row per required column, so the per-table scans run as concurrent jobs.
+    return collect_summaries([not_null_violations(df, t, schemas.SPECS[t].required) for t, df in frames.items()])
 
 
 CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
@@ -256,7 +257,8 @@ def check_string_length(staging: DataFrame, dim_employee: DataFrame, retention:
     by_table: dict[str, list[tuple[str, str, int]]] = {}
     for t, name, src, n in length_limits():
         by_table.setdefault(t, []).append((name, src, n))
-    return _union([string_length_violations(frames[t], t, lims) for t, lims in by_table.items()])
+    # One row per listed column, so the per-table scans run as concurrent jobs.
+    return collect_summaries([string_length_violations(frames[t], t, lims) for t, lims in by_table.items()])
 
 
 CHECK_STRING_LENGTH_SQL = "\nUNION ALL\n".join(
