@@ -201,7 +201,10 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     excluded. NULL text counts as empty; repeated rows give equal results.
     """
     spans = _scan(docs)
-    spans = stored(_with_votes(spans.where("kind is null or not base").unionByName(spans.where(F.col("base") & _base_valid()))), "pii-spans")
+    # A failing match leaves a row without a kind, so that its text keeps a row.
+    failed = F.col("base") & ~_base_valid()
+    spans = spans.withColumns({c: F.when(~failed, F.col(c)) for c in ("kind", "base")})
+    spans = stored(_with_votes(spans), "pii-spans")
     places = [F.col("start"), F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int").alias("rank"), "kind", F.col("end")]
     accepted = _classified(spans.where("kind is not null")).where(~F.col("base") & (F.col("p") >= threshold) & (F.col("shape") == 1))
     rows = spans.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(F.when(F.col("base"), F.struct(*places)))).alias("base"))
