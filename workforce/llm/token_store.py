@@ -39,7 +39,7 @@ from workforce.llm.words import Ragged, mix, slices, split_words
 #: Keys in one block of the index, on average.
 BLOCK_KEYS = 100_000
 #: Word pieces whose ids a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 _HEADER = "<qI"
 _NO_ID = 1 << 31
