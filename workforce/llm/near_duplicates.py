@@ -7,9 +7,9 @@ documents meet under the keys that leave out every choice of that many values.
 Pairs that meet are held to the signature distance and then to the exact
 similarity of their full sets.
 
-Equal sets count as one node. Within a group of documents that meet, all are first
-compared with one of them; after that only pairs whose components still differ
-are. Large groups of copies thus cost one comparison each, and no link between
+Equal sets count as one node. In a few first rounds each node is compared
+with only one other that it meets; after that, all pairs are whose components still
+differ. Large groups of copies thus cost few comparisons, and no link between
 components is lost.
 """
 
@@ -32,8 +32,11 @@ from workforce.llm.words import Ragged, mix, reduce_rows, shingle_sets, slices,
 #: Chunks of a signature, values in each, and how many of those may differ. At a
 #: similarity of 0.75 a pair fails to meet with a probability of about 4 in 100,000.
 CHUNKS, WIDTH, ERRORS = 10, 5, 1
-#: Every two signatures that differ in at most so many values meet.
-DISTANCE = CHUNKS * (ERRORS + 1) - 1
+#: Signatures that differ in more values are passed over. All that differ in at most
+#: ``CHUNKS * (ERRORS + 1) - 1`` meet for certain; the rest up to here nearly always do.
+DISTANCE = 22
+#: Rounds in which each document is compared with one other, before all open pairs are.
+ROUNDS = 2
 #: Bits kept of each MinHash value.
 BITS = 16
 
@@ -89,6 +92,17 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
     return with_both.mapInArrow(compare, pairs.select("a", "b").schema)
 
 
+def _joined(links: DataFrame | None, more: DataFrame) -> DataFrame:
+    return more if links is None else links.unionByName(more)
+
+
+def _open_groups(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """The groups whose nodes lie in several components, with each node's component as ``part``."""
+    placed = members.join(parts, "node", "left").select("key", "node", "n_shingles", F.coalesce("component", "node").alias("part"))
+    several = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
+    return stored(placed.join(several.select("key"), "key", "left_semi"), "open-groups")
+
+
 def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` percent.
 
@@ -107,27 +121,28 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75)
     known = signed.where("n_shingles > 0 and doc_id is not null")
     nodes = stored(known.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")), "signature-nodes")
 
-    entries = nodes.select("node", _meeting_keys().alias("key"))
-    groups = entries.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("pivot")).where("n > 1")
-    members = stored(entries.join(groups.select("key", "pivot"), "key"), "signature-groups")
-
-    # One comparison for each node: with the nearest of the pivots it meets.
-    stars = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    nearest = _within_distance(stars, nodes).groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a"))
+    entries = nodes.select("node", "n_shingles", _meeting_keys().alias("key"))
+    groups = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(entries.join(groups.select("key"), "key", "left_semi"), "signature-groups")
     texts = texts.where("doc_id is not null")
-    links = stored(_confirmed(stored(nearest, "near-pairs"), texts, shingle, percent), "near-links")
-    parts = connected_components(links)
+
+    placed, links = members.withColumn("part", F.col("node")), None
+    for k in range(ROUNDS):
+        # Each group has a pivot; each node is compared with the nearest pivot outside its component.
+        pivots = placed.groupBy("key").agg(F.min_by(F.struct("node", "part"), F.xxhash64("node", F.lit(k))).alias("pivot"))
+        stars = placed.join(pivots, "key").where("part != pivot.part").select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct()
+        nearest = _within_distance(stars, nodes).groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a"))
+        links = _joined(links, stored(_confirmed(stored(nearest, "near-pairs"), texts, shingle, percent), "near-links"))
+        placed = _open_groups(members, connected_components(links))
 
     # Then every pair that still leads from one component to another.
-    placed = members.join(parts, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
-    open_keys = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("key")
-    placed = stored(placed.join(open_keys, "key", "left_semi"), "open-groups")
-    left = placed.select("key", F.col("node").alias("a"), F.col("part").alias("part_a"))
-    right = placed.select("key", F.col("node").alias("b"), F.col("part").alias("part_b"))
-    across = left.join(right, "key").where("part_a < part_b").select("a", "b").distinct()
+    # The smaller set of a linked pair has at least ``percent`` percent of the larger one's size.
+    left = placed.select("key", F.col("node").alias("a"), F.col("part").alias("part_a"), F.col("n_shingles").alias("n_a"))
+    right = placed.select("key", F.col("node").alias("b"), F.col("part").alias("part_b"), F.col("n_shingles").alias("n_b"))
+    fits = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
+    across = left.join(right, "key").where(F.col("part_a") < F.col("part_b")).where(fits).select("a", "b").distinct()
     across = stored(_within_distance(across, nodes).select("a", "b"), "near-pairs")
-    more = stored(_confirmed(across, texts, shingle, percent), "near-links")
-    whole = connected_components(links.unionByName(more))
+    whole = connected_components(_joined(links, stored(_confirmed(across, texts, shingle, percent), "near-links")))
 
     sets = nodes.join(whole, "node", "left").select("n_shingles", "set_key", F.coalesce("component", "node").alias("component_id"))
     own = signed.drop("signature").join(sets, ["n_shingles", "set_key"], "left")
