@@ -81,9 +81,9 @@ def measure(docs: DataFrame, window: int = 8) -> DataFrame:
     return measured.drop("words")
 
 
-def order_rules(measured: DataFrame, rules: Mapping[str, str], sample_docs: int = 2000) -> list[str]:
+def order_rules(docs: DataFrame, rules: Mapping[str, str], sample_docs: int = 1000) -> list[str]:
     """The rules' names by rejected share per second, best first, as estimated on at most ``sample_docs`` documents."""
-    sample = stored(measured.limit(sample_docs), "quality-sample")
+    sample = stored(measure(docs.limit(sample_docs)), "quality-sample")
     sample.agg(F.count("*")).collect()  # so that the first rule doesn't pay for opening the file
     worth = {}
     for name, rule in rules.items():
@@ -106,6 +106,6 @@ def judge(docs: DataFrame, rules: Mapping[str, str] = RULES, min_words: int = 20
     """
     measured = measure(docs.select("doc_id", "text"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"))
-    order = order_rules(measured.where(~failed), rules)
+    order = order_rules(docs.select("doc_id", "text"), rules)
     verdict = reduce(lambda chain, name: chain.when(F.expr(rules[name]), False), order, F.when(F.col("base_failed"), False))
     return measured.withColumn("base_failed", failed).withColumn("kept", verdict.otherwise(True)).drop("text")
