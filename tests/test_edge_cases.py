@@ -95,9 +95,8 @@ def test_trend_keeps_no_upper_bound(spark):
 def test_trend_same_day_rows_follow_one_order(spark):
     """Two scores on one day: one row follows the previous day, the other follows it."""
     rows = [(1, 1, D(2025, 6, 1), 2), (2, 1, D(2025, 6, 15), 5), (3, 1, D(2025, 6, 15), 3)]
-    for hot in (10, 0):
-        out = performance.performance_trend(perf(spark, rows), hot_rows=hot).collect()
-        assert sorted((r.performance_score, r.prev_month_score) for r in out) == [(2, None), (3, 2), (5, 3)]
+    out = performance.performance_trend(perf(spark, rows)).collect()
+    assert sorted((r.performance_score, r.prev_month_score) for r in out) == [(2, None), (3, 2), (5, 3)]
 
 
 def test_backfill_clamps_leap_day(spark):

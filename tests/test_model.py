@@ -17,7 +17,7 @@ def test_held_out_auc_beats_chance(spark, sf001):
 def test_scores_every_current_employee(spark, sf001):
     stg = read_table(spark, sf001, "staging_hr_employee")
     out = model.attrition_risk_model(stg)
-    current = model.labelled(stg).where(F.col(model.LABEL).isNull() | (F.col(model.LABEL) == 0.0)).count()
-    assert out.count() == current
+    people = model.labelled(stg).where("employee_id is not null").groupBy("employee_id").agg(F.max(model.LABEL).alias("left"))
+    assert out.count() == people.where("left is null or left = 0").count()
     bounds = out.agg(F.min("attrition_probability"), F.max("attrition_probability")).collect()[0]
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0

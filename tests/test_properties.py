@@ -83,12 +83,12 @@ def _brute_lag(rows):
 
 
 @SETTINGS
-@given(rows=events, hot=st.sampled_from([0, 3, 1000]))
-def test_lag_matches_brute_force_on_both_paths(spark, rows, hot):
+@given(rows=events)
+def test_lag_matches_brute_force_(spark, rows):
     base = dt.date(2025, 1, 1)
     data = [(rid, emp, base + dt.timedelta(days=day), score) for rid, (emp, day, score) in enumerate(rows)]
     df = spark.createDataFrame(data, "rid bigint, emp bigint, day date, score int")
-    got = {r.rid: r.prev for r in lag_within(df, "emp", "day", "score", "rid", "prev", hot_rows=hot).collect()}
+    got = {r.rid: r.prev for r in lag_within(df, "emp", "day", "score", "rid", "prev").collect()}
     assert got == _brute_lag(rows)
 
 

@@ -113,7 +113,7 @@ def test_quarantine_reasons_on_made_up_rows(spark):
         (1, ("duplicate_key",)),
         (1, ("duplicate_key",)),
         (2, ("missing_required", "too_long", "bad_rating")),
-        (3, ()),
+        (3, ("missing_required",)),
     ]
 
 
@@ -121,7 +121,14 @@ def test_quality_report_covers_every_check(spark, sf001):
     report = jobs.run_quality_report(spark, sf001).collect()
     checks = {r.check_name for r in report}
     assert checks == {
-        "missing_hire_dates", "missing_gender", "invalid_departments", "primary_key",
-        "not_null", "foreign_key", "score_range", "string_length",
+        "check_missing_hire_dates", "check_missing_gender", "check_invalid_departments", "check_primary_key",
+        "check_not_null", "check_foreign_key", "check_score_range", "check_string_length",
     }
-    assert all(r.violations >= 0 for r in report)
+    found = {(r.check_name, r.table_name, r.column_name): r.violations for r in report}
+    assert len(found) == len(report)
+    orphans = [(r.table_name, r.missing) for r in jobs.check_foreign_key(spark, sf001).collect()]
+    for table in ("performance_fact", "retention_fact"):
+        assert found["check_foreign_key", table, "employee_id"] == orphans.count((table, "employee"))
+        assert found["check_foreign_key", table, "date"] == orphans.count((table, "date"))
+    assert found["check_score_range", "performance_fact", "performance_score"] == jobs.check_score_range(spark, sf001).count()
+    assert found["check_missing_gender", "dim_employee", "gender"] == jobs.check_missing_gender(spark, sf001).first()[0]

@@ -96,17 +96,6 @@ def test_report_matches_sql_on_odd_rows(spark, odd, duck_odd, job, sql, ordered)
     assert_same(rows_of_spark(job(spark, odd)), rows_of_sql(duck_odd, sql), ordered)
 
 
-def test_trend_hot_path_matches_window(spark, sf001, duck_sf001):
-    """Routing every employee through the aggregate-based lag gives the same rows."""
-    got = rows_of_spark(jobs.performance_trend(spark, sf001, hot_rows=0))
-    assert_same(got, rows_of_sql(duck_sf001, P.PERFORMANCE_TREND_SQL), ordered=False)
-
-
-def test_trend_mixed_paths_match_window(spark, odd, duck_odd):
-    got = rows_of_spark(jobs.performance_trend(spark, odd, hot_rows=8))
-    assert_same(got, rows_of_sql(duck_odd, P.PERFORMANCE_TREND_SQL), ordered=False)
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_approx_headcount_within_five_percent(spark, scale):
     import os

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
+from workforce.operators.keys import FIRST_STREAM_LOAD, LOAD_SHIFT
 from workforce.plans import loads
 from workforce.plans.reports.attrition import exits
 from workforce.operators.windows import monthly_counts
@@ -18,17 +22,35 @@ def _arrive(spark, df, parts=3):
 
 def test_streamed_events_equal_the_batch_load(spark, tiny):
     stg = read_table(spark, tiny, "staging_hr_employee")
-    source = _arrive(spark, stg)
+    unknown = stg.limit(3).withColumn("EmployeeNumber", F.lit(None).cast("bigint"))  # made up for the test
+    source = _arrive(spark, stg.unionByName(unknown))
     sink, state = scratch_path(spark, "events"), scratch_path(spark, "state")
-    out = retention.stream_retention_events(spark, source, sink, state)
-    batch = loads.retention_rows(stg)
-    got = out.drop("event_id")
+    got = retention.stream_retention_events(spark, source, sink, state, files_per_batch=1)
+    batch = loads.retention_rows(stg.where("EmployeeNumber is not null"))
+    assert got.columns == ["employee_id", "event_date", "event_type"]
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
-    ids = out.select("event_id")
-    assert ids.distinct().count() == ids.count() == stg.count()
+    assert retention.read_stream_rejects(spark, sink).count() == 3 + stg.where("EmployeeNumber is null").count()
+    ids = retention.read_stream_events(spark, sink).select("event_id")
+    assert ids.distinct().count() == ids.count() == got.count()
+    assert ids.where(F.col("event_id") < FIRST_STREAM_LOAD << LOAD_SHIFT).count() == 0
     # Running again over the same folder processes nothing twice.
-    again = retention.stream_retention_events(spark, source, sink, state)
-    assert again.count() == out.count()
+    assert retention.stream_retention_events(spark, source, sink, state).count() == got.count()
+
+
+def test_a_stopped_batch_is_written_anew(spark, tiny, monkeypatch):
+    source = _arrive(spark, read_table(spark, tiny, "staging_hr_employee"), parts=1)
+    sink, state = scratch_path(spark, "events"), scratch_path(spark, "state")
+
+    def stop(*_):
+        raise RuntimeError("stopped after writing, before the batch is recorded")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(retention, "add_record", stop)
+        with pytest.raises(Exception, match="stopped after writing"):
+            retention.stream_retention_events(spark, source, sink, state)
+    assert retention.read_stream_events(spark, sink).count() == 0
+    out = retention.stream_retention_events(spark, source, sink, state)
+    assert out.count() == spark.read.parquet(source).where("EmployeeNumber is not null").count()
 
 
 def test_streamed_monthly_exits_equal_the_batch_counts(spark, tiny):
@@ -54,4 +76,4 @@ def test_running_stream_picks_up_new_files(spark, tiny):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert retention.read_stream_events(spark, sink).count() == stg.count()
+    assert retention.read_stream_events(spark, sink).count() == stg.where("EmployeeNumber is not null").count()

@@ -8,14 +8,15 @@ unless given as keywords.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce import schemas
 from workforce.functions import DEFAULT_AS_OF
-from workforce.operators.keys import load_id_range
+from workforce.operators.keys import load_id_of, load_id_range
 from workforce.plans import loads, model, quality, runs, warehouse
 from workforce.plans.reports import attrition, compensation, engagement, headcount, movement, performance
 from workforce.plans.warehouse import write_table
@@ -148,20 +149,42 @@ def _appended(spark: SparkSession, df: DataFrame, table: str, key: str, load_id:
     return stored.where((F.col(key) >= lo) & (F.col(key) < hi))
 
 
+def _next_load_id(spark: SparkSession, table: str, key: str, *folders: str) -> int:
+    """The load id after the highest one whose ids a table uses in any of the folders."""
+    highest = 0
+    for folder in folders:
+        try:
+            stored = spark.read.schema(schemas.schema_of(table)).parquet(table_path(folder, table))
+        except AnalysisException:  # nothing stored there yet
+            continue
+        highest = max(highest, stored.agg(F.max(key)).first()[0] or 0)
+    return load_id_of(highest) + 1
+
+
 def load_performance_fact(
-    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, load_id: int = 1, target: str | None = None
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, load_id: int | None = None, target: str | None = None
 ) -> DataFrame:
-    """The score rows one load appends, stored by date_key under ``target``."""
+    """The score rows one load appends, stored by date_key under ``target``.
+
+    Without a ``load_id``, the load takes the next one that is free.
+    """
+    target = _target(spark, target, "perf")
+    load_id = load_id or _next_load_id(spark, PERFORMANCE_FACT, "perf_id", root, target)
     rows = loads.load_performance_fact(read_table(spark, root, STAGING), as_of, load_id)
-    return _appended(spark, rows, PERFORMANCE_FACT, "perf_id", load_id, _target(spark, target, "perf"))
+    return _appended(spark, rows, PERFORMANCE_FACT, "perf_id", load_id, target)
 
 
 def load_retention_fact(
-    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, load_id: int = 1, target: str | None = None
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, load_id: int | None = None, target: str | None = None
 ) -> DataFrame:
-    """The hire/exit rows one load appends, stored by event_date under ``target``."""
+    """The hire/exit rows one load appends, stored by event_date under ``target``.
+
+    Without a ``load_id``, the load takes the next one that is free.
+    """
+    target = _target(spark, target, "ret")
+    load_id = load_id or _next_load_id(spark, RETENTION_FACT, "event_id", root, target)
     rows = loads.load_retention_fact(read_table(spark, root, STAGING), as_of, load_id)
-    return _appended(spark, rows, RETENTION_FACT, "event_id", load_id, _target(spark, target, "ret"))
+    return _appended(spark, rows, RETENTION_FACT, "event_id", load_id, target)
 
 
 def backfill_hire_date(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
@@ -199,10 +222,12 @@ def run_quality_report(spark: SparkSession, root: str, target: str | None = None
     return runs.run_quality_report(tables, _target(spark, target, "quality"))
 
 
-def run_all_reports(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+def run_all_reports(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None, names: Sequence[str] | None = None
+) -> DataFrame:
     """All fifty analyses, each written as its own table; returns report_name, row_count."""
     tables = dict(zip(schemas.TABLE_NAMES, read_tables(spark, root, *schemas.TABLE_NAMES)))
-    return runs.run_all_reports(spark, tables, _target(spark, target, "reports"), as_of)
+    return runs.run_all_reports(spark, tables, _target(spark, target, "reports"), as_of, names=names)
 
 
 def build_warehouse(

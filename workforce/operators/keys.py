@@ -1,10 +1,11 @@
 """Stable 64-bit keys for the rows of one load.
 
-A fact row of load ``L`` gets ``L * 2**44 + r``, where ``r`` is the row's rank
+A fact row of load ``L`` gets ``L * 2**38 + r``, where ``r`` is the row's rank
 in a canonical order of the load's rows. The order depends only on row
 content, so keying the same rows again gives the same ids whatever the input
 partitioning, and a retried load reproduces its ids exactly. Ranges of
-different loads never overlap (``r < 2**44``, about 1.7e13 rows per load).
+different loads never overlap (``r < 2**38``, about 2.7e11 rows per load; a load
+with more rows fails). Load ids go up to 33,554,431, so dates such as 20250615 fit.
 
 The rank is computed without a global sort and without a window over raw rows:
 
@@ -13,7 +14,7 @@ The rank is computed without a global sort and without a window over raw rows:
 2. distinct rows are spread over hash buckets of their content, and a window
    per bucket gives each distinct row the number of rows before it in its
    bucket;
-3. a running total over the (at most ``buckets``) bucket sizes gives each
+3. a running total over the (at most ``buckets``, a number to raise for very large loads) bucket sizes gives each
    bucket its offset; that small table is broadcast;
 4. the copies of each distinct row are re-emitted with consecutive ranks. A
    row with more copies than ``chunk`` is first split into chunks that are
@@ -28,8 +29,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LOAD_SHIFT = 44
+LOAD_SHIFT = 38
 MAX_LOAD_ID = (1 << (63 - LOAD_SHIFT)) - 1
+# Streams key each micro-batch as a load of its own, from this id on.
+FIRST_STREAM_LOAD = 25_000_000
 DEFAULT_BUCKETS = 4096
 DEFAULT_CHUNK = 100_000
 
@@ -39,6 +42,11 @@ def load_id_range(load_id: int) -> tuple[int, int]:
     return load_id << LOAD_SHIFT, (load_id + 1) << LOAD_SHIFT
 
 
+def load_id_of(key: int) -> int:
+    """The load that gave an id; 0 for ids below the first load's range."""
+    return key >> LOAD_SHIFT
+
+
 def assign_fact_keys(
     rows: DataFrame,
     load_id: int,
@@ -93,4 +101,6 @@ def assign_fact_keys(
         )
     )
     keyed = few.unionByName(many)
-    return keyed.select((base + F.col("_start") + F.col("_k")).alias(key_name), *cols)
+    rank = F.col("_start") + F.col("_k")
+    too_many = F.raise_error(F.lit(f"load {load_id} has more rows than the {1 << LOAD_SHIFT} ids of its range"))
+    return keyed.select(F.when(rank < 1 << LOAD_SHIFT, base + rank).otherwise(too_many.cast("bigint")).alias(key_name), *cols)

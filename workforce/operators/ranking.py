@@ -14,14 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A group holding more rows than this is routed to the aggregate-based lag.
-# At most (rows / HOT_GROUP_ROWS) groups can exceed it, which bounds the size
-# of the broadcast list of hot keys.
-HOT_GROUP_ROWS = 1_000_000
-# Rows a sample keeps of a group at the threshold when looking for hot groups.
-HOT_SAMPLE_ROWS = 1_000
-
-
 def _null_safe_on(cols) -> Column:
     """Null-safe equality of the listed columns of the frames aliased l and r."""
     cond = None
@@ -51,15 +43,9 @@ def rank_desc_nulls_first(df: DataFrame, group: str, value: str, alias: str) ->
     return joined.select(*[F.col(f"l.{c}") for c in df.columns], F.col(f"r.{alias}"))
 
 
-def _lag_by_window(df: DataFrame, group: str, order: str, tie: list[str], value: str, alias: str) -> DataFrame:
-    w = Window.partitionBy(group).orderBy(
-        F.col(order).asc_nulls_last(), F.col(value).asc_nulls_first(), *[F.col(t).asc_nulls_last() for t in tie]
-    )
-    return df.withColumn(alias, F.lag(value, 1).over(w))
-
-
-def _lag_by_aggregates(df: DataFrame, group: str, order: str, tie: str, value: str, alias: str) -> DataFrame:
-    """Lag over (order asc, value asc nulls first, tie asc) from small aggregates.
+def lag_within(df: DataFrame, group: str, order: str, value: str, tie: str, alias: str) -> DataFrame:
+    """The previous row's ``value`` within ``group``, rows ordered by
+    (``order``, ``value`` NULLs first, ``tie``); NULL for a group's first row.
 
     Within one (group, order) cell, rows sort by value, so a row that is not
     the first of its value's run follows a row with the same value. The first
@@ -91,50 +77,3 @@ def _lag_by_aggregates(df: DataFrame, group: str, order: str, tie: str, value: s
     joined = df.alias("l").join(runs.alias("r"), _null_safe_on(cell + [value]), "inner")
     prev = F.when(F.col(f"l.{tie}") == F.col("r._first_tie"), F.col("r._run_prev")).otherwise(F.col(f"l.{value}"))
     return joined.select(*[F.col(f"l.{c}") for c in df.columns], prev.alias(alias))
-
-
-def hot_groups(df: DataFrame, group: str, hot_rows: int, sample_rows: int = HOT_SAMPLE_ROWS) -> DataFrame:
-    """Keys estimated to hold more than ``hot_rows`` rows, from a row sample.
-
-    The sample keeps about ``sample_rows`` rows of a group of ``hot_rows``
-    rows, so a hot group is found with near certainty while the counting
-    shuffle carries a small fraction of the rows. A group near the threshold
-    may land on either side; both paths give the same answer. At most about
-    2 * rows / hot_rows keys can qualify, which bounds the list.
-    """
-    fraction = 1.0 if hot_rows <= sample_rows else sample_rows / hot_rows
-    sampled = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=17)
-    return (
-        sampled.groupBy(group)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") / F.lit(fraction) > F.lit(hot_rows / 2 if fraction < 1.0 else hot_rows))
-        .select(group)
-    )
-
-
-def lag_within(
-    df: DataFrame,
-    group: str,
-    order: str,
-    value: str,
-    tie: str,
-    alias: str,
-    hot_rows: int = HOT_GROUP_ROWS,
-) -> DataFrame:
-    """The previous row's ``value`` within ``group``, rows ordered by
-    (``order``, ``value`` NULLs first, ``tie``); NULL for a group's first row.
-
-    Ordinary groups use a window. Groups estimated above ``hot_rows`` rows
-    (``hot_groups``) are lagged from aggregates instead, so no task sorts a
-    hot group alone. Finding them is one sampled aggregate; when there are
-    none, the plan is the plain window. ``tie`` must be unique and non-NULL.
-    """
-    hot = hot_groups(df, group, hot_rows)
-    if hot.isEmpty():
-        return _lag_by_window(df, group, order, [tie], value, alias)
-    hot = F.broadcast(hot)
-    normal = df.join(hot, group, "left_anti")
-    heavy = df.join(hot, group, "left_semi")
-    return _lag_by_window(normal, group, order, [tie], value, alias).unionByName(
-        _lag_by_aggregates(heavy, group, order, tie, value, alias)
-    )

@@ -149,12 +149,15 @@ def train_attrition_model(
 
 
 def score_current_employees(model: AttritionModel, staging: DataFrame) -> DataFrame:
-    """employee_id, attrition_probability for every staging row of an employee who has not left."""
-    rows = labelled(staging).where(F.col(LABEL).isNull() | (F.col(LABEL) == 0.0))
-    scored = model.model.transform(rows)
-    return scored.select(
-        "employee_id", F.round(vector_to_array("probability")[1], 6).alias("attrition_probability")
-    )
+    """employee_id, attrition_probability for every employee who has not left.
+
+    An employee with several rows gets their mean, and one who left by any of
+    them gets none. Rows without an employee number are not scored.
+    """
+    rows = labelled(staging).where(F.col("employee_id").isNotNull())
+    scored = model.model.transform(rows).select("employee_id", LABEL, vector_to_array("probability")[1].alias("p"))
+    people = scored.groupBy("employee_id").agg(F.avg("p").alias("p"), F.max(LABEL).alias("left"))
+    return people.where("left is null or left = 0").select("employee_id", F.round("p", 6).alias("attrition_probability"))
 
 
 def attrition_risk_model(staging: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ ROLE_FEED_COLUMN = "JobRole->role"
 REASONS = ("null_key", "duplicate_key", "missing_required", "too_long", "bad_rating")
 
 # Staging columns that the employee dimension requires.
-STAGING_REQUIRED_FOR_LOAD = ("Gender", "Department", "JobRole")
+STAGING_REQUIRED_FOR_LOAD = ("Gender", "Department", "JobRole", "PerformanceRating")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -328,15 +328,15 @@ def quality_report(
         )
 
     parts = [
-        as_report(check_missing_hire_dates(dim_employee), "missing_hire_dates", F.lit(DIM_EMPLOYEE),
+        as_report(check_missing_hire_dates(dim_employee), "check_missing_hire_dates", F.lit(DIM_EMPLOYEE),
                   F.lit("hire_date"), F.col("missing_hire_dates")),
-        as_report(check_missing_gender(dim_employee), "missing_gender", F.lit(DIM_EMPLOYEE), F.lit("gender"),
+        as_report(check_missing_gender(dim_employee), "check_missing_gender", F.lit(DIM_EMPLOYEE), F.lit("gender"),
                   F.col("missing_gender")),
         as_report(
             dim_employee.agg(
                 F.count_if(F.col("department").isNull() | (F.col("department") == F.lit(""))).alias("n")
             ),
-            "invalid_departments", F.lit(DIM_EMPLOYEE), F.lit("department"), F.col("n"),
+            "check_invalid_departments", F.lit(DIM_EMPLOYEE), F.lit("department"), F.col("n"),
         ),
     ]
     pk = check_primary_key(staging, dim_employee, dim_time, performance, retention)
@@ -346,11 +346,11 @@ def quality_report(
     )
     pk_counts = all_tables.join(pk_counts, ["table_name", "key_column"], "left")
     parts.append(
-        as_report(pk_counts, "primary_key", F.col("table_name"), F.col("key_column"),
+        as_report(pk_counts, "check_primary_key", F.col("table_name"), F.col("key_column"),
                   F.coalesce(F.col("n"), F.lit(0)))
     )
     parts.append(
-        as_report(check_not_null(staging, dim_employee, dim_time, performance, retention), "not_null",
+        as_report(check_not_null(staging, dim_employee, dim_time, performance, retention), "check_not_null",
                   F.col("table_name"), F.col("column_name"), F.col("violations"))
     )
     fk = check_foreign_key(performance, retention, dim_employee, dim_time)
@@ -362,14 +362,14 @@ def quality_report(
         fk.groupBy("table_name", "missing").agg(F.count(F.lit(1)).alias("n")), ["table_name", "missing"], "left"
     )
     parts.append(
-        as_report(fk_counts, "foreign_key", F.col("table_name"), F.col("missing"), F.coalesce(F.col("n"), F.lit(0)))
+        as_report(fk_counts, "check_foreign_key", F.col("table_name"), F.when(F.col("missing") == "employee", "employee_id").otherwise("date"), F.coalesce(F.col("n"), F.lit(0)))
     )
     parts.append(
-        as_report(check_score_range(performance).agg(F.count(F.lit(1)).alias("n")), "score_range",
+        as_report(check_score_range(performance).agg(F.count(F.lit(1)).alias("n")), "check_score_range",
                   F.lit(PERFORMANCE_FACT), F.lit("performance_score"), F.col("n"))
     )
     parts.append(
-        as_report(check_string_length(staging, dim_employee, retention), "string_length", F.col("table_name"),
+        as_report(check_string_length(staging, dim_employee, retention), "check_string_length", F.col("table_name"),
                   F.col("column_name"), F.col("violations"))
     )
     return collect_summaries([p.select(*schema_cols) for p in parts])

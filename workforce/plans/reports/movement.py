@@ -17,20 +17,22 @@ JOIN_EVENTS = (HIRE_EVENT, "rehire")
 def active_headcount_by_month(retention: DataFrame) -> DataFrame:
     """Joiners, leavers and staff on hand at the end of each month with events.
 
-    An event repeated by a re-run load (same employee, type and day) counts
-    once. Joiners are 'hire' and 'rehire' events, leavers 'exit' events, by
-    exact type. Headcount is the running total of joiners minus leavers; the
-    running total is a window over the monthly aggregate, so it sees one row
-    per month however many events there are.
+    Joiners are 'hire' and 'rehire' events, leavers 'exit' events, by exact
+    type. Only events that change whether an employee is on staff count, so
+    repeated loads of unchanged staff add nobody. Of one employee's events on one
+    day, a hire comes first, then an exit, then a rehire. Headcount is the running
+    total of joiners minus leavers, over one row per month.
     """
+    order = F.when(F.col("event_type") == HIRE_EVENT, 0).when(F.col("event_type") == EXIT_EVENT, 1).otherwise(2)
     events = (
         retention.where(F.col("event_type").isin(*JOIN_EVENTS, EXIT_EVENT) & F.col("event_date").isNotNull())
-        .select("employee_id", "event_type", "event_date")
+        .select("employee_id", "event_date", order.alias("step"), (F.col("event_type") != EXIT_EVENT).alias("joins"))
         .distinct()
     )
-    monthly = events.groupBy(month_start("event_date").alias("month")).agg(
-        F.count_if(F.col("event_type").isin(*JOIN_EVENTS)).alias("joiners"),
-        F.count_if(F.col("event_type") == F.lit(EXIT_EVENT)).alias("leavers"),
+    before = F.lag("joins").over(Window.partitionBy("employee_id").orderBy("event_date", "step"))
+    changes = events.withColumn("before", before).where(~F.col("joins").eqNullSafe(F.col("before")))
+    monthly = changes.groupBy(month_start("event_date").alias("month")).agg(
+        F.count_if("joins").alias("joiners"), F.count_if(~F.col("joins")).alias("leavers")
     )
     running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return monthly.withColumn(
@@ -40,13 +42,15 @@ def active_headcount_by_month(retention: DataFrame) -> DataFrame:
 
 ACTIVE_HEADCOUNT_BY_MONTH_SQL = """
 WITH e AS (
-  SELECT DISTINCT employee_id, event_type, event_date FROM retention_fact
-  WHERE event_type IN ('hire', 'rehire', 'exit') AND event_date IS NOT NULL
+  SELECT DISTINCT employee_id, event_date, event_type <> 'exit' AS joins,
+         CASE event_type WHEN 'hire' THEN 0 WHEN 'exit' THEN 1 ELSE 2 END AS step
+  FROM retention_fact WHERE event_type IN ('hire', 'rehire', 'exit') AND event_date IS NOT NULL
+), c AS (
+  SELECT *, lag(joins) OVER (PARTITION BY employee_id ORDER BY event_date, step) AS before FROM e
 ), m AS (
   SELECT CAST(date_trunc('month', event_date) AS DATE) AS month,
-         count(*) FILTER (WHERE event_type IN ('hire', 'rehire')) AS joiners,
-         count(*) FILTER (WHERE event_type = 'exit') AS leavers
-  FROM e GROUP BY 1
+         count(*) FILTER (WHERE joins) AS joiners, count(*) FILTER (WHERE NOT joins) AS leavers
+  FROM c WHERE joins IS DISTINCT FROM before GROUP BY 1
 )
 SELECT month, CAST(joiners AS BIGINT) AS joiners, CAST(leavers AS BIGINT) AS leavers,
        CAST(sum(joiners - leavers) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
@@ -55,8 +59,15 @@ FROM m ORDER BY month
 """
 
 
+# Combining marks and the letters they make up; the same name arrives in either form.
+_COMPOSED = {"a\u0308": "ä", "o\u0308": "ö", "u\u0308": "ü", "e\u0301": "é", "e\u0300": "è", "n\u0303": "ñ", "c\u0327": "ç", "a\u0301": "á", "i\u0301": "í", "o\u0301": "ó", "u\u0301": "ú"}
+
+
 def _norm(col: str):
-    return F.lower(F.trim(F.col(col)))
+    name = F.lower(F.trim(F.col(col)))
+    for apart, letter in _COMPOSED.items():
+        name = F.replace(name, F.lit(apart), F.lit(letter))
+    return name
 
 
 def department_transfers(staging: DataFrame, dim_employee: DataFrame) -> DataFrame:
@@ -64,7 +75,8 @@ def department_transfers(staging: DataFrame, dim_employee: DataFrame) -> DataFra
 
     The dimension keeps the department an employee was first loaded with, so
     a move shows up only in the extract. Departments are compared with case
-    and surrounding blanks ignored, so spelling variants are not moves. One
+    and surrounding blanks ignored, so spelling variants are not moves; neither are accents written as separate
+    characters, nor blank names. One
     row per (from_department, to_department) in that normalised form, with
     the number of distinct employees.
     """
@@ -74,7 +86,7 @@ def department_transfers(staging: DataFrame, dim_employee: DataFrame) -> DataFra
     kept = dim_employee.where(F.col("department").isNotNull()).select(
         "employee_id", _norm("department").alias("from_department")
     )
-    moves = kept.join(extract, "employee_id").where(F.col("from_department") != F.col("to_department"))
+    moves = kept.join(extract, "employee_id").where("from_department != to_department and from_department != '' and to_department != ''")
     return (
         moves.groupBy("from_department", "to_department")
         .agg(F.count_distinct("employee_id").alias("employees"))
@@ -83,11 +95,13 @@ def department_transfers(staging: DataFrame, dim_employee: DataFrame) -> DataFra
 
 
 DEPARTMENT_TRANSFERS_SQL = """
-SELECT lower(trim(e.department)) AS from_department, lower(trim(s.Department)) AS to_department,
-       CAST(count(DISTINCT e.employee_id) AS BIGINT) AS employees
-FROM dim_employee e JOIN staging_hr_employee s ON s.EmployeeNumber = e.employee_id
-WHERE e.department IS NOT NULL AND s.Department IS NOT NULL
-  AND lower(trim(e.department)) <> lower(trim(s.Department))
+WITH m AS (
+  SELECT e.employee_id, nfc_normalize(lower(trim(e.department))) AS from_department,
+         nfc_normalize(lower(trim(s.Department))) AS to_department
+  FROM dim_employee e JOIN staging_hr_employee s ON s.EmployeeNumber = e.employee_id
+)
+SELECT from_department, to_department, CAST(count(DISTINCT employee_id) AS BIGINT) AS employees
+FROM m WHERE from_department <> to_department AND from_department <> '' AND to_department <> ''
 GROUP BY 1, 2 ORDER BY employees DESC, from_department, to_department
 """
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from workforce.functions import DEFAULT_AS_OF, date_lit, tenure_bucket
 from workforce.operators.aggregates import count_by, mean_by, sort_result
-from workforce.operators.ranking import HOT_GROUP_ROWS, lag_within, rank_desc_nulls_first
+from workforce.operators.ranking import lag_within, rank_desc_nulls_first
 from workforce.plans.reports.sql import count_by_sql, exact_mean, mean_by_sql
 
 _STG = "staging_hr_employee"
@@ -60,20 +60,19 @@ WHERE p.date_key = DATE '{DEFAULT_AS_OF.isoformat()}'
 
 
 def performance_trend(
-    performance: DataFrame, as_of=DEFAULT_AS_OF, months: int = TREND_MONTHS, hot_rows: int = HOT_GROUP_ROWS
+    performance: DataFrame, as_of=DEFAULT_AS_OF, months: int = TREND_MONTHS
 ) -> DataFrame:
     """Each score since ``as_of`` minus six months with the employee's previous one.
 
     There is no upper date bound. Rows of one employee on one date are ordered
-    by score, then by id. Employees with more than ``hot_rows`` kept rows are
-    lagged from aggregates rather than by a per-employee window.
+    by score, then by id.
     """
     cutoff = F.add_months(date_lit(as_of), -months)
     kept = performance.where(F.col("date_key") >= cutoff).select(
         "perf_id", "employee_id", "date_key", "performance_score"
     )
     lagged = lag_within(
-        kept, "employee_id", "date_key", "performance_score", "perf_id", "prev_month_score", hot_rows
+        kept, "employee_id", "date_key", "performance_score", "perf_id", "prev_month_score"
     )
     return lagged.select(
         "employee_id",

@@ -6,7 +6,8 @@ it wrote, read back from storage.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -19,9 +20,11 @@ from workforce.plans import quality
 from workforce.plans.reports import attrition, compensation, engagement, headcount, performance
 from workforce.session import checkpoint_root
 from workforce.schemas import DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT, STAGING
+from workforce.sources.records import add_record, read_records
 from workforce.sources.tables import table_path
 
 REJECTS = "staging_rejects"
+_RUNS, _RUN_SCHEMA = "_runs.parquet", "run_number bigint, folder string"
 
 
 def report_catalog(as_of=DEFAULT_AS_OF) -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
@@ -83,9 +86,18 @@ def report_catalog(as_of=DEFAULT_AS_OF) -> dict[str, Callable[[dict[str, DataFra
 
 
 def run_all_reports(
-    spark: SparkSession, tables: dict[str, DataFrame], target: str, as_of=DEFAULT_AS_OF, parallel: int = 8
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    target: str,
+    as_of=DEFAULT_AS_OF,
+    parallel: int = 8,
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Compute every analysis and write each as ``<target>/<report>.parquet``.
+    """Compute every analysis and write each as a table of its own.
+
+    A run writes ``<target>/run=<n>/<report>.parquet`` and is recorded when all
+    tables are complete; ``latest_report`` then reads its results in place of the
+    earlier ones. ``names`` renames the reports, in the order of ``report_catalog``.
 
     The reports are independent, so up to ``parallel`` of them are submitted
     at once from driver threads; Spark schedules their tasks side by side,
@@ -93,15 +105,21 @@ def run_all_reports(
     stages. Returns report_name, row_count per report, read back from storage.
     """
     catalog = report_catalog(as_of)
+    if names is not None:
+        catalog = dict(zip(names, catalog.values(), strict=True))
+    folder = f"{target.rstrip('/')}/run={uuid.uuid4().hex[:12]}"
 
     def write(item: tuple[str, Callable[[dict[str, DataFrame]], DataFrame]]) -> tuple[str, str]:
         name, fn = item
-        path = table_path(target, name)
+        path = table_path(folder, name)
         fn(tables).write.mode("errorifexists").parquet(path)
         return name, path
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         written = list(pool.map(write, catalog.items()))
+    runs = read_records(spark, f"{target.rstrip('/')}/{_RUNS}", _RUN_SCHEMA)
+    number = (runs.agg(F.max("run_number")).first()[0] or 0) + 1
+    add_record(spark, f"{target.rstrip('/')}/{_RUNS}", _RUN_SCHEMA, (number, folder))
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report_name"), "row_count"
@@ -111,6 +129,14 @@ def run_all_reports(
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
+def latest_report(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """One report as the last complete run wrote it."""
+    last = read_records(spark, f"{target.rstrip('/')}/{_RUNS}", _RUN_SCHEMA).orderBy(F.desc("run_number")).first()
+    if last is None:
+        raise ValueError(f"no complete run of the reports under {target}")
+    return spark.read.parquet(table_path(last.folder, name))
+
+
 def run_quality_report(tables: dict[str, DataFrame], target: str | None = None) -> DataFrame:
     """All data-quality checks as one report; optionally persisted under ``target``."""
     report = quality.quality_report(*[tables[t] for t in schemas.TABLE_NAMES])

@@ -31,7 +31,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from workforce import schemas
 from workforce.functions import DEFAULT_AS_OF, as_date
-from workforce.operators.keys import load_id_range
+from workforce.operators.keys import FIRST_STREAM_LOAD, load_id_range
 from workforce.plans import loads, quality
 from workforce.schemas import DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT, STAGING
 from workforce.session import checkpoint_root
@@ -48,7 +48,7 @@ from workforce.sources.tables import read_table, table_path
 
 FACT_TABLES = (PERFORMANCE_FACT, RETENTION_FACT)
 COMMIT_RECORD = "_committed.parquet"
-COMMIT_SCHEMA = "load_id bigint, table_name string, path string"
+COMMIT_SCHEMA = "commit_number bigint, load_id bigint, table_name string, path string"
 FIRST_ATTEMPT = "0"
 
 
@@ -94,22 +94,29 @@ def load_folder(root: str, load_id: int) -> str:
 
 @dataclass
 class Warehouse:
-    """The committed state of a warehouse: a base plus its committed loads."""
+    """The committed state of a warehouse: a base plus its committed loads.
+
+    Loads count in the order of their commits, whatever their ids. With
+    ``until``, it is the state right after that commit.
+    """
 
     spark: SparkSession
     root: str
     base: str | None = None
+    until: int | None = None
 
     def commits(self) -> DataFrame:
-        """One row per table of each committed load: load_id, table_name, path."""
+        """One row per table of each committed load: commit_number, load_id, table_name, path."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root.rstrip('/')}/load=*/{COMMIT_RECORD}")
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def _paths(self) -> list[tuple[int, str, str]]:
+        """(load, table, path) in the order of the commits."""
         # The commit records hold five rows per load, so listing them is small.
-        return [(r.load_id, r.table_name, r.path) for r in self.commits().collect()]
+        records = [r for r in self.commits().collect() if self.until is None or r.commit_number <= self.until]
+        return [(r.load_id, r.table_name, r.path) for r in sorted(records, key=lambda r: r.commit_number)]
 
     def tables(self) -> dict[str, DataFrame]:
         paths = self._paths()
@@ -127,7 +134,7 @@ class Warehouse:
             if not parts:
                 return self.spark.createDataFrame([], schemas.schema_of(name))
             return reduce(lambda a, b: a.unionByName(b), parts)
-        latest = [p for _, t, p in sorted(paths) if t == name]
+        latest = [p for _, t, p in paths if t == name]
         if latest:
             return self.spark.read.schema(schemas.schema_of(name)).parquet(latest[-1]).select(
                 *schemas.columns_of(name)
@@ -366,6 +373,8 @@ def build_warehouse(
 
     Returns table_name, row_count of each table after the load, read back.
     """
+    if load_id >= FIRST_STREAM_LOAD:
+        raise ValueError(f"load ids from {FIRST_STREAM_LOAD} on belong to streams")
     as_of = as_date(as_of)
     src = source if isinstance(source, Warehouse) else Warehouse(spark, root, base=source)
     current = src.tables()
@@ -375,7 +384,8 @@ def build_warehouse(
     target = Warehouse(spark, root, base=src.base)
     if _committed(spark, folder):
         if resume:
-            return target.row_counts()
+            commit = target.commits().where(F.col("load_id") == load_id).agg(F.max("commit_number")).first()[0]
+            return replace(target, until=commit).row_counts()
         raise RuntimeError(f"load {load_id} is already committed under {root}")
     started = [folder] + [f"{table_path(root, t)}/load_id={load_id}" for t in FACT_TABLES]
     if not resume and any(_exists(spark, p) for p in started):
@@ -410,8 +420,9 @@ def build_warehouse(
     with ThreadPoolExecutor(max_workers=len(plan.outputs())) as pool:
         written = list(pool.map(store, plan.outputs().items()))
 
+    number = (target.commits().agg(F.max("commit_number")).first()[0] or 0) + 1
     spark.createDataFrame(
-        [(load_id, t, p) for t, p in written], COMMIT_SCHEMA
+        [(number, load_id, t, p) for t, p in written], COMMIT_SCHEMA
     ).coalesce(1).write.mode("append").parquet(f"{folder}/{COMMIT_RECORD}")
     return target.row_counts()
 

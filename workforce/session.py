@@ -41,13 +41,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared scratch folder of the session.
 
     Uses ``spark.checkpoint.dir`` when the session names one; otherwise makes
-    a local folder and sets it as the checkpoint directory.
+    a local folder and sets it as the checkpoint directory. On a cluster, where
+    machines don't share local folders, a missing setting is an error.
     """
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="workforce-scratch-")
     spark.sparkContext.setCheckpointDir(local)
     return local

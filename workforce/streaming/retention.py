@@ -2,39 +2,67 @@
 
 ``stream_retention_events`` turns staging extract files arriving in a folder
 into retention events exactly as the batch load does. Each micro-batch is
-keyed as its own load (``first_load_id + batch_id``) and written into its own
-``batch_id=<n>`` folder; a batch that Spark replays after a failure finds its
-folder already finished and is skipped, so the sink holds every event exactly
-once.
+keyed as a load of its own, with load ids that batch loads don't use. Rows
+without an employee number go to a reject table.
 
 ``stream_monthly_exits`` keeps exit counts per month current while events
 arrive. Late and back-dated events must still count, so there is no
 watermark: the state is one count per calendar month that has exits, which
-stays small however many events stream through. Each trigger writes the full
-table (complete mode) into its own folder; the newest finished folder is the
-current answer.
+stays small however many events stream through.
+
+Both write every micro-batch into a new folder and record the folder once it is
+complete. A batch that is replayed after a stop is skipped if it was recorded and
+written anew if it wasn't, so every row counts once.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from workforce import schemas
 from workforce.functions import DEFAULT_AS_OF, is_exit_event, month_start
+from workforce.operators.keys import FIRST_STREAM_LOAD
 from workforce.plans import loads
-from workforce.plans.warehouse import write_table
 from workforce.schemas import RETENTION_FACT, STAGING
+from workforce.sources.records import add_record, read_records
+
+_BATCHES = "batch_id bigint, attempt string"
+EVENTS, REJECTS, COUNTS = "events", "rejects", "counts"
+
+
+def _records_path(sink: str) -> str:
+    return f"{sink.rstrip('/')}/_batches.parquet"
+
+
+def _once(sink: str, write: Callable[[DataFrame, int, str], None]) -> Callable[[DataFrame, int], None]:
+    """Let ``write`` put each micro-batch into a new folder, unless the batch is recorded already."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if not read_records(spark, _records_path(sink), _BATCHES).where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        attempt = uuid.uuid4().hex[:12]
+        write(batch, batch_id, f"batch_id={batch_id}/attempt={attempt}")
+        add_record(spark, _records_path(sink), _BATCHES, (batch_id, attempt))
+
+    return write_batch
+
 
+def _recorded(spark: SparkSession, sink: str, part: str, schema: str) -> DataFrame:
+    """The rows of all recorded batches, with their ``batch_id``."""
+    batches = read_records(spark, _records_path(sink), _BATCHES)
+    rows = read_records(spark, f"{sink.rstrip('/')}/{part}", f"{schema}, {_BATCHES}")
+    # Two short values for each batch.
+    return rows.join(F.broadcast(batches), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
-def _finished(spark: SparkSession, folder: str) -> bool:
-    try:
-        spark.read.format("text").option("recursiveFileLookup", "true").load(f"{folder}/_SUCCESS").limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+
+def _limited(reader: DataStreamReader, files_per_batch: int | None) -> DataStreamReader:
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def start_retention_events(
@@ -43,8 +71,8 @@ def start_retention_events(
     sink: str,
     checkpoint: str,
     as_of=DEFAULT_AS_OF,
-    first_load_id: int = 1,
-    files_per_batch: int = 1,
+    first_load_id: int = FIRST_STREAM_LOAD,
+    files_per_batch: int | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the stream from staging files in ``source`` to retention events in ``sink``.
@@ -53,20 +81,16 @@ def start_retention_events(
     running and picks up new files as they arrive; without it, it processes
     the files present now and stops.
     """
-    extracts = (
-        spark.readStream.schema(schemas.schema_of(STAGING))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    extracts = _limited(spark.readStream.schema(schemas.schema_of(STAGING)), files_per_batch).parquet(source)
+    root = sink.rstrip("/")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{sink.rstrip('/')}/batch_id={batch_id}"
-        if _finished(spark, folder):
-            return
-        events = loads.load_retention_fact(batch, as_of, first_load_id + batch_id)
-        write_table(events, RETENTION_FACT, folder)
+    def write(batch: DataFrame, batch_id: int, folder: str) -> None:
+        known = batch.where(F.col("EmployeeNumber").isNotNull())
+        events = loads.load_retention_fact(known, as_of, first_load_id + batch_id)
+        events.write.parquet(f"{root}/{EVENTS}/{folder}")
+        batch.where(F.col("EmployeeNumber").isNull()).write.parquet(f"{root}/{REJECTS}/{folder}")
 
-    writer = extracts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = extracts.writeStream.foreachBatch(_once(sink, write)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
@@ -77,27 +101,32 @@ def stream_retention_events(
     sink: str,
     checkpoint: str,
     as_of=DEFAULT_AS_OF,
-    first_load_id: int = 1,
-    files_per_batch: int = 1,
+    first_load_id: int = FIRST_STREAM_LOAD,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Process every staging file in ``source`` into retention events under ``sink``.
 
-    Runs until the files present now are processed, then returns the events in
-    the sink. Run again (or use ``start_retention_events`` with a
-    processing-time trigger) to follow a folder that keeps receiving
-    extracts; the checkpoint makes each file count once.
+    Runs until the files present now are processed, then returns employee_id,
+    event_date and event_type of the events in the sink. Run again (or use
+    ``start_retention_events`` with a processing-time trigger) to follow a folder
+    that keeps receiving extracts; the checkpoint makes each file count once.
     """
-    start_retention_events(
-        spark, source, sink, checkpoint, as_of, first_load_id, files_per_batch
-    ).awaitTermination()
-    return read_stream_events(spark, sink)
+    start_retention_events(spark, source, sink, checkpoint, as_of, first_load_id, files_per_batch).awaitTermination()
+    return read_stream_events(spark, sink).drop("event_id")
+
+
+def _ddl(table: str) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.schema_of(table).fields)
 
 
 def read_stream_events(spark: SparkSession, sink: str) -> DataFrame:
     """The retention events a stream has written so far."""
-    return spark.read.schema(schemas.schema_of(RETENTION_FACT)).option("basePath", sink).parquet(
-        f"{sink.rstrip('/')}/batch_id=*"
-    ).select(*schemas.columns_of(RETENTION_FACT))
+    return _recorded(spark, sink, EVENTS, _ddl(RETENTION_FACT)).select(*schemas.columns_of(RETENTION_FACT))
+
+
+def read_stream_rejects(spark: SparkSession, sink: str) -> DataFrame:
+    """The staging rows that a stream did not load, for want of an employee number."""
+    return _recorded(spark, sink, REJECTS, _ddl(STAGING)).select(*schemas.columns_of(STAGING))
 
 
 def monthly_exit_counts(events: DataFrame) -> DataFrame:
@@ -108,27 +137,21 @@ def monthly_exit_counts(events: DataFrame) -> DataFrame:
 
 
 def stream_monthly_exits(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep exits per month current over retention event files arriving in ``source``.
 
     Returns the newest complete table: month, exits, sorted by month.
     """
-    events = (
-        spark.readStream.schema(schemas.schema_of(RETENTION_FACT))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    events = _limited(spark.readStream.schema(schemas.schema_of(RETENTION_FACT)), files_per_batch).parquet(source)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{sink.rstrip('/')}/batch_id={batch_id}"
-        if not _finished(spark, folder):
-            batch.write.mode("errorifexists").parquet(folder)
+    def write(batch: DataFrame, batch_id: int, folder: str) -> None:
+        batch.write.parquet(f"{sink.rstrip('/')}/{COUNTS}/{folder}")
 
     query = (
         monthly_exit_counts(events)
         .writeStream.outputMode("complete")
-        .foreachBatch(write_batch)
+        .foreachBatch(_once(sink, write))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -138,14 +161,10 @@ def stream_monthly_exits(
 
 
 def latest_monthly_exits(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest table the monthly-exits stream wrote."""
-    try:
-        batches = spark.read.option("basePath", sink).parquet(f"{sink.rstrip('/')}/batch_id=*")
-    except AnalysisException:
-        return spark.createDataFrame([], "month date, exits bigint")
-    newest = batches.agg(F.max("batch_id").alias("batch_id"))
-    return (
-        batches.join(newest, "batch_id", "left_semi")
-        .select("month", F.col("exits").cast("bigint"))
-        .orderBy(F.col("month").asc_nulls_last())
-    )
+    """The newest table the monthly-exits stream wrote; only that folder is read."""
+    newest = read_records(spark, _records_path(sink), _BATCHES).orderBy(F.desc("batch_id")).first()
+    schema = "month date, exits bigint"
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    folder = f"{sink.rstrip('/')}/{COUNTS}/batch_id={newest.batch_id}/attempt={newest.attempt}"
+    return spark.read.schema(schema).parquet(folder).orderBy(F.col("month").asc_nulls_last())
