@@ -7,10 +7,11 @@ documents meet under the keys that leave out every choice of that many values.
 Pairs that meet are held to the signature distance and then to the exact
 similarity of their full sets.
 
-Equal sets count as one node. In a few first rounds each node is compared
-with only one other that it meets; after that, all pairs are whose components still
-differ. Large groups of copies thus cost few comparisons, and no link between
-components is lost.
+Equal sets count as one node. First, each node is compared with only one other, a
+node that meets many: variants of one text gather around the original. Of the nodes
+that still meet others outside their component, all pairs are compared whose rarest
+shared shingle leaves room for a link. Large groups of copies thus cost few
+comparisons, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce.llm.components import connected_components
@@ -35,8 +36,9 @@ CHUNKS, WIDTH, ERRORS = 10, 5, 1
 #: Signatures that differ in more values are passed over. All that differ in at most
 #: ``CHUNKS * (ERRORS + 1) - 1`` meet for certain; the rest up to here nearly always do.
 DISTANCE = 22
-#: Rounds in which each document is compared with one other, before all open pairs are.
-ROUNDS = 2
+#: Times that nodes without a possible link are ruled out. Each time leaves fewer
+#: shingles that the others can share.
+PRUNINGS = 2
 #: Bits kept of each MinHash value.
 BITS = 16
 
@@ -92,15 +94,51 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
     return with_both.mapInArrow(compare, pairs.select("a", "b").schema)
 
 
-def _joined(links: DataFrame | None, more: DataFrame) -> DataFrame:
-    return more if links is None else links.unionByName(more)
+def _open_shingles(nodes: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
+    """Every shingle of the nodes, with the node's component and the ``size`` of its set."""
 
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            sets = shingle_sets(word_hashes(batch.column("text")), shingle)
+            sizes = sets.lengths()
+            rows = pa.array(np.repeat(np.arange(batch.num_rows), sizes))
+            columns = [batch.column("node"), batch.column("part"), pa.array(sizes)]
+            yield pa.record_batch([*(c.take(rows) for c in columns), pa.array(sets.values.view(np.int64))], ["node", "part", "size", "shingle"])
+
+    kind = nodes.schema["node"].dataType.simpleString()
+    nodes = nodes.join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
+    return stored(nodes.mapInArrow(expand, f"node {kind}, part {kind}, size long, shingle long"), "open-shingles")
 
-def _open_groups(members: DataFrame, parts: DataFrame) -> DataFrame:
-    """The groups whose nodes lie in several components, with each node's component as ``part``."""
-    placed = members.join(parts, "node", "left").select("key", "node", "n_shingles", F.coalesce("component", "node").alias("part"))
+
+def _possible_pairs(held: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of nodes from different components whose sets may be ``percent`` percent alike.
+
+    Only shingles found in several components can link them, so a node with fewer than
+    ``percent`` percent of such shingles has no link to find. The others order these
+    shingles from the rarest to the most common. The first one that two sets share
+    has all the others behind it; a pair is possible only if enough are left there.
+    """
+    for _ in range(PRUNINGS):
+        spread = held.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("holders"))
+        shared = held.drop("holders").join(spread.where("low != high").select("shingle", "holders"), "shingle")
+        shared = shared.withColumn("left", F.count("*").over(Window.partitionBy("node")))
+        held = stored(shared.where(100 * F.col("left") >= percent * F.col("size")).drop("left"), "open-shingles")
+
+    common_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("shingle"))
+    ranked = held.withColumn("left", F.row_number().over(common_first)).where(100 * F.col("left") >= percent * F.col("size"))
+    ranked = stored(ranked.drop("holders"), "open-prefixes")
+    a, b = (ranked.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "part", "size", "left"))) for side in "ab")
+    most = F.least("left_a", "left_b")
+    enough = 100 * most >= percent * (F.col("size_a") + F.col("size_b") - most)
+    pairs = a.join(b, "shingle").where((F.col("part_a") < F.col("part_b")) & enough)
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
+def _open_nodes(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """The nodes of groups that lie in several components, each with its component as ``part``."""
+    placed = members.join(parts, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
     several = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    return stored(placed.join(several.select("key"), "key", "left_semi"), "open-groups")
+    return placed.join(several.select("key"), "key", "left_semi").select("node", "part").distinct()
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75) -> DataFrame:
@@ -121,28 +159,25 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75)
     known = signed.where("n_shingles > 0 and doc_id is not null")
     nodes = stored(known.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")), "signature-nodes")
 
-    entries = nodes.select("node", "n_shingles", _meeting_keys().alias("key"))
+    entries = nodes.select("node", _meeting_keys().alias("key"))
     groups = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(entries.join(groups.select("key"), "key", "left_semi"), "signature-groups")
+    members = stored(entries.join(groups, "key"), "signature-groups")
     texts = texts.where("doc_id is not null")
 
-    placed, links = members.withColumn("part", F.col("node")), None
-    for k in range(ROUNDS):
-        # Each group has a pivot; each node is compared with the nearest pivot outside its component.
-        pivots = placed.groupBy("key").agg(F.min_by(F.struct("node", "part"), F.xxhash64("node", F.lit(k))).alias("pivot"))
-        stars = placed.join(pivots, "key").where("part != pivot.part").select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct()
-        nearest = _within_distance(stars, nodes).groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a"))
-        links = _joined(links, stored(_confirmed(stored(nearest, "near-pairs"), texts, shingle, percent), "near-links"))
-        placed = _open_groups(members, connected_components(links))
-
-    # Then every pair that still leads from one component to another.
-    # The smaller set of a linked pair has at least ``percent`` percent of the larger one's size.
-    left = placed.select("key", F.col("node").alias("a"), F.col("part").alias("part_a"), F.col("n_shingles").alias("n_a"))
-    right = placed.select("key", F.col("node").alias("b"), F.col("part").alias("part_b"), F.col("n_shingles").alias("n_b"))
-    fits = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
-    across = left.join(right, "key").where(F.col("part_a") < F.col("part_b")).where(fits).select("a", "b").distinct()
+    # Each group has a pivot, the node that meets the most others. Each node is compared
+    # with the nearest pivot of its groups.
+    meets = members.groupBy("node").agg(F.sum("n").alias("meets"))
+    pivots = members.join(meets, "node").groupBy("key").agg(F.max_by("node", F.struct("meets", "node")).alias("a"))
+    stars = members.join(pivots, "key").where("a != node").select("a", F.col("node").alias("b")).distinct()
+    nearest = _within_distance(stars, nodes).groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a"))
+    links = stored(_confirmed(stored(nearest, "near-pairs"), texts, shingle, percent), "near-links")
+
+    # Then every pair that can still lead from one component to another.
+    still_open = _open_nodes(members, connected_components(links))
+    across = _possible_pairs(_open_shingles(still_open, texts, shingle), percent)
     across = stored(_within_distance(across, nodes).select("a", "b"), "near-pairs")
-    whole = connected_components(_joined(links, stored(_confirmed(across, texts, shingle, percent), "near-links")))
+    more = stored(_confirmed(across, texts, shingle, percent), "near-links")
+    whole = connected_components(links.unionByName(more))
 
     sets = nodes.join(whole, "node", "left").select("n_shingles", "set_key", F.coalesce("component", "node").alias("component_id"))
     own = signed.drop("signature").join(sets, ["n_shingles", "set_key"], "left")
