@@ -14,7 +14,7 @@ from workforce.sources.tables import table_path
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with each warehouse table as a view of its Parquet."""
     con = duckdb.connect()
-    for t in schemas.TABLE_NAMES:
+    for t in schemas.SPECS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(root, t)}/**/*.parquet', union_by_name=true)"
                     if not table_path(root, t).endswith(".parquet") else
                     f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(root, t)}')")

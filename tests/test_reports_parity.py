@@ -73,6 +73,10 @@ CASES = [
     (jobs.active_headcount_by_month, M.ACTIVE_HEADCOUNT_BY_MONTH_SQL, True),
     (jobs.department_transfers, M.DEPARTMENT_TRANSFERS_SQL, True),
     (jobs.exit_tenure_distribution, M.EXIT_TENURE_DISTRIBUTION_SQL, True),
+    (jobs.rehire_rate_by_department, M.REHIRE_RATE_BY_DEPARTMENT_SQL, True),
+    (jobs.attrition_drivers, A.ATTRITION_DRIVERS_SQL, False),
+    (jobs.gender_pay_gap, C.GENDER_PAY_GAP_SQL, True),
+    (jobs.score_trend_around_promotion, P.SCORE_TREND_AROUND_PROMOTION_SQL, True),
 ]
 
 

@@ -3,6 +3,7 @@
 from workforce.functions.columns import (
     DEFAULT_AS_OF,
     as_date,
+    composed,
     date_lit,
     is_exit_event,
     is_leaver,
@@ -10,6 +11,7 @@ from workforce.functions.columns import (
     mean2,
     month_start,
     percent2,
+    plain_name,
     role_tenure_bucket,
     tenure_bucket,
     years_before,
@@ -18,6 +20,7 @@ from workforce.functions.columns import (
 __all__ = [
     "DEFAULT_AS_OF",
     "as_date",
+    "composed",
     "date_lit",
     "is_exit_event",
     "is_leaver",
@@ -25,6 +28,7 @@ __all__ = [
     "mean2",
     "month_start",
     "percent2",
+    "plain_name",
     "role_tenure_bucket",
     "tenure_bucket",
     "years_before",

@@ -85,6 +85,22 @@ def is_exit_event(event_type: str | Column = "event_type") -> Column:
     return c == F.lit(EXIT_EVENT)
 
 
+def composed(text: str | Column) -> Column:
+    """The text in Unicode NFC without leading and trailing spaces; NULL if nothing is left.
+
+    The same name arrives with accents as part of a letter or as characters of their own.
+    Give the result a column before joining on it: Spark takes no method call in a join.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    nfc = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), F.coalesce(c, F.lit("")), F.lit(False))
+    return F.nullif(F.trim(nfc), F.lit(""))
+
+
+def plain_name(text: str | Column) -> Column:
+    """``composed`` in lower case, to compare names that differ only in how they were typed."""
+    return F.lower(composed(text))
+
+
 def years_before(as_of: _dt.date | str | None, years: str | Column) -> Column:
     """The date ``years`` whole years before ``as_of``.
 

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from workforce import schemas
 from workforce.functions import DEFAULT_AS_OF
 from workforce.operators.keys import load_id_of, load_id_range
-from workforce.plans import loads, model, quality, runs, warehouse
+from workforce.plans import loads, maintenance, model, quality, runs, warehouse
 from workforce.plans.reports import attrition, compensation, engagement, headcount, movement, performance
 from workforce.plans.warehouse import write_table
-from workforce.schemas import DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT, STAGING
+from workforce.schemas import DEPARTMENT_HISTORY, DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT, STAGING
 from workforce.session import scratch_path
 from workforce.sources.tables import read_table, read_tables, table_path
 
@@ -104,6 +104,12 @@ approx_headcount_by_dept_role = _job(performance.approx_headcount_by_dept_role,
 active_headcount_by_month = _job(movement.active_headcount_by_month, RETENTION_FACT)
 department_transfers = _job(movement.department_transfers, STAGING, DIM_EMPLOYEE)
 exit_tenure_distribution = _job(movement.exit_tenure_distribution, STAGING)
+rehire_rate_by_department = _job(movement.rehire_rate_by_department, RETENTION_FACT, DEPARTMENT_HISTORY)
+
+# Drivers of attrition, pay gaps and promotions
+attrition_drivers = _job(attrition.attrition_drivers, STAGING)
+gender_pay_gap = _job(compensation.gender_pay_gap, STAGING)
+score_trend_around_promotion = _job(performance.score_trend_around_promotion, PERFORMANCE_FACT, STAGING)
 
 
 # --------------------------------------------------------------------------
@@ -198,6 +204,29 @@ def assign_fact_keys(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, load_i
     return loads.fact_rows_for_keys(read_table(spark, root, STAGING), as_of, load_id)
 
 
+# --------------------------------------------------------------------------
+# Upkeep
+
+
+def purge_former_employees(spark: SparkSession, root: str, left_before=maintenance.LEFT_BEFORE, target: str | None = None) -> DataFrame:
+    """Every table without the employees who left before a day; returns the rows removed and left."""
+    names = (STAGING, DIM_EMPLOYEE, PERFORMANCE_FACT, RETENTION_FACT, DEPARTMENT_HISTORY)
+    tables = dict(zip(names, read_tables(spark, root, *names)))
+    return maintenance.purge_former_employees(spark, tables, _target(spark, target, "purge"), left_before)
+
+
+def remove_repeated_loads(spark: SparkSession, root: str, reload_dates=maintenance.RELOAD_DATES, target: str | None = None) -> DataFrame:
+    """Both facts without the rows that repeated loads added; returns the removed rows."""
+    facts = read_tables(spark, root, PERFORMANCE_FACT, RETENTION_FACT)
+    return maintenance.remove_repeated_loads(*facts, _target(spark, target, "repaired"), reload_dates)
+
+
+def update_department_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """The department history with the moves that the staging extract shows."""
+    tables = read_tables(spark, root, DEPARTMENT_HISTORY, STAGING)
+    return maintenance.update_department_history(*tables, _target(spark, target, "departments"), as_of)
+
+
 # --------------------------------------------------------------------------
 # Quality
 

@@ -10,7 +10,7 @@ Two definitions of leaving are used, as the tables carry them:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce.functions import (
@@ -20,11 +20,13 @@ from workforce.functions import (
     is_leaver,
     leaver_flag,
     percent2,
+    plain_name,
     role_tenure_bucket,
 )
 from workforce.operators.aggregates import count_by, rate_by, sort_result
 from workforce.operators.windows import monthly_counts, trailing_mean, trailing_sum
 from workforce.plans.reports.sql import count_by_sql, exact_percent, exact_ratio, rate_by_sql
+from workforce.schemas import STAGING_COLUMNS
 
 _STG = "staging_hr_employee"
 _LEAVER = "Attrition = 'Yes'"
@@ -365,3 +367,73 @@ SELECT CASE WHEN nd = 0 OR n = 0 OR (nd * sdd - sd * sd) <= 0 OR (n * sf - sf *
        END AS corr_distance_attrition
 FROM s
 """
+
+
+# What may drive attrition: every column of the extract but the employee's number and the outcome.
+_DRIVERS = {name: kind.typeName() == "string" for name, kind in STAGING_COLUMNS if name not in ("EmployeeNumber", "Attrition")}
+
+
+def attrition_drivers(staging: DataFrame) -> DataFrame:
+    """How many bits each employee attribute tells about who leaves, the most telling first.
+
+    This is the mutual information between leaving and the attribute's groups. Text is
+    grouped by value, whatever its case, outer spaces and Unicode form, numbers by tenths
+    of their rank; missing values are a group of their own. An empty extract has no rows.
+
+    One scan counts leavers per attribute and value, so all later steps see distinct
+    values only.
+    """
+    cells = [
+        F.struct(
+            F.lit(name).alias("attribute"),
+            (F.col(name) if text else F.lit(None)).cast("string").alias("text"),
+            (F.lit(None) if text else F.col(name)).cast("bigint").alias("number"),
+        )
+        for name, text in _DRIVERS.items()
+    ]
+    values = (
+        staging.select(leaver_flag().alias("leaver"), F.explode(F.array(*cells)).alias("cell"))
+        .groupBy("cell.attribute", "cell.text", "cell.number")
+        .agg(F.count("*").alias("n"), F.sum("leaver").alias("leavers"))
+    )
+    filled = F.when(F.col("number").isNotNull(), F.col("n"))
+    own = Window.partitionBy("attribute")
+    smaller = F.coalesce(F.sum(filled).over(own.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    tenth = F.when(F.col("number").isNotNull(), F.floor(10 * smaller / F.sum(filled).over(own)))
+    groups = (
+        values.select("attribute", plain_name("text").alias("name"), tenth.alias("tenth"), "n", "leavers")
+        .groupBy("attribute", "name", "tenth")
+        .agg(F.sum("n").alias("n"), F.sum("leavers").alias("leavers"))
+    )
+
+    def spread(n: Column, leavers: Column) -> Column:
+        """The entropy of leaving among ``n`` employees, times ``n``."""
+        parts = [F.when(x > 0, x * F.log2(n / x)).otherwise(0.0) for x in (leavers, n - leavers)]
+        return parts[0] + parts[1]
+
+    within = F.sum(spread(F.col("n"), F.col("leavers")))
+    bits = (spread(F.sum("n"), F.sum("leavers")) - within) / F.sum("n")
+    return groups.groupBy("attribute").agg(F.round(bits, 6).alias("information_bits")).orderBy(F.desc("information_bits"), "attribute")
+
+
+def _driver_sql(name: str, text: bool) -> str:
+    if text:
+        group = f"coalesce(lower(trim(nfc_normalize({name}))), '')"
+    else:
+        rank = f"rank() OVER (PARTITION BY {name} IS NULL ORDER BY {name}) - 1"
+        group = f"CASE WHEN {name} IS NOT NULL THEN CAST(10 * ({rank}) // count({name}) OVER () AS VARCHAR) END"
+    return f"SELECT '{name}' AS attribute, {group} AS g, coalesce(Attrition = 'Yes', false) AS y FROM {_STG}"
+
+
+ATTRITION_DRIVERS_SQL = f"""
+WITH c AS ({" UNION ALL ".join(_driver_sql(*driver) for driver in _DRIVERS.items())}
+), j AS (
+  SELECT attribute, g, y, count(*) AS n FROM c GROUP BY ALL
+), p AS (
+  SELECT attribute, n / sum(n) OVER a AS gy, sum(n) OVER (PARTITION BY attribute, g) / sum(n) OVER a AS pg,
+         sum(n) OVER (PARTITION BY attribute, y) / sum(n) OVER a AS py
+  FROM j WINDOW a AS (PARTITION BY attribute)
+)
+SELECT attribute, round(abs(sum(gy * log2(gy / (pg * py)))), 6) AS information_bits
+FROM p GROUP BY 1 ORDER BY 2 DESC, 1
+"""

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workforce.functions import is_leaver, month_start
+from workforce.functions import is_exit_event, is_leaver, month_start, percent2, plain_name
 from workforce.functions.columns import EXIT_EVENT, HIRE_EVENT
 from workforce.operators.aggregates import rate_by
-from workforce.plans.reports.sql import rate_by_sql
+from workforce.plans.reports.sql import exact_percent, rate_by_sql
 
 # Event types that put an employee on staff.
 JOIN_EVENTS = (HIRE_EVENT, "rehire")
@@ -59,32 +59,21 @@ FROM m ORDER BY month
 """
 
 
-# Combining marks and the letters they make up; the same name arrives in either form.
-_COMPOSED = {"a\u0308": "ä", "o\u0308": "ö", "u\u0308": "ü", "e\u0301": "é", "e\u0300": "è", "n\u0303": "ñ", "c\u0327": "ç", "a\u0301": "á", "i\u0301": "í", "o\u0301": "ó", "u\u0301": "ú"}
-
-
-def _norm(col: str):
-    name = F.lower(F.trim(F.col(col)))
-    for apart, letter in _COMPOSED.items():
-        name = F.replace(name, F.lit(apart), F.lit(letter))
-    return name
-
-
 def department_transfers(staging: DataFrame, dim_employee: DataFrame) -> DataFrame:
     """Employees whose extract department differs from the one the dimension keeps.
 
     The dimension keeps the department an employee was first loaded with, so
     a move shows up only in the extract. Departments are compared with case
-    and surrounding blanks ignored, so spelling variants are not moves; neither are accents written as separate
-    characters, nor blank names. One
-    row per (from_department, to_department) in that normalised form, with
-    the number of distinct employees.
+    and surrounding blanks ignored, so spelling variants are not moves; neither are
+    accents written as separate characters, nor blank names. One row per
+    (from_department, to_department) in that normalised form, with the number of
+    distinct employees.
     """
     extract = staging.where(F.col("EmployeeNumber").isNotNull() & F.col("Department").isNotNull()).select(
-        F.col("EmployeeNumber").alias("employee_id"), _norm("Department").alias("to_department")
+        F.col("EmployeeNumber").alias("employee_id"), plain_name("Department").alias("to_department")
     )
     kept = dim_employee.where(F.col("department").isNotNull()).select(
-        "employee_id", _norm("department").alias("from_department")
+        "employee_id", plain_name("department").alias("from_department")
     )
     moves = kept.join(extract, "employee_id").where("from_department != to_department and from_department != '' and to_department != ''")
     return (
@@ -118,3 +107,62 @@ EXIT_TENURE_DISTRIBUTION_SQL = rate_by_sql(
     "staging_hr_employee", "YearsAtCompany", "YearsAtCompany", "total_employees", "leavers",
     "Attrition = 'Yes'", order="YearsAtCompany ASC NULLS LAST",
 )
+
+
+def rehire_rate_by_department(retention: DataFrame, history: DataFrame) -> DataFrame:
+    """Employees who left each department, and how many of them came back later.
+
+    An exit counts for the department of the employee's latest assignment up to that
+    day; on one day the highest ``assignment_id`` holds, and assignments without a
+    department don't count. Exits without an assignment form the department NULL.
+    Someone who left two departments counts in both.
+
+    Assignments and events of an employee are put in one order, so that a single
+    shuffle finds the department of every exit.
+    """
+    named = history.select("employee_id", F.col("start_date").alias("day"), "assignment_id", plain_name("department").alias("name"))
+    assigned = (
+        named.where("name is not null")
+        .groupBy("employee_id", "day")
+        .agg(F.max_by("name", "assignment_id").alias("name"))
+        .select("employee_id", "day", F.lit(0).alias("step"), "name")
+    )
+    events = (
+        retention.where(F.col("event_type").isin(EXIT_EVENT, "rehire"))
+        .select("employee_id", F.col("event_date").alias("day"), F.when(is_exit_event(), 1).otherwise(2).alias("step"))
+        .distinct()
+        .withColumn("name", F.lit(None).cast("string"))
+    )
+    own = Window.partitionBy("employee_id")
+    placed = assigned.unionByName(events).select(
+        "employee_id", "day", "step",
+        F.last("name", ignorenulls=True).over(own.orderBy("day", "step")).alias("department"),
+        F.max(F.when(F.col("step") == 2, F.col("day"))).over(own).alias("last_rehire"),
+    )
+    left = placed.where("step = 1").groupBy("department", "employee_id").agg((F.min("day") < F.max("last_rehire")).alias("back"))
+    return (
+        left.groupBy("department")
+        .agg(F.count("*").alias("leavers"), F.count_if("back").alias("returned"))
+        .withColumn("rehire_rate_percent", percent2(F.col("returned"), F.col("leavers")))
+        .orderBy(F.col("department").asc_nulls_last())
+    )
+
+
+REHIRE_RATE_BY_DEPARTMENT_SQL = f"""
+WITH h AS (
+  SELECT *, lower(trim(nfc_normalize(department))) AS name FROM department_history WHERE trim(department) <> ''
+), x AS (
+  SELECT DISTINCT employee_id, event_date FROM retention_fact WHERE event_type = 'exit'
+), d AS (
+  SELECT x.employee_id, x.event_date, arg_max(h.name, (h.start_date, h.assignment_id)) AS department
+  FROM x LEFT JOIN h ON h.employee_id = x.employee_id AND h.start_date <= x.event_date GROUP BY 1, 2
+), b AS (
+  SELECT d.department, d.employee_id, EXISTS (
+    SELECT 1 FROM retention_fact r
+    WHERE r.event_type = 'rehire' AND r.employee_id = d.employee_id AND r.event_date > d.event_date) AS back
+  FROM d
+)
+SELECT department, count(DISTINCT employee_id) AS leavers, count(DISTINCT employee_id) FILTER (WHERE back) AS returned,
+       {exact_percent("count(DISTINCT employee_id) FILTER (WHERE back)", "count(DISTINCT employee_id)")} AS rehire_rate_percent
+FROM b GROUP BY 1 ORDER BY department NULLS LAST
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workforce.functions import DEFAULT_AS_OF, date_lit, tenure_bucket
+from workforce.functions import DEFAULT_AS_OF, as_date, date_lit, tenure_bucket, years_before
 from workforce.operators.aggregates import count_by, mean_by, sort_result
 from workforce.operators.ranking import lag_within, rank_desc_nulls_first
 from workforce.plans.reports.sql import count_by_sql, exact_mean, mean_by_sql
@@ -205,3 +205,47 @@ def approx_headcount_by_dept_role(
         F.hll_sketch_estimate(F.hll_sketch_agg("employee_id", lg_k)).alias("approx_employee_count")
     )
     return sort_result(out, [("department", "asc"), ("role", "asc")])
+
+
+def _month_number(day):
+    return 12 * F.year(day) + F.month(day)
+
+
+def score_trend_around_promotion(performance: DataFrame, staging: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Mean score by months since the employee's last promotion; negative months came before it.
+
+    The promotion is ``as_of`` less the fewest years since one on the employee's staging
+    rows. Employees without such a number drop out, and so do their scores. Scores are
+    added up per employee and month before the join.
+    """
+    promoted = (
+        staging.where(F.col("EmployeeNumber").isNotNull() & F.col("YearsSinceLastPromotion").isNotNull())
+        .groupBy(F.col("EmployeeNumber").alias("employee_id"))
+        .agg(F.min("YearsSinceLastPromotion").alias("years"))
+        .select("employee_id", _month_number(years_before(as_of, "years")).alias("promoted"))
+    )
+    scored = (
+        performance.where(F.col("performance_score").isNotNull() & F.col("date_key").isNotNull())
+        .groupBy("employee_id", _month_number("date_key").alias("month"))
+        .agg(F.sum("performance_score").alias("total"), F.count("*").alias("n"))
+    )
+    return (
+        scored.join(promoted, "employee_id")
+        .groupBy((F.col("month") - F.col("promoted")).cast("int").alias("months_from_promotion"))
+        .agg(_rounded_mean("total", "n").alias("avg_performance_score"), F.count("*").alias("employee_count"))
+        .orderBy("months_from_promotion")
+    )
+
+
+SCORE_TREND_AROUND_PROMOTION_SQL = f"""
+WITH s AS (
+  SELECT EmployeeNumber AS employee_id,
+         CAST(DATE '{as_date(DEFAULT_AS_OF)}' - to_years(min(YearsSinceLastPromotion)) AS DATE) AS promoted
+  FROM {_STG} WHERE YearsSinceLastPromotion IS NOT NULL GROUP BY 1
+)
+SELECT CAST(datediff('month', s.promoted, p.date_key) AS INTEGER) AS months_from_promotion,
+       {exact_mean("p.performance_score")} AS avg_performance_score,
+       count(DISTINCT p.employee_id) AS employee_count
+FROM performance_fact p JOIN s USING (employee_id) WHERE p.performance_score IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""

@@ -1,4 +1,4 @@
-"""The five declared tables of the warehouse and their constraints.
+"""The declared tables of the warehouse and their constraints.
 
 Parquet stores no keys, checks or length limits, so the constraints live here
 as data and are enforced by the jobs in ``workforce.plans.quality``.
@@ -16,7 +16,9 @@ DIM_EMPLOYEE = "dim_employee"
 DIM_TIME = "dim_time"
 PERFORMANCE_FACT = "performance_fact"
 RETENTION_FACT = "retention_fact"
+DEPARTMENT_HISTORY = "department_history"
 
+# The tables that every load writes. The department history is kept by a job of its own.
 TABLE_NAMES = (STAGING, DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT)
 
 _I = T.IntegerType()
@@ -98,6 +100,13 @@ RETENTION_FACT_COLUMNS = [
     ("event_type", _S),
 ]
 
+DEPARTMENT_HISTORY_COLUMNS = [
+    ("assignment_id", _L),
+    ("employee_id", _L),
+    ("start_date", _D),
+    ("department", _S),
+]
+
 
 def _struct(columns) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in columns])
@@ -189,6 +198,12 @@ SPECS: dict[str, TableSpec] = {
         ),
         date_column="event_date",
     ),
+    DEPARTMENT_HISTORY: TableSpec(
+        name=DEPARTMENT_HISTORY,
+        schema=_struct(DEPARTMENT_HISTORY_COLUMNS),
+        primary_key="assignment_id",
+        required=("assignment_id", "employee_id", "start_date"),
+    ),
 }
 
 # Staging JobRole feeds dim_employee.role, whose limit is tighter.
