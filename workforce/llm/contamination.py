@@ -27,6 +27,8 @@ PASS_ITEMS = 20_000
 HALF = 64
 #: Item parts in a block of the index.
 BLOCK = 64
+#: Passages scored at once.
+SCORED = 1024
 #: Words in a shingle. Items with fewer words are left out: any text may hold them.
 SHINGLE = 5
 
@@ -74,6 +76,7 @@ class ItemIndex:
         counts = np.bincount(np.concatenate([np.unique(p) for _, p in parts]) if parts else [], minlength=len(self.terms))
         weight = np.log(1 + (len(parts) - counts + 0.5) / (counts + 0.5))
         self.blocks = []
+        self.highest = np.zeros(len(self.terms) + 1, np.float32)  # of all blocks; the last value is for other words
         for k in range(0, len(parts), BLOCK):
             block = [np.unique(p, return_counts=True) for _, p in parts[k : k + BLOCK]]
             known = np.unique(np.concatenate([t for t, _ in block]))
@@ -81,6 +84,7 @@ class ItemIndex:
             for j, (terms, n) in enumerate(block):
                 score = weight[terms] * n * (_K1 + 1) / (n + _K1 * (1 - _B + _B * n.sum() / average))
                 shares[np.searchsorted(known, terms), j] = score / score.sum()
+            self.highest[known] = np.maximum(self.highest[known], shares[:-1].max(1))
             self.blocks.append((k, known, shares))
 
     @staticmethod
@@ -101,23 +105,31 @@ class ItemIndex:
         first_half = np.cumsum(halves) - halves
         text = np.repeat(np.arange(len(halves)), codes.lengths())
         half = first_half[text] + (np.arange(len(text)) - codes.starts[text]) // HALF
-        known = terms >= 0
+        total, text_of_half = int(halves.sum()), np.repeat(np.arange(len(halves)), halves)
+        # Most passages can't reach the threshold in any block, even with every repeat of a term counted.
+        reach = np.bincount(half, self.highest[terms], total)
+        near = np.append(reach[:-1] + reach[1:] >= least, False)
+        near[1:] |= near[:-1]
+        known = near[half] & (terms >= 0)
         pairs = np.unique(half[known] * len(self.terms) + terms[known])
         half, terms = np.divmod(pairs, len(self.terms))
-        total, text_of_half = int(halves.sum()), np.repeat(np.arange(len(halves)), halves)
         begin = np.searchsorted(half, np.arange(total + 1))
         found: dict[tuple[int, int], float] = {}
         for first, own, shares in self.blocks:
             local = np.searchsorted(own, terms)
             local[own[np.minimum(local, len(own) - 1)] != terms] = len(own)
             reach = np.bincount(half, shares.max(1)[local], total)
-            for h in np.flatnonzero(reach[:-1] + reach[1:] >= least):
-                if text_of_half[h] != text_of_half[h + 1]:
-                    continue
-                score = shares[np.unique(local[begin[h] : begin[h + 2]])].sum(0)
-                for part in np.flatnonzero(score >= least):
-                    key = int(text_of_half[h]), int(self.part_items[first + part])
-                    found[key] = max(found.get(key, 0.0), float(score[part]))
+            passages = np.flatnonzero((reach[:-1] + reach[1:] >= least) & (text_of_half[:-1] == text_of_half[1:]))
+            for some in np.split(passages, range(SCORED, len(passages), SCORED)):
+                held = np.zeros((len(some), len(own) + 1), np.float32)  # which terms each passage has
+                for side in (some, some + 1):
+                    n = begin[side + 1] - begin[side]
+                    at = np.arange(n.sum()) + np.repeat(begin[side] - np.cumsum(n) + n, n)
+                    held[np.repeat(np.arange(len(some)), n), local[at]] = 1
+                scores = held @ shares
+                for k, part in zip(*np.nonzero(scores >= least), strict=True):
+                    key = int(text_of_half[some[k]]), int(self.part_items[first + part])
+                    found[key] = max(found.get(key, 0.0), float(scores[k, part]))
         return [(text, item, score) for (text, item), score in found.items()]
 
     def verified(self, texts: pa.Array, least: float, overlap: float) -> list[tuple]:
