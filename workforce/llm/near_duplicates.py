@@ -31,11 +31,12 @@ from workforce.llm.storage import stored
 from workforce.llm.words import Ragged, mix, reduce_rows, shingle_sets, slices, word_hashes
 
 #: Chunks of a signature, values in each, and how many of those may differ. At a
-#: similarity of 0.75 a pair fails to meet with a probability of about 4 in 100,000.
+#: similarity of 0.75 a pair fails to meet with a probability of about 4 in 100,000;
+#: the limit on the distance adds less than 1 in a million to that.
 CHUNKS, WIDTH, ERRORS = 10, 5, 1
 #: Signatures that differ in more values are passed over. All that differ in at most
-#: ``CHUNKS * (ERRORS + 1) - 1`` meet for certain; the rest up to here nearly always do.
-DISTANCE = 22
+#: ``CHUNKS * (ERRORS + 1) - 1`` meet for certain, others by chance. The exact check follows in any case.
+DISTANCE = 28
 #: Times that nodes without a possible link are ruled out. Each time leaves fewer
 #: shingles that the others can share.
 PRUNINGS = 2
