@@ -137,3 +137,57 @@ def target_sizes(sizes: dict) -> dict:
         if not over:
             return target
         stopped |= over
+
+
+def without_passages(rows: list[tuple], window: int) -> list[tuple]:
+    """(doc_id, words, removed, kept text) for each row; rows equal in id and text are one document."""
+    words = {row: WORD.findall(row[1] or "") for row in rows}
+    found = Counter(tuple(w[s : s + window]) for w in words.values() for s in range(len(w) - window + 1))
+    out = []
+    for row in rows:
+        w = words[row]
+        gone = {s + k for s in range(len(w) - window + 1) if found[tuple(w[s : s + window])] > 1 for k in range(window)}
+        out.append((row[0], len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)))
+    return out
+
+
+STEPS = {("", "s"): "s", ("", "u"): "u", ("s", "u"): "u", ("a", "u"): "u", ("u", "a"): "a"}
+ROLES = {"u": "user", "a": "assistant"}
+
+
+def repair(messages: list[tuple]) -> tuple:
+    """(gaps, blank, duplicate, truncated, illegal, cost, audit, repaired messages) of ordered (turn, role, text) rows.
+
+    Goes through the messages and keeps the best edits for each role that may come last.
+    """
+    seen, faults = set(), []
+    for _, role, text in messages:
+        core = re.sub(r"[\x20\x09-\x0D]+$", "", text)
+        faults.append("blank" if not core else "duplicate" if (role, text) in seen else "sound" if core[-1] in ".!?" else "truncated")
+        seen.add((role, text))
+
+    def with_inserts(best: dict) -> dict:
+        for _ in range(3):
+            for last, (cost, audit, out) in list(best.items()):
+                due = "a" if last == "u" else "u"
+                best[due] = min(best.get(due, (10**9,)), (cost + 5, audit + "I", [*out, (ROLES[due], "")]))
+        return best
+
+    best = with_inserts({"": (0, "", [])})
+    for (_, role, text), fault in zip(messages, faults, strict=True):
+        after: dict = {}
+        for last, (cost, audit, out) in best.items():
+            moves = [(last, cost + 2, "D", out)]
+            if fault in ("sound", "truncated"):
+                left = cost + 5 * (fault == "truncated")
+                moves.append((STEPS.get((last, role[:1])), left, "K", [*out, (role, text)]))
+                moves += [(STEPS.get((last, k)), left + 1, "R", [*out, (ROLES[k], text)]) for k in "ua"]
+            for state, total, edit, kept in moves:
+                if state is not None:
+                    after[state] = min(after.get(state, (10**9,)), (total, audit + edit, kept))
+        best = with_inserts(after)
+    turns = [t for t, *_ in messages if t is not None]
+    gaps = max(turns) - min(turns) + 1 - len(set(turns)) if turns else 0
+    pairs = zip(messages, messages[1:], strict=False)
+    illegal = sum(a[1][:1] + b[1][:1] not in ("su", "ua", "au") for a, b in pairs)
+    return gaps, *(faults.count(k) for k in ("blank", "duplicate", "truncated")), illegal, *min(best[k] for k in ("", "a") if k in best)

@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workforce.llm import contamination, language, lines, mixing, near_duplicates, personal_data, quality, repeats, token_store, toxicity
+from workforce.llm import (
+    contamination,
+    infilling,
+    language,
+    lines,
+    mixing,
+    near_duplicates,
+    passages,
+    personal_data,
+    quality,
+    repeats,
+    token_store,
+    toxicity,
+)
 from workforce.llm.storage import read_table
 from workforce.session import scratch_path
 
@@ -94,3 +107,17 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """The quality measures of every document, and whether the rules keep it."""
     return quality.judge(read_table(spark, root, "documents"))
+
+
+def repeated_word_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without any copy of the 35-word passages that occur more than once."""
+    kept = passages.remove_repeated_passages(read_table(spark, root, "documents"), 35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infilling_examples(spark: SparkSession, root: str) -> DataFrame:
+    """The fill-in-the-middle form of every document, and digests of it and of the text restored from it."""
+    examples = infilling.fill_in_middle(read_table(spark, root, "documents"))
+    digests = (F.sha2(text, 256).alias(name) for text, name in ((F.col("output"), "output_sha256"), (infilling.restored(), "restored_sha256")))
+    sizes = (F.col(f"{part}_units").alias(f"{part}_chars") for part in ("prefix", "middle"))
+    return examples.select("doc_id", "n", "form", *sizes, *digests)
