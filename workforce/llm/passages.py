@@ -7,8 +7,8 @@ they stand for, so all tasks name alike without any exchange between them. A sym
 the same wherever the words around it are: its *context* is the stretch of words that
 settled it. Equal passages therefore agree in all symbols whose context they hold.
 
-Every window of ``window`` words elects one such symbol of the highest round it has,
-and takes the words of its context as its *anchor*. Neighbouring windows with one
+Every window of ``window`` words elects one such symbol of the highest round whose
+context is short enough, and takes the words of its context as its *anchor*. Neighbouring windows with one
 elected symbol form a segment. Segments whose anchor occurs once are done with; the
 others are verified by the words they hold, as a whole first and by windows where
 wholes differ.
@@ -34,6 +34,9 @@ _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _NUMBER_BITS = np.uint64(28)
 _NOBODY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _FAR = 1 << 40
+#: The longest context of an anchor, as a share of the window. Longer ones occur in fewer
+#: places by chance, but fewer windows share one: at 1.0 there are three times as many segments.
+CONTEXT = 0.3
 
 
 class Symbols(NamedTuple):
@@ -110,23 +113,24 @@ def _elect(keys: np.ndarray, first: np.ndarray, last: np.ndarray, n: int) -> np.
     return offers
 
 
-def elect_anchors(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def elect_anchors(words: np.ndarray, starts: np.ndarray, window: int, context: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Segments of the windows of all texts: ``first`` window, ``last`` window and ``anchor``.
 
     ``words`` holds the hashed words of all texts and ``starts`` where each text begins, and the end.
+    Only symbols settled by at most ``context`` words can be elected.
     """
     n, lengths, hashes = len(words), np.diff(starts), _Hashes(words)
     place = np.arange(n)
     text = np.repeat(np.arange(len(lengths)), lengths)
     levels = [Symbols(words, text, place, place + 1)]
-    while (levels[-1].high - levels[-1].low <= window).any():
+    while (levels[-1].high - levels[-1].low <= context).any():
         levels.append(_name_pairs(_name_runs(levels[-1]), len(levels)))
 
     is_window = place + window <= starts[1:][text]
     open_places = is_window.copy()
     elected, anchors = np.full(n, -1), np.zeros(n, np.uint64)
     for number, s in reversed(list(enumerate(levels))):
-        fits = np.flatnonzero(s.high - s.low <= window)
+        fits = np.flatnonzero(s.high - s.low <= context)
         low, high = s.low[fits], s.high[fits]
         first = np.maximum(high - window, starts[:-1][s.text[fits]])
         last = np.minimum(low, starts[1:][s.text[fits]] - window)
@@ -161,7 +165,7 @@ def _segments(window: int) -> Callable:
             if len(codes.values) < window:
                 continue
             words = hash_words(dictionary)[codes.values]
-            first, last, anchor = elect_anchors(words, codes.starts, window)
+            first, last, anchor = elect_anchors(words, codes.starts, window, max(int(CONTEXT * window), 1))
             row = np.searchsorted(codes.starts, first, side="right") - 1
             columns = [anchor.view(np.int64), _Hashes(words).of(first, last + window).view(np.int64)]
             start, width = first - codes.starts[row], last - first + 1
