@@ -98,7 +98,7 @@ def test_fact_keys_unique_stable_and_in_range(spark, sf001):
     assert ra == rb
     assert {r[1:] for r in ra} == {r[1:] for r in rc}
     lo, hi = load_id_range(3)
-    assert all(lo <= r[0] < hi for r in ra + rc)
+    assert all(lo <= r[0] <= hi for r in ra + rc)
     other = {r[0] for r in _rows(assign_fact_keys(rows, 4))}
     assert not other & {r[0] for r in ra}
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from workforce import jobs
-from workforce.operators.keys import MAX_LOAD_ID, assign_fact_keys
+from workforce.operators.keys import MAX_LOAD_ID, assign_fact_keys, load_id_of
 from workforce.plans import runs, warehouse
 from workforce.plans.model import score_current_employees, train_attrition_model
 from workforce.plans.reports import movement
@@ -28,9 +28,9 @@ def test_two_default_loads_share_no_id(spark, tiny):
 
 
 def test_load_ids_can_be_dates(spark):
-    assert MAX_LOAD_ID >= 33_000_000
-    rows = assign_fact_keys(spark.range(3).toDF("n"), 20250615)
-    assert rows.select("fact_id").distinct().count() == 3
+    for load_id in (20250615, MAX_LOAD_ID, -MAX_LOAD_ID):
+        ids = [r.fact_id for r in assign_fact_keys(spark.range(3).toDF("n"), load_id).collect()]
+        assert len(set(ids)) == 3 and all(load_id_of(i) == load_id for i in ids)
 
 
 def test_versions_follow_the_order_of_the_commits(spark, tiny):

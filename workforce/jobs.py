@@ -150,9 +150,8 @@ def load_dim_time(
 
 def _appended(spark: SparkSession, df: DataFrame, table: str, key: str, load_id: int, target: str) -> DataFrame:
     """Append a load's fact rows (partitioned by date) and return that load's rows."""
-    lo, hi = load_id_range(load_id)
     stored = _persist(spark, df, table, target, mode="append")
-    return stored.where((F.col(key) >= lo) & (F.col(key) < hi))
+    return stored.where(F.col(key).between(*load_id_range(load_id)))
 
 
 def _next_load_id(spark: SparkSession, table: str, key: str, *folders: str) -> int:

@@ -1,11 +1,13 @@
 """Stable 64-bit keys for the rows of one load.
 
-A fact row of load ``L`` gets ``L * 2**38 + r``, where ``r`` is the row's rank
+A fact row of load ``L`` gets ``L * 2**32 + r``, where ``r`` is the row's rank
 in a canonical order of the load's rows. The order depends only on row
 content, so keying the same rows again gives the same ids whatever the input
 partitioning, and a retried load reproduces its ids exactly. Ranges of
-different loads never overlap (``r < 2**38``, about 2.7e11 rows per load; a load
-with more rows fails). Load ids go up to 33,554,431, so dates such as 20250615 fit.
+different loads never overlap: a load has up to 2**32 rows, and one with more fails.
+Batch loads use the ids from 1 to 2,147,483,647, so dates such as 20250615 and epoch
+seconds fit. Micro-batches of streams take the negative ones. The ids of load 0 belong
+to rows stored before the first load.
 
 The rank is computed without a global sort and without a window over raw rows:
 
@@ -29,17 +31,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LOAD_SHIFT = 38
+LOAD_SHIFT = 32
 MAX_LOAD_ID = (1 << (63 - LOAD_SHIFT)) - 1
-# Streams key each micro-batch as a load of its own, from this id on.
-FIRST_STREAM_LOAD = 25_000_000
 DEFAULT_BUCKETS = 4096
 DEFAULT_CHUNK = 100_000
 
 
 def load_id_range(load_id: int) -> tuple[int, int]:
-    """The half-open range of ids a load can give."""
-    return load_id << LOAD_SHIFT, (load_id + 1) << LOAD_SHIFT
+    """The first and the last id a load can give."""
+    return load_id << LOAD_SHIFT, ((load_id + 1) << LOAD_SHIFT) - 1
 
 
 def load_id_of(key: int) -> int:
@@ -55,8 +55,8 @@ def assign_fact_keys(
     chunk: int = DEFAULT_CHUNK,
 ) -> DataFrame:
     """``rows`` with a leading ``key_name`` column of unique, retry-stable ids."""
-    if not 0 < load_id <= MAX_LOAD_ID:
-        raise ValueError(f"load_id must be in 1..{MAX_LOAD_ID}, got {load_id}")
+    if not 0 < abs(load_id) <= MAX_LOAD_ID:
+        raise ValueError(f"load_id must be in 1..{MAX_LOAD_ID}, or negative for a stream, got {load_id}")
     cols = rows.columns
     ordering = [F.col(c).asc_nulls_first() for c in cols]
 

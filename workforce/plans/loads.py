@@ -159,6 +159,28 @@ def backfill_hire_date(dim_employee: DataFrame, staging: DataFrame, as_of=DEFAUL
     )
 
 
+def replayed_employees(dim_employee: DataFrame, extracts: DataFrame) -> DataFrame:
+    """The dimension after several loads, from the dimension before them and all that they loaded.
+
+    ``extracts`` has the staging rows of the loads with each load's place in their order
+    (``load_order``) and day (``as_of``). The result is the one that ``load_dim_employee``
+    and ``backfill_hire_date`` give load by load: the first load to bring an employee names
+    gender, department and role, and the first to bring the years at company the hire date.
+    """
+    known = F.col("YearsAtCompany").isNotNull()
+    brought = extracts.where(F.col("EmployeeNumber").isNotNull()).groupBy(F.col("EmployeeNumber").alias("employee_id")).agg(
+        F.min(F.struct("load_order", F.col("Gender").alias("gender"), F.col("Department").alias("department"), F.col("JobRole").alias("role"))).alias("_v"),
+        F.min(F.when(known, F.struct("load_order", "YearsAtCompany", "as_of"))).alias("_h"),
+    )
+    estimate = F.add_months("_h.as_of", (F.col("_h.YearsAtCompany") * -12).cast("int"))
+    brought = brought.select("employee_id", "_v.gender", "_v.department", "_v.role", estimate.alias("hire_date"))
+    cols = schemas.columns_of(DIM_EMPLOYEE)
+    dates = brought.select("employee_id", F.col("hire_date").alias("_estimate"))
+    kept = dim_employee.join(dates, "employee_id", "left").withColumn("hire_date", F.coalesce("hire_date", "_estimate"))
+    added = brought.join(dim_employee.select("employee_id"), "employee_id", "left_anti")
+    return kept.select(*cols).unionByName(added, allowMissingColumns=True).select(*cols)
+
+
 # --------------------------------------------------------------------------
 # Facts
 

@@ -272,6 +272,22 @@ CHECK_STRING_LENGTH_SQL = "\nUNION ALL\n".join(
 # Quarantine of the raw extract
 
 
+def broken_rules(duplicate: Column) -> Column:
+    """The names of the load rules that a staging row breaks, in rule order; ``duplicate`` tells of a repeated key."""
+    limits = [(src, n) for t, _, src, n in length_limits() if t == STAGING]
+    too_long = reduce(lambda a, b: a | b, [F.coalesce(text_length(src) > F.lit(n), F.lit(False)) for src, n in limits])
+    rating = F.col("PerformanceRating")
+    lo, hi = schemas.SCORE_RANGE
+    rules = [
+        ("null_key", F.col("EmployeeNumber").isNull()),
+        ("duplicate_key", duplicate),
+        ("missing_required", reduce(lambda a, b: a | b, [F.col(c).isNull() for c in STAGING_REQUIRED_FOR_LOAD])),
+        ("too_long", too_long),
+        ("bad_rating", F.coalesce((rating < lo) | (rating > hi), F.lit(False))),
+    ]
+    return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull()).cast(T.ArrayType(T.StringType()))
+
+
 def quarantine_staging_rows(staging: DataFrame) -> DataFrame:
     """Every staging row with ``reasons``: the rules it breaks, in rule order.
 
@@ -287,22 +303,8 @@ def quarantine_staging_rows(staging: DataFrame) -> DataFrame:
         .where(F.col("_rows") > 1)
         .select(key, F.lit(True).alias("_dup"))
     )
-    tagged = staging.join(repeated, key, "left")
-    limits = [(src, n) for t, _, src, n in length_limits() if t == STAGING]
-    too_long = reduce(lambda a, b: a | b, [F.coalesce(text_length(src) > F.lit(n), F.lit(False)) for src, n in limits])
-    rating = F.col("PerformanceRating")
-    lo, hi = schemas.SCORE_RANGE
-    rules = [
-        ("null_key", F.col(key).isNull()),
-        ("duplicate_key", F.col("_dup").isNotNull()),
-        ("missing_required", reduce(lambda a, b: a | b, [F.col(c).isNull() for c in STAGING_REQUIRED_FOR_LOAD])),
-        ("too_long", too_long),
-        ("bad_rating", F.coalesce((rating < lo) | (rating > hi), F.lit(False))),
-    ]
-    reasons = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull()
-    ).cast(T.ArrayType(T.StringType()))
-    return tagged.select(*schemas.columns_of(STAGING), reasons.alias("reasons"))
+    reasons = broken_rules(F.col("_dup").isNotNull())
+    return staging.join(repeated, key, "left").select(*schemas.columns_of(STAGING), reasons.alias("reasons"))
 
 
 # --------------------------------------------------------------------------

@@ -18,12 +18,12 @@ from workforce import schemas
 from workforce.functions import DEFAULT_AS_OF
 from workforce.plans import quality
 from workforce.plans.reports import attrition, compensation, engagement, headcount, performance
+from workforce.plans.warehouse import REJECTS
 from workforce.session import checkpoint_root
 from workforce.schemas import DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT, STAGING
 from workforce.sources.records import add_record, read_records
 from workforce.sources.tables import table_path
 
-REJECTS = "staging_rejects"
 _RUNS, _RUN_SCHEMA = "_runs.parquet", "run_number bigint, folder string"
 
 

@@ -3,24 +3,21 @@
 Storage layout. A warehouse is a root folder on top of a base (the tables as
 earlier loads left them, ``<base>/<table>.parquet``)::
 
-    <root>/load=<id>/staging_hr_employee.parquet   the load's staging input
-    <root>/load=<id>/dim_employee.parquet          full new version
-    <root>/load=<id>/dim_time.parquet              full new version
-    <root>/performance_fact.parquet/load_id=<id>/attempt=<a>/date_key=<d>/
-    <root>/retention_fact.parquet/load_id=<id>/attempt=<a>/event_date=<d>/
-    <root>/load=<id>/_committed.parquet            written last: table and path
+    <root>/<table>.parquet/load_id=<id>/attempt=<a>/    what one load wrote
+    <root>/_written/<table>.parquet                     which of these are complete
+    <root>/_commits.parquet                             which loads count, and in what order
 
 Facts are append-only: a load writes only its own rows, so a load costs the
 size of the extract, not of the history. All loads of a fact share one
-partitioned folder, so reading the history is one scan whose partition
-filter keeps the committed (load, attempt) pairs, however many loads there
-are. Dimensions are small next to the facts and are rewritten per load. A
-load becomes visible only when its ``_committed`` record exists, so readers
-never see half a load. Nothing is ever deleted or overwritten; a resumed load
-keeps the tables an earlier attempt finished (Spark's ``_SUCCESS`` marker
-proves a finished write) and writes the rest as a fresh attempt. Fact ids
-depend only on the load's input and ``load_id``, so rewritten rows are
-identical rows.
+partitioned folder, so reading the history is one scan, however many loads there
+are. Dimensions are small next to the facts; each load writes a new version of
+them. The accepted rows of the extract and the rejected ones are stored alike.
+
+A load counts from the moment its commit record exists, so readers see all of its
+tables or none. Nothing is ever deleted or overwritten. A resumed load reads which
+tables an earlier attempt finished and computes only the others. A load that is taken
+back gets a second record, which drops its facts and names new dimensions. Fact ids
+depend only on the load's input and ``load_id``, so rewritten rows are identical rows.
 
 One writer per warehouse at a time is assumed; there is no cross-table
 transaction beyond the commit record.
@@ -29,27 +26,29 @@ transaction beyond the commit record.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce import schemas
 from workforce.functions import DEFAULT_AS_OF, as_date
-from workforce.operators.keys import FIRST_STREAM_LOAD, load_id_range
+from workforce.operators.keys import load_id_range
 from workforce.plans import loads, quality
 from workforce.schemas import DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT, STAGING
 from workforce.session import checkpoint_root
+from workforce.sources.records import add_record, read_records
 from workforce.sources.tables import read_table, table_path
 
+REJECTS = "staging_rejects"
 FACT_TABLES = (PERFORMANCE_FACT, RETENTION_FACT)
-COMMIT_RECORD = "_committed.parquet"
-COMMIT_SCHEMA = "commit_number bigint, load_id bigint, table_name string, path string"
-FIRST_ATTEMPT = "0"
+COMMIT_SCHEMA = (
+    "commit_number bigint, load_id bigint, as_of date, source string, taken_back boolean, table_name string, attempt string"
+)
+_WRITTEN_SCHEMA = "load_id bigint, attempt string"
 
 
 class LoadRejected(RuntimeError):
@@ -61,31 +60,14 @@ class LoadRejected(RuntimeError):
         super().__init__(f"load rejected, nothing written: {lines}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("text").option("recursiveFileLookup", "true").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
-def _finished(spark: SparkSession, table_folder: str) -> bool:
-    return _exists(spark, f"{table_folder}/_SUCCESS")
-
-
-def _committed(spark: SparkSession, folder: str) -> bool:
-    """True when the load folder holds a commit record with rows in it."""
-    try:
-        record = spark.read.schema(COMMIT_SCHEMA).parquet(
-            f"{folder}/{COMMIT_RECORD}"
-        )
-        return not record.isEmpty()
-    except AnalysisException:
-        return False
-
-
-def load_folder(root: str, load_id: int) -> str:
-    return f"{root.rstrip('/')}/load={load_id}"
+def _ddl(table: str) -> str:
+    """The columns of a table as stored: its partition columns come last."""
+    if table == REJECTS:
+        return f"{_ddl(STAGING).removesuffix(', load_id bigint, attempt string')}, reasons array<string>, load_id bigint, attempt string"
+    date = schemas.SPECS[table].date_column
+    kinds = {f.name: f.dataType.simpleString() for f in schemas.schema_of(table).fields}
+    plain = ", ".join(f"{name} {kind}" for name, kind in kinds.items() if name != date)
+    return f"{plain}, load_id bigint, attempt string" + (f", {date} {kinds[date]}" if date else "")
 
 
 # --------------------------------------------------------------------------
@@ -106,61 +88,51 @@ class Warehouse:
     until: int | None = None
 
     def commits(self) -> DataFrame:
-        """One row per table of each committed load: commit_number, load_id, table_name, path."""
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root.rstrip('/')}/load=*/{COMMIT_RECORD}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-
-    def _paths(self) -> list[tuple[int, str, str]]:
-        """(load, table, path) in the order of the commits."""
-        # The commit records hold five rows per load, so listing them is small.
-        records = [r for r in self.commits().collect() if self.until is None or r.commit_number <= self.until]
-        return [(r.load_id, r.table_name, r.path) for r in sorted(records, key=lambda r: r.commit_number)]
+        """One row per table of each commit (see ``COMMIT_SCHEMA``)."""
+        records = read_records(self.spark, table_path(self.root, "_commits"), COMMIT_SCHEMA)
+        return records if self.until is None else records.where(F.col("commit_number") <= self.until)
+
+    def loads(self) -> DataFrame:
+        """The commits of the loads that count: those not taken back."""
+        taken_back = self.commits().where("taken_back").select("load_id").distinct()
+        return self.commits().where("not taken_back").join(F.broadcast(taken_back), "load_id", "left_anti")
+
+    def frozen(self) -> Warehouse:
+        """The state as it is now, whatever is committed later."""
+        last = self.commits().agg(F.max("commit_number")).first()[0]
+        return replace(self, until=last or 0)
 
     def tables(self) -> dict[str, DataFrame]:
-        paths = self._paths()
-        return {t: self._table(t, paths) for t in schemas.TABLE_NAMES}
+        now = self.frozen()
+        return {t: now.table(t) for t in schemas.TABLE_NAMES}
 
     def table(self, name: str) -> DataFrame:
-        return self._table(name, self._paths())
-
-    def _table(self, name: str, paths: list[tuple[int, str, str]]) -> DataFrame:
         if name in FACT_TABLES:
-            parts = [read_table(self.spark, self.base, name)] if self.base else []
-            committed = sorted({(load, _attempt_of(p)) for load, t, p in paths if t == name})
-            if committed:
-                parts.append(self._loaded_facts(name, committed))
-            if not parts:
-                return self.spark.createDataFrame([], schemas.schema_of(name))
-            return reduce(lambda a, b: a.unionByName(b), parts)
-        latest = [p for _, t, p in paths if t == name]
+            loaded = self.loaded(name).select(*schemas.columns_of(name))
+            return read_table(self.spark, self.base, name).unionByName(loaded) if self.base else loaded
+        versions = self.loads() if name == STAGING else self.commits()
+        latest = versions.where(F.col("table_name") == name).orderBy(F.desc("commit_number")).first()
         if latest:
-            return self.spark.read.schema(schemas.schema_of(name)).parquet(latest[-1]).select(
-                *schemas.columns_of(name)
-            )
+            return self.attempt(name, latest.load_id, latest.attempt)
         if self.base:
             return read_table(self.spark, self.base, name)
         return self.spark.createDataFrame([], schemas.schema_of(name))
 
-    def _loaded_facts(self, name: str, committed: list[tuple[int, str]]) -> DataFrame:
-        """Rows of every committed load of a fact: one scan of the shared folder.
+    def attempt(self, name: str, load_id: int, attempt: str) -> DataFrame:
+        """What one attempt of a load wrote of a table."""
+        return self.spark.read.schema(schemas.schema_of(name)).parquet(attempt_path(self.root, name, load_id, attempt))
+
+    def loaded(self, name: str, source: str | None = None) -> DataFrame:
+        """The rows of all loads that count, with their ``load_id``; of one stream's only if ``source`` names it.
 
-        The load ids prune partitions statically; the (load, attempt) pairs,
-        a few rows per load, are broadcast to drop unfinished attempts.
+        One scan of the table's folder. The committed attempts, two short values for
+        each load, are broadcast to drop unfinished ones.
         """
-        spec = schemas.SPECS[name]
-        fields = [f for f in schemas.schema_of(name).fields if f.name != spec.date_column]
-        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
-        date_type = schemas.schema_of(name)[spec.date_column].dataType.simpleString()
-        schema = f"{ddl}, load_id bigint, attempt string, {spec.date_column} {date_type}"
-        rows = self.spark.read.schema(schema).parquet(table_path(self.root, name))
-        keep = F.broadcast(self.spark.createDataFrame(committed, "load_id bigint, attempt string"))
-        return (
-            rows.where(F.col("load_id").isin([load for load, _ in committed]))
-            .join(keep, ["load_id", "attempt"], "left_semi")
-            .select(*schemas.columns_of(name))
-        )
+        counted = self.loads().where(F.col("table_name") == name)
+        if source is not None:
+            counted = counted.where(F.col("source").startswith(f"{source}#"))
+        rows = read_records(self.spark, table_path(self.root, name), _ddl(name))
+        return rows.join(F.broadcast(counted.select("load_id", "attempt")), ["load_id", "attempt"], "left_semi").drop("attempt")
 
     def register_views(self) -> list[str]:
         """Register each table as a temporary view of its name, for ad hoc SQL."""
@@ -176,31 +148,19 @@ class Warehouse:
         ]
         return reduce(lambda a, b: a.unionByName(b), parts)
 
-
-# --------------------------------------------------------------------------
-# Planning and checking a load
+    def rows_by_day(self) -> DataFrame:
+        """table_name, day, row_count: rows per hire date, calendar day or fact date; the extract has no day."""
+        days = {DIM_EMPLOYEE: "hire_date", DIM_TIME: "date_key", PERFORMANCE_FACT: "date_key", RETENTION_FACT: "event_date"}
+        parts = [
+            df.groupBy((F.col(days[t]) if t in days else F.lit(None).cast("date")).alias("day")).agg(F.count("*").alias("row_count"))
+            .select(F.lit(t).alias("table_name"), "day", "row_count")
+            for t, df in self.tables().items()
+        ]
+        return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-@dataclass
-class LoadPlan:
-    """The tables a load writes, as DataFrames, plus what must be checked."""
-
-    staging: DataFrame
-    dim_employee: DataFrame
-    dim_time: DataFrame
-    new_performance: DataFrame
-    new_retention: DataFrame
-    added_employees: DataFrame
-    added_days: DataFrame
-
-    def outputs(self) -> dict[str, DataFrame]:
-        return {
-            STAGING: self.staging,
-            DIM_EMPLOYEE: self.dim_employee,
-            DIM_TIME: self.dim_time,
-            PERFORMANCE_FACT: self.new_performance,
-            RETENTION_FACT: self.new_retention,
-        }
+# --------------------------------------------------------------------------
+# Checking a load
 
 
 def _materialized(df: DataFrame) -> DataFrame:
@@ -209,39 +169,9 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def plan_load(tables: dict[str, DataFrame], as_of=DEFAULT_AS_OF, load_id: int = 1) -> LoadPlan:
-    """Every step of one load, composed lazily from the current tables."""
-    # The staging input and the new fact rows feed both the checks and the
-    # writes, so each is computed once into the shared checkpoint folder. That
-    # also cuts their lineage: a lost executor costs a re-read, not a rerun.
-    stg = _materialized(loads.conform_schema(tables[STAGING]))
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        perf_rows, ret_rows = pool.map(
-            _materialized,
-            [loads.load_performance_fact(stg, as_of, load_id), loads.load_retention_fact(stg, as_of, load_id)],
-        )
-    emp, cal = tables[DIM_EMPLOYEE], tables[DIM_TIME]
-    start, end = loads.calendar_year_of(as_of)
-    new_emp = loads.backfill_hire_date(loads.load_dim_employee(stg, emp), stg, as_of)
-    new_cal = loads.load_dim_time(cal, start, end)
-    # Rows the load adds to the employee dimension. Stored rows only ever get a
-    # hire date, a column without constraints, so they need no check.
-    added = loads.added_employees(stg, emp).select(*schemas.columns_of(DIM_EMPLOYEE))
-    return LoadPlan(
-        staging=stg,
-        dim_employee=new_emp,
-        dim_time=new_cal,
-        new_performance=perf_rows,
-        new_retention=ret_rows,
-        added_employees=added,
-        added_days=loads.added_days(cal, start, end),
-    )
-
-
 def _id_reuse(new: DataFrame, existing: DataFrame, key: str, table: str, load_id: int) -> DataFrame:
     """New fact ids already used by stored rows (only stored ids in this load's range can clash)."""
-    lo, hi = load_id_range(load_id)
-    stored = existing.select(key).where((F.col(key) >= lo) & (F.col(key) < hi))
+    stored = existing.select(key).where(F.col(key).between(*load_id_range(load_id)))
     clash = new.select(key).join(stored, key, "left_semi")
     return clash.agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("primary_key").alias("check_name"), F.lit(table).alias("table_name"),
@@ -300,25 +230,26 @@ def _orphans(fact: DataFrame, table: str, date_col: str, dim_employee: DataFrame
     ]
 
 
-def load_violations(plan: LoadPlan, tables: dict[str, DataFrame], load_id: int) -> DataFrame:
-    """Constraint violations of the staging input and of the rows the load adds.
+def load_violations(new: dict[str, DataFrame], current: dict[str, DataFrame], as_of, load_id: int) -> DataFrame:
+    """Constraint violations of the accepted rows and of the rows the load adds.
 
-    Stored rows are kept as they are; the only change a load makes to them
-    is a filled hire date, which no constraint restricts. Per-row rules
-    (not-null, length, range) of each table are one aggregate over one scan;
-    keys and references need one grouping or anti join each.
+    ``new`` has the tables that the load writes. Stored rows are kept as they are; the
+    only change a load makes to them is a filled hire date, which no constraint
+    restricts. Per-row rules (not-null, length, range) of each table are one aggregate
+    over one scan; keys and references need one grouping or anti join each.
 
     Long form: check_name, table_name, column_name, n (only rows with n > 0).
     """
-    stg, emp_new = plan.staging, plan.added_employees
-    perf_new, ret_new = plan.new_performance, plan.new_retention
+    stg, perf_new, ret_new = new[STAGING], new[PERFORMANCE_FACT], new[RETENTION_FACT]
+    emp_new = loads.added_employees(stg, current[DIM_EMPLOYEE]).select(*schemas.columns_of(DIM_EMPLOYEE))
+    days_new = loads.added_days(current[DIM_TIME], *loads.calendar_year_of(as_of))
     lo, hi = schemas.SCORE_RANGE
     score = F.col("performance_score")
     role_feed = F.coalesce(quality.text_length("JobRole") > F.lit(schemas.ROLE_LIMIT), F.lit(False))
     parts = [
         _row_rules(stg, STAGING, _table_rules(STAGING, [("string_length", quality.ROLE_FEED_COLUMN, role_feed)])),
         _row_rules(emp_new, DIM_EMPLOYEE, _table_rules(DIM_EMPLOYEE)),
-        _row_rules(plan.added_days, DIM_TIME, _table_rules(DIM_TIME)),
+        _row_rules(days_new, DIM_TIME, _table_rules(DIM_TIME)),
         _row_rules(
             perf_new, PERFORMANCE_FACT,
             _table_rules(PERFORMANCE_FACT, [("score_range", "performance_score", (score < lo) | (score > hi))]),
@@ -326,13 +257,13 @@ def load_violations(plan: LoadPlan, tables: dict[str, DataFrame], load_id: int)
         _row_rules(ret_new, RETENTION_FACT, _table_rules(RETENTION_FACT)),
         _key_repeats(stg, STAGING),
         _key_repeats(emp_new, DIM_EMPLOYEE),
-        _key_repeats(plan.added_days, DIM_TIME),
+        _key_repeats(days_new, DIM_TIME),
         _key_repeats(perf_new, PERFORMANCE_FACT),
         _key_repeats(ret_new, RETENTION_FACT),
-        *_orphans(perf_new, PERFORMANCE_FACT, "date_key", plan.dim_employee, plan.dim_time),
-        *_orphans(ret_new, RETENTION_FACT, "event_date", plan.dim_employee, plan.dim_time),
-        _id_reuse(perf_new, tables[PERFORMANCE_FACT], "perf_id", PERFORMANCE_FACT, load_id),
-        _id_reuse(ret_new, tables[RETENTION_FACT], "event_id", RETENTION_FACT, load_id),
+        *_orphans(perf_new, PERFORMANCE_FACT, "date_key", new[DIM_EMPLOYEE], new[DIM_TIME]),
+        *_orphans(ret_new, RETENTION_FACT, "event_date", new[DIM_EMPLOYEE], new[DIM_TIME]),
+        _id_reuse(perf_new, current[PERFORMANCE_FACT], "perf_id", PERFORMANCE_FACT, load_id),
+        _id_reuse(ret_new, current[RETENTION_FACT], "event_id", RETENTION_FACT, load_id),
     ]
     return quality.collect_summaries(parts).where(F.col("n") > 0)
 
@@ -350,6 +281,59 @@ def write_table(df: DataFrame, table: str, path: str, mode: str = "errorifexists
     writer.parquet(path)
 
 
+def attempt_path(root: str, table: str, load_id: int, attempt: str) -> str:
+    """Where one attempt of a load writes one table."""
+    return f"{table_path(root, table)}/load_id={load_id}/attempt={attempt}"
+
+
+def write_attempt(root: str, load_id: int, attempt: str, tables: dict[str, DataFrame], after_write: Callable[[str], None] | None = None) -> dict[str, str]:
+    """Write the tables of a load side by side and note each one as it is finished; returns their attempts."""
+
+    def store(item: tuple[str, DataFrame]) -> None:
+        table, df = item
+        path = attempt_path(root, table, load_id, attempt)
+        if table == REJECTS:
+            df.write.parquet(path)
+        else:
+            write_table(df, table, path)
+        add_record(df.sparkSession, f"{root.rstrip('/')}/_written/{table}.parquet", _WRITTEN_SCHEMA, (load_id, attempt))
+        if after_write is not None:
+            after_write(table)
+
+    with ThreadPoolExecutor(max_workers=max(len(tables), 1)) as pool:
+        list(pool.map(store, tables.items()))
+    return dict.fromkeys(tables, attempt)
+
+
+def finished_tables(spark: SparkSession, root: str, load_id: int) -> dict[str, str]:
+    """The tables that earlier attempts of a load finished, each with one such attempt."""
+    found = {}
+    for table in (*schemas.TABLE_NAMES, REJECTS):
+        done = read_records(spark, f"{root.rstrip('/')}/_written/{table}.parquet", _WRITTEN_SCHEMA)
+        row = done.where(F.col("load_id") == load_id).agg(F.min("attempt")).first()
+        if row[0] is not None:
+            found[table] = row[0]
+    return found
+
+
+def commit(target: Warehouse, load_id: int, as_of, attempts: dict[str, str], source: str | None = None, taken_back: bool = False) -> None:
+    """Make the written tables count, all at once: the record is one file, moved into place whole."""
+    number = (replace(target, until=None).commits().agg(F.max("commit_number")).first()[0] or 0) + 1
+    rows = [(number, load_id, as_date(as_of), source, taken_back, t, a) for t, a in attempts.items()]
+    add_record(target.spark, table_path(target.root, "_commits"), COMMIT_SCHEMA, *rows)
+
+
+def planned_tables(accepted: DataFrame, current: dict[str, DataFrame], as_of, load_id: int) -> dict[str, DataFrame]:
+    """The tables that a load of the accepted rows writes, not computed yet."""
+    employees = loads.load_dim_employee(accepted, current[DIM_EMPLOYEE])
+    return {
+        DIM_EMPLOYEE: loads.backfill_hire_date(employees, accepted, as_of),
+        DIM_TIME: loads.load_dim_time(current[DIM_TIME], *loads.calendar_year_of(as_of)),
+        PERFORMANCE_FACT: loads.load_performance_fact(accepted, as_of, load_id),
+        RETENTION_FACT: loads.load_retention_fact(accepted, as_of, load_id),
+    }
+
+
 def build_warehouse(
     spark: SparkSession,
     source: Warehouse | str,
@@ -360,106 +344,59 @@ def build_warehouse(
     resume: bool = False,
     after_write: Callable[[str], None] | None = None,
 ) -> DataFrame:
-    """Run one full load and write it as ``load=<load_id>`` under ``root``.
+    """Run one full load and store it under ``root``.
 
     ``source`` is the warehouse the load starts from (a ``Warehouse`` or the
-    folder of the five given tables); ``staging`` replaces its staging table
-    when given (for instance the accepted rows of a quarantine). Before
-    anything is written, the staging input and the new and changed rows are
-    checked; on any violation ``LoadRejected`` is raised and nothing is
-    written. ``resume=True`` finishes a load that stopped part-way: tables
-    that an earlier attempt wrote completely are kept. ``after_write`` is
-    called with each table name once it is stored.
+    folder of the five given tables); ``staging`` replaces its extract when given.
+    Rows that break a rule of the quarantine are stored with their reasons, the others
+    are loaded. Before anything is written, they and all rows to add are checked; on any
+    violation ``LoadRejected`` is raised and nothing is written.
+
+    ``resume=True`` finishes a load that stopped part-way: tables that an earlier
+    attempt wrote completely are kept and not computed again. As writing starts only
+    after the checks, they are not repeated then. ``after_write`` is called with each
+    table name once it is stored.
 
     Returns table_name, row_count of each table after the load, read back.
     """
-    if load_id >= FIRST_STREAM_LOAD:
-        raise ValueError(f"load ids from {FIRST_STREAM_LOAD} on belong to streams")
+    if load_id < 1:
+        raise ValueError("load ids start at 1; the negative ones belong to streams")
     as_of = as_date(as_of)
-    src = source if isinstance(source, Warehouse) else Warehouse(spark, root, base=source)
-    current = src.tables()
-    if staging is not None:
-        current[STAGING] = staging
-    folder = load_folder(root, load_id)
-    target = Warehouse(spark, root, base=src.base)
-    if _committed(spark, folder):
+    base = source.base if isinstance(source, Warehouse) else source
+    target = Warehouse(spark, root, base=base)
+    done = target.commits().where((F.col("load_id") == load_id) & ~F.col("taken_back")).agg(F.max("commit_number")).first()[0]
+    if done is not None:
         if resume:
-            commit = target.commits().where(F.col("load_id") == load_id).agg(F.max("commit_number")).first()[0]
-            return replace(target, until=commit).row_counts()
+            return replace(target, until=done).row_counts()
         raise RuntimeError(f"load {load_id} is already committed under {root}")
-    started = [folder] + [f"{table_path(root, t)}/load_id={load_id}" for t in FACT_TABLES]
-    if not resume and any(_exists(spark, p) for p in started):
-        raise RuntimeError(f"load {load_id} was started under {root}; resume it instead")
 
-    plan = plan_load(current, as_of, load_id)
-    bad = load_violations(plan, current, load_id).collect()
-    if bad:
-        raise LoadRejected([(r.check_name, r.table_name, r.column_name, r.n) for r in bad])
-
-    attempt = uuid.uuid4().hex[:12]
-
-    def store(item: tuple[str, DataFrame]) -> tuple[str, str]:
-        table, df = item
-        first_try = _table_attempt(root, folder, load_id, table, FIRST_ATTEMPT)
-        if resume:
-            done = [p for p in [first_try, *_attempt_paths(spark, root, folder, load_id, table)] if _finished(spark, p)]
-            path = done[0] if done else _table_attempt(root, folder, load_id, table, attempt)
-            if not done:
-                write_table(df, table, path)
-        else:
-            path = first_try
-            write_table(df, table, path)
-        if after_write is not None:
-            after_write(table)
-        return table, path
-
-    # The five tables are independent writes, so they run as concurrent jobs.
-    # The commit record is one file, moved into place whole by the output
-    # committer; it is appended so that an empty folder left by a stop during
-    # that write does not block a resume.
-    with ThreadPoolExecutor(max_workers=len(plan.outputs())) as pool:
-        written = list(pool.map(store, plan.outputs().items()))
-
-    number = (target.commits().agg(F.max("commit_number")).first()[0] or 0) + 1
-    spark.createDataFrame(
-        [(number, load_id, t, p) for t, p in written], COMMIT_SCHEMA
-    ).coalesce(1).write.mode("append").parquet(f"{folder}/{COMMIT_RECORD}")
+    finished = finished_tables(spark, root, load_id) if resume else {}
+    current = (source if isinstance(source, Warehouse) else target).tables()
+    new = {}
+    if STAGING in finished:
+        accepted = target.attempt(STAGING, load_id, finished[STAGING])
+    if STAGING not in finished or REJECTS not in finished:
+        extract = loads.conform_schema(current[STAGING] if staging is None else staging)
+        judged = _materialized(quality.quarantine_staging_rows(extract))
+        new[REJECTS] = judged.where("size(reasons) > 0")
+        if STAGING not in finished:
+            accepted = new[STAGING] = judged.where("size(reasons) = 0").drop("reasons")
+    new |= planned_tables(accepted, current, as_of, load_id)
+    new = {t: df for t, df in new.items() if t not in finished}
+    # New facts feed both the checks and the writes, so they are computed once.
+    facts = [t for t in FACT_TABLES if t in new]
+    if not finished:
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            new |= zip(facts, pool.map(_materialized, [new[t] for t in facts]), strict=True)
+        bad = load_violations(new, current, as_of, load_id).collect()
+        if bad:
+            raise LoadRejected([(r.check_name, r.table_name, r.column_name, r.n) for r in bad])
+
+    attempts = finished | write_attempt(root, load_id, uuid.uuid4().hex[:12], new, after_write)
+    commit(target, load_id, as_of, attempts)
     return target.row_counts()
 
 
-def _table_attempt(root: str, folder: str, load_id: int, table: str, attempt: str) -> str:
-    """Where one attempt of a load writes one table."""
-    if table in FACT_TABLES:
-        return f"{table_path(root, table)}/load_id={load_id}/attempt={attempt}"
-    if attempt == FIRST_ATTEMPT:
-        return table_path(folder, table)
-    return table_path(f"{folder}/attempt-{attempt}", table)
-
-
-def _attempt_of(path: str) -> str:
-    """The attempt name inside a fact table path."""
-    return path.rstrip("/").rsplit("attempt=", 1)[1] if "attempt=" in path else FIRST_ATTEMPT
-
-
-def _attempt_paths(spark: SparkSession, root: str, folder: str, load_id: int, table: str) -> list[str]:
-    """Folders where earlier attempts of this load wrote files of ``table``, oldest name first."""
-    if table in FACT_TABLES:
-        pattern, marker = f"{table_path(root, table)}/load_id={load_id}/attempt=*", "/attempt="
-    else:
-        pattern, marker = f"{folder}/attempt-*/{table}.parquet", f"/{table}.parquet"
-    try:
-        files = (
-            spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern).select("path")
-        )
-        found = set()
-        for (p,) in files.collect():
-            head, _, rest = p.partition(marker)
-            found.add(head + marker + (rest.split("/", 1)[0] if table in FACT_TABLES else ""))
-        return sorted(found)
-    except AnalysisException:
-        return []
-
-
 def resume_warehouse_load(
     spark: SparkSession,
     source: Warehouse | str,
@@ -470,3 +407,34 @@ def resume_warehouse_load(
 ) -> DataFrame:
     """Finish a load that stopped part-way, without losing or repeating rows."""
     return build_warehouse(spark, source, root, as_of, load_id, staging, resume=True)
+
+
+# --------------------------------------------------------------------------
+# Taking a load back
+
+
+def undo_warehouse_load(warehouse: Warehouse, load_id: int) -> DataFrame:
+    """Leave the warehouse as if a committed load had never run, keeping all other loads.
+
+    Its facts stop counting. The dimensions are made anew from the base and what the
+    other loads brought, so an employee or a hire date that another load would have given
+    is there as that load gives it. All tables change with one commit record. A load that
+    never ran or is taken back already changes nothing, and its id can't be used again.
+
+    Returns table_name, day and row_count, as ``Warehouse.rows_by_day`` does.
+    """
+    now = replace(warehouse, until=None)
+    target = now.loads().where(F.col("load_id") == load_id).first()
+    if target is not None:
+        others = now.loads().where((F.col("load_id") != load_id) & (F.col("table_name") == STAGING))
+        order = others.select("load_id", F.col("commit_number").alias("load_order"), "as_of")
+        extracts = now.loaded(STAGING).join(F.broadcast(order), "load_id")
+        before = Warehouse(now.spark, now.root, now.base, until=0)
+        years = [r.year for r in order.select(F.year("as_of").alias("year")).distinct().collect()]
+        days = before.table(DIM_TIME)
+        for year in sorted(years):
+            days = loads.load_dim_time(days, *loads.calendar_year_of(f"{year}-01-01"))
+        new = {DIM_EMPLOYEE: loads.replayed_employees(before.table(DIM_EMPLOYEE), extracts), DIM_TIME: days}
+        attempts = write_attempt(now.root, load_id, uuid.uuid4().hex[:12], new)
+        commit(now, load_id, target.as_of, attempts, taken_back=True)
+    return now.rows_by_day()

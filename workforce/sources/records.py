@@ -18,5 +18,6 @@ def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def add_record(spark: SparkSession, path: str, schema: str, row: tuple) -> None:
-    spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(path)
+def add_record(spark: SparkSession, path: str, schema: str, *rows: tuple) -> None:
+    """Add one record of one or more rows; readers see all of them or none."""
+    spark.createDataFrame(list(rows), schema).coalesce(1).write.mode("append").parquet(path)

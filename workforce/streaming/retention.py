@@ -1,18 +1,19 @@
-"""Structured Streaming versions of the retention load and the monthly exit counts.
+"""Streams into the warehouse, and monthly exit counts kept current.
 
-``stream_retention_events`` turns staging extract files arriving in a folder
-into retention events exactly as the batch load does. Each micro-batch is
-keyed as a load of its own, with load ids that batch loads don't use. Rows
-without an employee number go to a reject table.
+``stream_warehouse_load`` turns staging rows arriving as files in a folder into all
+that a batch load makes of them; ``stream_retention_events`` only appends their
+hire and exit events. Each micro-batch is committed to the warehouse as a load of its
+own, with a negative load id, so reports count streamed rows like stored ones and ids
+never meet those of batch loads.
 
 ``stream_monthly_exits`` keeps exit counts per month current while events
 arrive. Late and back-dated events must still count, so there is no
 watermark: the state is one count per calendar month that has exits, which
 stays small however many events stream through.
 
-Both write every micro-batch into a new folder and record the folder once it is
-complete. A batch that is replayed after a stop is skipped if it was recorded and
-written anew if it wasn't, so every row counts once.
+All write every micro-batch into a new folder and record it once it is complete. A batch
+that is replayed after a stop is skipped if it was recorded and written anew if it
+wasn't, so every row counts once.
 """
 
 from __future__ import annotations
@@ -26,107 +27,140 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from workforce import schemas
 from workforce.functions import DEFAULT_AS_OF, is_exit_event, month_start
-from workforce.operators.keys import FIRST_STREAM_LOAD
-from workforce.plans import loads
-from workforce.schemas import RETENTION_FACT, STAGING
+from workforce.plans import loads, quality
+from workforce.plans.warehouse import REJECTS, Warehouse, commit, planned_tables, write_attempt
+from workforce.schemas import DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT, STAGING
+from workforce.session import scratch_path
 from workforce.sources.records import add_record, read_records
 
 _BATCHES = "batch_id bigint, attempt string"
-EVENTS, REJECTS, COUNTS = "events", "rejects", "counts"
+COUNTS = "counts"
 
+#: Makes the tables of one micro-batch: (warehouse before it, its rows, name of the stream, load id).
+Step = Callable[[Warehouse, DataFrame, str, int], dict[str, DataFrame]]
 
-def _records_path(sink: str) -> str:
-    return f"{sink.rstrip('/')}/_batches.parquet"
-
-
-def _once(sink: str, write: Callable[[DataFrame, int, str], None]) -> Callable[[DataFrame, int], None]:
-    """Let ``write`` put each micro-batch into a new folder, unless the batch is recorded already."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if not read_records(spark, _records_path(sink), _BATCHES).where(F.col("batch_id") == batch_id).isEmpty():
-            return
-        attempt = uuid.uuid4().hex[:12]
-        write(batch, batch_id, f"batch_id={batch_id}/attempt={attempt}")
-        add_record(spark, _records_path(sink), _BATCHES, (batch_id, attempt))
 
-    return write_batch
+# --------------------------------------------------------------------------
+# Loads
 
 
-def _recorded(spark: SparkSession, sink: str, part: str, schema: str) -> DataFrame:
-    """The rows of all recorded batches, with their ``batch_id``."""
-    batches = read_records(spark, _records_path(sink), _BATCHES)
-    rows = read_records(spark, f"{sink.rstrip('/')}/{part}", f"{schema}, {_BATCHES}")
-    # Two short values for each batch.
-    return rows.join(F.broadcast(batches), ["batch_id", "attempt"], "left_semi").drop("attempt")
+def _committing(warehouse: Warehouse, stream: str, as_of, step: Step) -> Callable[[DataFrame, int], None]:
+    """Commit what ``step`` makes of each micro-batch, unless the batch is committed already."""
 
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        source = f"{stream}#{batch_id}"
+        if not warehouse.commits().where(F.col("source") == source).isEmpty():
+            return
+        load_id = min(warehouse.commits().agg(F.min("load_id")).first()[0] or 0, 0) - 1
+        tables = step(warehouse.frozen(), batch, stream, load_id)
+        commit(warehouse, load_id, as_of, write_attempt(warehouse.root, load_id, uuid.uuid4().hex[:12], tables), source)
 
-def _limited(reader: DataStreamReader, files_per_batch: int | None) -> DataStreamReader:
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return load_batch
 
 
-def start_retention_events(
-    spark: SparkSession,
-    source: str,
-    sink: str,
-    checkpoint: str,
-    as_of=DEFAULT_AS_OF,
-    first_load_id: int = FIRST_STREAM_LOAD,
-    files_per_batch: int | None = None,
-    processing_time: str | None = None,
+def start_warehouse_stream(
+    warehouse: Warehouse, source: str, checkpoint: str, step: Step, as_of=DEFAULT_AS_OF,
+    files_per_batch: int | None = None, processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream from staging files in ``source`` to retention events in ``sink``.
+    """Start a stream from staging files in ``source`` into the warehouse.
 
-    With ``processing_time`` (for example ``"5 minutes"``) the query keeps
+    ``checkpoint`` names the stream: started again with it, the stream goes on where it
+    stopped. With ``processing_time`` (for example ``"5 minutes"``) the query keeps
     running and picks up new files as they arrive; without it, it processes
     the files present now and stops.
     """
-    extracts = _limited(spark.readStream.schema(schemas.schema_of(STAGING)), files_per_batch).parquet(source)
-    root = sink.rstrip("/")
-
-    def write(batch: DataFrame, batch_id: int, folder: str) -> None:
-        known = batch.where(F.col("EmployeeNumber").isNotNull())
-        events = loads.load_retention_fact(known, as_of, first_load_id + batch_id)
-        events.write.parquet(f"{root}/{EVENTS}/{folder}")
-        batch.where(F.col("EmployeeNumber").isNull()).write.parquet(f"{root}/{REJECTS}/{folder}")
-
-    writer = extracts.writeStream.foreachBatch(_once(sink, write)).option("checkpointLocation", checkpoint)
+    extracts = _limited(warehouse.spark.readStream.schema(schemas.schema_of(STAGING)), files_per_batch).parquet(source)
+    writer = extracts.writeStream.foreachBatch(_committing(warehouse, checkpoint, as_of, step)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
 
+def retention_events(as_of=DEFAULT_AS_OF) -> Step:
+    """Append one hire or exit event for each row; those without an employee number are rejected."""
+
+    def step(_: Warehouse, batch: DataFrame, stream: str, load_id: int) -> dict[str, DataFrame]:
+        reasons = F.array(F.lit("null_key")).alias("reasons")
+        return {
+            RETENTION_FACT: loads.load_retention_fact(batch.where("EmployeeNumber is not null"), as_of, load_id),
+            REJECTS: batch.where("EmployeeNumber is null").select("*", reasons),
+        }
+
+    return step
+
+
+def whole_load(as_of=DEFAULT_AS_OF) -> Step:
+    """Load each row as a batch load does. Of rows that share an employee number, one is loaded in the stream's life."""
+
+    def step(now: Warehouse, batch: DataFrame, stream: str, load_id: int) -> dict[str, DataFrame]:
+        # Stored first, so that the row numbers stay the same in all tables made from them.
+        rows = scratch_path(now.spark, "arrived")
+        batch.withColumn("row", F.monotonically_increasing_id()).write.parquet(rows)
+        rows = now.spark.read.parquet(rows)
+        loaded = now.loaded(STAGING, stream).select(F.col("EmployeeNumber").alias("loaded_number")).distinct()
+        sound = rows.where(F.size(quality.broken_rules(F.lit(False))) == 0)
+        firsts = sound.groupBy("EmployeeNumber").agg(F.min("row").alias("row"))
+        firsts = firsts.join(loaded, F.col("EmployeeNumber") == F.col("loaded_number"), "left_anti").select("row", F.lit(True).alias("first"))
+        others = quality.broken_rules(F.lit(False))
+        reasons = F.when(F.col("first").isNotNull(), F.array().cast("array<string>")).when(F.size(others) > 0, others).otherwise(F.array(F.lit("duplicate_key")))
+        path = scratch_path(now.spark, "judged")
+        rows.join(firsts, "row", "left").withColumn("reasons", reasons).drop("row", "first").write.parquet(path)
+        judged = now.spark.read.parquet(path)
+        accepted = judged.where("size(reasons) = 0").drop("reasons")
+        return planned_tables(accepted, now.tables(), as_of, load_id) | {STAGING: accepted, REJECTS: judged.where("size(reasons) > 0")}
+
+    return step
+
+
 def stream_retention_events(
-    spark: SparkSession,
-    source: str,
-    sink: str,
-    checkpoint: str,
-    as_of=DEFAULT_AS_OF,
-    first_load_id: int = FIRST_STREAM_LOAD,
-    files_per_batch: int | None = None,
+    warehouse: Warehouse, source: str, checkpoint: str, as_of=DEFAULT_AS_OF, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Process every staging file in ``source`` into retention events under ``sink``.
+    """Append the events of every staging file in ``source`` to the retention fact.
 
     Runs until the files present now are processed, then returns employee_id,
-    event_date and event_type of the events in the sink. Run again (or use
-    ``start_retention_events`` with a processing-time trigger) to follow a folder
-    that keeps receiving extracts; the checkpoint makes each file count once.
+    event_date and event_type of all events that this stream has loaded.
     """
-    start_retention_events(spark, source, sink, checkpoint, as_of, first_load_id, files_per_batch).awaitTermination()
-    return read_stream_events(spark, sink).drop("event_id")
+    start_warehouse_stream(warehouse, source, checkpoint, retention_events(as_of), as_of, files_per_batch).awaitTermination()
+    return warehouse.loaded(RETENTION_FACT, checkpoint).select("employee_id", "event_date", "event_type")
+
+
+def stream_warehouse_load(
+    warehouse: Warehouse, source: str, checkpoint: str, as_of=DEFAULT_AS_OF, files_per_batch: int | None = None
+) -> DataFrame:
+    """Load every staging file in ``source`` into the dimensions and facts.
+
+    Runs until the files present now are processed, then returns table_name and row_count
+    of the dimensions and facts, stored rows included, and of the stream's rejected rows.
+    """
+    start_warehouse_stream(warehouse, source, checkpoint, whole_load(as_of), as_of, files_per_batch).awaitTermination()
+    rejected = warehouse.loaded(REJECTS, checkpoint).agg(F.count("*").alias("row_count")).select(F.lit("rejected").alias("table_name"), "row_count")
+    stored = warehouse.row_counts().where(F.col("table_name").isin(DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT))
+    return stored.unionByName(rejected)
+
+
+# --------------------------------------------------------------------------
+# Monthly exits
+
+
+def _records_path(sink: str) -> str:
+    return f"{sink.rstrip('/')}/_batches.parquet"
 
 
-def _ddl(table: str) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.schema_of(table).fields)
+def _once(sink: str, write: Callable[[DataFrame, int, str], None]) -> Callable[[DataFrame, int], None]:
+    """Let ``write`` put each micro-batch into a new folder, unless the batch is recorded already."""
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if not read_records(spark, _records_path(sink), _BATCHES).where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        attempt = uuid.uuid4().hex[:12]
+        write(batch, batch_id, f"batch_id={batch_id}/attempt={attempt}")
+        add_record(spark, _records_path(sink), _BATCHES, (batch_id, attempt))
 
-def read_stream_events(spark: SparkSession, sink: str) -> DataFrame:
-    """The retention events a stream has written so far."""
-    return _recorded(spark, sink, EVENTS, _ddl(RETENTION_FACT)).select(*schemas.columns_of(RETENTION_FACT))
+    return write_batch
 
 
-def read_stream_rejects(spark: SparkSession, sink: str) -> DataFrame:
-    """The staging rows that a stream did not load, for want of an employee number."""
-    return _recorded(spark, sink, REJECTS, _ddl(STAGING)).select(*schemas.columns_of(STAGING))
+def _limited(reader: DataStreamReader, files_per_batch: int | None) -> DataStreamReader:
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def monthly_exit_counts(events: DataFrame) -> DataFrame:
