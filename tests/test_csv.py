@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from workforce import schemas
 from workforce.session import scratch_path
@@ -64,3 +65,23 @@ def test_wrong_field_count_rejects_the_load(spark):
     _write(folder, [HEADER, _row("x"), "1,2,3"])
     with pytest.raises(Exception):
         csv.load_staging_csv(spark, folder, scratch_path(spark, "stg"))
+
+
+def test_only_files_with_quoted_line_breaks_are_read_whole(spark, tiny):
+    """One large file, and a small one with a line break inside a quoted field."""
+    rows = read_table(spark, tiny, "staging_hr_employee")
+    broken = rows.limit(20).withColumn("JobRole", F.lit('Head of "R\nand" D'))  # made up for the test
+    large, small = scratch_path(spark, "extracts"), scratch_path(spark, "extracts")
+    csv.write_staging_csv(rows.coalesce(1), large)
+    csv.write_staging_csv(broken.coalesce(1), small)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    try:
+        assert {k: len(v) for k, v in csv.files_by_line_breaks(spark, [large, small]).items()} == {True: 1, False: 1}
+        got = csv.read_staging_csv(spark, [large, small])
+        assert got.exceptAll(rows.unionByName(broken)).count() == 0 == rows.unionByName(broken).exceptAll(got).count()
+        tasks = csv.read_staging_csv(spark, large).groupBy(F.spark_partition_id()).count().count()
+        assert tasks > 3
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")

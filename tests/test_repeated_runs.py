@@ -59,7 +59,8 @@ def test_reports_replace_those_of_the_run_before(spark, tiny):
 def test_headcount_ignores_reloads_of_unchanged_staff(spark):
     day = dt.date(2025, 1, 5)
     rows = [(1, 1, day, "hire"), (2, 2, day, "hire"), (3, 2, dt.date(2025, 2, 1), "exit")]
-    again = [(4, 1, dt.date(2025, 3, 1), "hire"), (5, 2, dt.date(2025, 3, 1), "exit")]
+    stranger = [(6, 3, dt.date(2025, 2, 2), "exit"), (7, 4, dt.date(2025, 2, 3), "exit")]
+    again = [*stranger, (4, 1, dt.date(2025, 3, 1), "hire"), (5, 2, dt.date(2025, 3, 1), "exit")]
     schema = "event_id long, employee_id long, event_date date, event_type string"
     out = movement.active_headcount_by_month(spark.createDataFrame(rows + again, schema)).collect()
     assert [(r.month.month, r.headcount) for r in out] == [(1, 2), (2, 1)]

@@ -15,6 +15,7 @@ from workforce.plans.reports import attrition as A
 from workforce.plans.reports import compensation as C
 from workforce.plans.reports import engagement as E
 from workforce.plans.reports import headcount as H
+from workforce.plans.reports import history as S
 from workforce.plans.reports import movement as M
 from workforce.plans.reports import performance as P
 
@@ -74,6 +75,9 @@ CASES = [
     (jobs.department_transfers, M.DEPARTMENT_TRANSFERS_SQL, True),
     (jobs.exit_tenure_distribution, M.EXIT_TENURE_DISTRIBUTION_SQL, True),
     (jobs.rehire_rate_by_department, M.REHIRE_RATE_BY_DEPARTMENT_SQL, True),
+    (jobs.build_employee_months, S.EMPLOYEE_MONTHS_SQL, False),
+    (jobs.turnover_by_department, S.TURNOVER_BY_DEPARTMENT_SQL, True),
+    (jobs.reconcile_attrition_records, S.RECONCILE_ATTRITION_RECORDS_SQL, False),
     (jobs.attrition_drivers, A.ATTRITION_DRIVERS_SQL, False),
     (jobs.gender_pay_gap, C.GENDER_PAY_GAP_SQL, True),
     (jobs.score_trend_around_promotion, P.SCORE_TREND_AROUND_PROMOTION_SQL, True),

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from workforce import schemas
 from workforce.functions import DEFAULT_AS_OF
 from workforce.operators.keys import load_id_of, load_id_range
-from workforce.plans import loads, maintenance, model, quality, runs, warehouse
-from workforce.plans.reports import attrition, compensation, engagement, headcount, movement, performance
+from workforce.plans import extracts, loads, maintenance, model, quality, runs, warehouse
+from workforce.plans.reports import attrition, compensation, drivers, engagement, headcount, history, movement, performance
 from workforce.plans.warehouse import write_table
 from workforce.schemas import DEPARTMENT_HISTORY, DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT, STAGING
 from workforce.session import scratch_path
@@ -106,7 +106,22 @@ department_transfers = _job(movement.department_transfers, STAGING, DIM_EMPLOYEE
 exit_tenure_distribution = _job(movement.exit_tenure_distribution, STAGING)
 rehire_rate_by_department = _job(movement.rehire_rate_by_department, RETENTION_FACT, DEPARTMENT_HISTORY)
 
+# Staff history
+turnover_by_department = _job(history.turnover_by_department, RETENTION_FACT, DEPARTMENT_HISTORY)
+reconcile_attrition_records = _job(history.reconcile_attrition_records, STAGING, RETENTION_FACT)
+
+
+def build_employee_months(spark: SparkSession, root: str, target: str | None = None, **params) -> DataFrame:
+    """One row per employee and month on staff, stored by month (see ``history.employee_months``)."""
+    months = history.employee_months(*read_tables(spark, root, RETENTION_FACT, DEPARTMENT_HISTORY, PERFORMANCE_FACT), **params)
+    path = table_path(_target(spark, target, "employee-months"), "employee_months")
+    months.repartition("month").write.partitionBy("month").parquet(path)
+    return spark.read.schema(months.schema).parquet(path).select(*months.columns)
+
+
 # Drivers of attrition, pay gaps and promotions
+attrition_hotspots = _job(drivers.attrition_hotspots, STAGING)
+attrition_hazard_ratios = _job(drivers.attrition_hazard_ratios, STAGING)
 attrition_drivers = _job(attrition.attrition_drivers, STAGING)
 gender_pay_gap = _job(compensation.gender_pay_gap, STAGING)
 score_trend_around_promotion = _job(performance.score_trend_around_promotion, PERFORMANCE_FACT, STAGING)
@@ -226,6 +241,16 @@ def update_department_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
     return maintenance.update_department_history(*tables, _target(spark, target, "departments"), as_of)
 
 
+def clean_staging_extract(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The extract with one spelling for each value and without repeated rows, stored for the reports."""
+    return extracts.clean_staging_extract(read_table(spark, root, STAGING), _target(spark, target, "cleaned"))
+
+
+def publish_anonymous_extract(spark: SparkSession, root: str, k: int = 10, target: str | None = None) -> DataFrame:
+    """The extract for sharing: no employee ids, and everyone like at least ``k - 1`` others."""
+    return extracts.publish_anonymous_extract(read_table(spark, root, STAGING), _target(spark, target, "shared"), k)
+
+
 # --------------------------------------------------------------------------
 # Quality
 

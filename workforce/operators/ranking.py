@@ -5,8 +5,9 @@ key holds a large share of the rows (a role with a third of all staff, an
 employee with an outsized score history) that task sorts the share alone.
 The operators here give the same answers as ``rank()`` and ``lag()`` but only
 ever window over small aggregates, and join the answer back to the rows; the
-join is an equi-join that AQE broadcasts when the aggregate is small and
-splits when a key is skewed.
+join is an equi-join that AQE broadcasts when the aggregate is small. Where many
+rows share a group and a value, they are spread over salts and meet a copy of the
+aggregate for each.
 """
 
 from __future__ import annotations
@@ -14,6 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Parts that the rows of one group and value are spread over.
+SALTS = 32
+
+
 def _null_safe_on(cols) -> Column:
     """Null-safe equality of the listed columns of the frames aliased l and r."""
     cond = None
@@ -39,7 +44,9 @@ def rank_desc_nulls_first(df: DataFrame, group: str, value: str, alias: str) ->
         value,
         (F.coalesce(F.sum("_n").over(before), F.lit(0).cast("bigint")) + F.lit(1)).alias(alias),
     )
-    joined = df.alias("l").join(ranks.alias("r"), _null_safe_on([group, value]), "inner")
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)))
+    ranks = ranks.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))))
+    joined = salted.alias("l").join(ranks.alias("r"), _null_safe_on([group, value, "_salt"]), "inner")
     return joined.select(*[F.col(f"l.{c}") for c in df.columns], F.col(f"r.{alias}"))
 
 

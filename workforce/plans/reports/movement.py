@@ -19,7 +19,8 @@ def active_headcount_by_month(retention: DataFrame) -> DataFrame:
 
     Joiners are 'hire' and 'rehire' events, leavers 'exit' events, by exact
     type. Only events that change whether an employee is on staff count, so
-    repeated loads of unchanged staff add nobody. Of one employee's events on one
+    repeated loads of unchanged staff add nobody, and an exit of someone who isn't on
+    staff takes nobody away. Of one employee's events on one
     day, a hire comes first, then an exit, then a rehire. Headcount is the running
     total of joiners minus leavers, over one row per month.
     """
@@ -29,8 +30,8 @@ def active_headcount_by_month(retention: DataFrame) -> DataFrame:
         .select("employee_id", "event_date", order.alias("step"), (F.col("event_type") != EXIT_EVENT).alias("joins"))
         .distinct()
     )
-    before = F.lag("joins").over(Window.partitionBy("employee_id").orderBy("event_date", "step"))
-    changes = events.withColumn("before", before).where(~F.col("joins").eqNullSafe(F.col("before")))
+    before = F.lag("joins", 1, False).over(Window.partitionBy("employee_id").orderBy("event_date", "step"))
+    changes = events.withColumn("before", before).where("joins != before")
     monthly = changes.groupBy(month_start("event_date").alias("month")).agg(
         F.count_if("joins").alias("joiners"), F.count_if(~F.col("joins")).alias("leavers")
     )
@@ -46,11 +47,11 @@ WITH e AS (
          CASE event_type WHEN 'hire' THEN 0 WHEN 'exit' THEN 1 ELSE 2 END AS step
   FROM retention_fact WHERE event_type IN ('hire', 'rehire', 'exit') AND event_date IS NOT NULL
 ), c AS (
-  SELECT *, lag(joins) OVER (PARTITION BY employee_id ORDER BY event_date, step) AS before FROM e
+  SELECT *, lag(joins, 1, false) OVER (PARTITION BY employee_id ORDER BY event_date, step) AS before FROM e
 ), m AS (
   SELECT CAST(date_trunc('month', event_date) AS DATE) AS month,
          count(*) FILTER (WHERE joins) AS joiners, count(*) FILTER (WHERE NOT joins) AS leavers
-  FROM c WHERE joins IS DISTINCT FROM before GROUP BY 1
+  FROM c WHERE joins <> before GROUP BY 1
 )
 SELECT month, CAST(joiners AS BIGINT) AS joiners, CAST(leavers AS BIGINT) AS leavers,
        CAST(sum(joiners - leavers) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)

@@ -10,16 +10,19 @@ type, or a line with the wrong number of fields, fails the load (``FAILFAST``).
 
 ``FAILFAST`` only sees the columns a query reads, so the loader always writes
 all declared columns before anything else reads the rows; the write is the
-validation. Quoted line breaks need ``multiLine``, which reads each file in
-one task; it is on by default for correctness and can be turned off for
-extracts known to have none, which lets Spark split large files.
+validation.
+
+Files with quoted line breaks can only be read whole, by one task each. A first pass over
+all lines, which splits every file, finds these files; Spark then splits all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from workforce import schemas
 from workforce.schemas import STAGING
@@ -29,9 +32,28 @@ from workforce.sources.tables import table_path
 NULL_SENTINEL = "\u0000"
 
 
-def read_staging_csv(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = True) -> DataFrame:
-    """The staging rows of one or more headed CSV files (lazy; parse errors surface on action)."""
+def files_by_line_breaks(spark: SparkSession, paths: Sequence[str]) -> dict[bool, list[str]]:
+    """The files under ``paths``, by whether a quoted field in them may hold a line break.
+
+    A quoted line break leaves an odd number of quotes on the lines around it. Only the
+    names of the files reach the driver.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.text(list(paths)).select(F.col("_metadata.file_path").alias("file"), (quotes % 2 == 1).alias("odd"))
+    found: dict[bool, list[str]] = {True: [], False: []}
+    for row in lines.groupBy("file").agg(F.bool_or("odd").alias("odd")).collect():
+        found[row.odd].append(row.file)
+    return found
+
+
+def read_staging_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The staging rows of one or more headed CSV files (parse errors surface on action)."""
     paths = [paths] if isinstance(paths, str) else list(paths)
+    parts = [_read(spark, files, multi_line) for multi_line, files in files_by_line_breaks(spark, paths).items() if files]
+    return reduce(DataFrame.unionByName, parts) if parts else _read(spark, paths, False)
+
+
+def _read(spark: SparkSession, paths: list[str], multi_line: bool) -> DataFrame:
     return (
         spark.read.schema(schemas.schema_of(STAGING))
         .option("header", True)
@@ -47,16 +69,14 @@ def read_staging_csv(spark: SparkSession, paths: str | Sequence[str], multi_line
     )
 
 
-def load_staging_csv(
-    spark: SparkSession, paths: str | Sequence[str], target: str, multi_line: bool = True
-) -> DataFrame:
+def load_staging_csv(spark: SparkSession, paths: str | Sequence[str], target: str) -> DataFrame:
     """Load CSV extracts and persist them as ``<target>/staging_hr_employee.parquet``.
 
     The whole load fails, and no table is committed, if any field is
     malformed. Returns the persisted table.
     """
     out = table_path(target, STAGING)
-    read_staging_csv(spark, paths, multi_line).write.mode("errorifexists").parquet(out)
+    read_staging_csv(spark, paths).write.mode("errorifexists").parquet(out)
     return spark.read.schema(schemas.schema_of(STAGING)).parquet(out)
 
 
