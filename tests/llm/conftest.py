@@ -28,6 +28,7 @@ def rows(words):
         "write to a.b@mail.example.com or c@d.e_f@g.h, +1 (555) 010-2030, 8.8.4.4 and 1.2.3.999",
         "cards 4111 1111 1111 1111 and 4111111111111111 4111111111111111 é 4111-1111-1111-1111.",
         "same line here again\n" * 30, "one two three four five six seven eight " * 6, "<|endoftext|> it's THE end's... “x”", "a" * 5000, "12" * 3000,
+        "call +4  9  1  5  1  2  3  4  5  6  7 or +1(2)3(4)5(6)7(8)9(0)1",
     ]
     out = [(i, t, ("en", "de", None)[i % 3], ("s1", "s2", None, "é")[i % 4]) for i, t in enumerate(texts)]
     return [*out, (None, base, None, "s1"), (None, None, None, None)]

@@ -29,8 +29,10 @@ HALF = 64
 BLOCK = 64
 #: Passages scored at once.
 SCORED = 1024
-#: Words in a shingle. Items with fewer words are left out: any text may hold them.
+#: Words in a shingle. Items with fewer words are looked for as one sequence.
 SHINGLE = 5
+#: Items with fewer words are left out: any text may hold them.
+SHORTEST = 3
 
 _K1, _B = 1.2, 0.75
 
@@ -69,9 +71,12 @@ class ItemIndex:
         codes = _drop_empty(codes, words)
         self.terms = words.unique()
         term_of = pc.index_in(words, value_set=self.terms).to_numpy(zero_copy_only=False)
-        long_enough = np.flatnonzero(codes.lengths() >= SHINGLE)
+        self.whole = self._hashes(pc.binary_join_element_wise(question, answer, " "))
+        long_enough = np.flatnonzero(codes.lengths() >= SHORTEST)
         parts = [(i, term_of[codes.row(i)[k : k + HALF]]) for i in long_enough for k in range(0, len(codes.row(i)), HALF)]
         self.part_items = np.array([i for i, _ in parts], np.int64)
+        # A passage must have all words of a short item; rounding may take a little off the sum.
+        self.part_least = np.where(codes.lengths()[self.part_items] < SHINGLE, 0.999, 0.0) if parts else np.zeros(0)
         average = np.mean([len(p) for _, p in parts]) if parts else 1
         counts = np.bincount(np.concatenate([np.unique(p) for _, p in parts]) if parts else [], minlength=len(self.terms))
         weight = np.log(1 + (len(parts) - counts + 0.5) / (counts + 0.5))
@@ -127,7 +132,7 @@ class ItemIndex:
                     at = np.arange(n.sum()) + np.repeat(begin[side] - np.cumsum(n) + n, n)
                     held[np.repeat(np.arange(len(some)), n), local[at]] = 1
                 scores = held @ shares
-                for k, part in zip(*np.nonzero(scores >= least), strict=True):
+                for k, part in zip(*np.nonzero(scores >= np.maximum(least, self.part_least[first : first + len(shares[0])])), strict=True):
                     key = int(text_of_half[some[k]]), int(self.part_items[first + part])
                     found[key] = max(found.get(key, 0.0), float(scores[k, part]))
         return [(text, item, score) for (text, item), score in found.items()]
@@ -143,7 +148,15 @@ class ItemIndex:
         out = []
         for text, item, score in found:
             k = rows.index(text)
-            question, answer = self.questions.row(item), self.answers.row(item)
+            question, answer, whole = self.questions.row(item), self.answers.row(item), self.whole.row(item)
+            if len(whole) < SHINGLE:
+                text_words = words.row(k)
+                starts = np.ones(max(len(text_words) - len(whole) + 1, 0), bool)
+                for i, word in enumerate(whole):
+                    starts &= text_words[i : i + len(starts)] == word
+                if starts.any():
+                    out.append((text, self.item_ids[item], score, 1.0, 1.0))
+                continue
             if len(question) >= SHINGLE:
                 asked = np.isin(self.shingles.row(item), shingles.row(k)).mean()
             else:
@@ -169,7 +182,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5, overlap: f
     ``items`` has ``item_id``, ``question`` and ``answer``. A passage retrieves the
     items that it scores at least the share ``least`` for; of a found item, at
     least the share ``overlap`` of the question's shingles and of the answer's
-    words must be in the document.
+    words must be in the document. An item of three or four words must be there as one
+    sequence; shorter ones are phrases of ordinary prose and are not searched for.
 
     Returns ``doc_id``, ``item_id``, ``score``, ``question_overlap`` and
     ``answer_overlap``, one row for each document and item. NULL and empty texts

@@ -67,22 +67,22 @@ def codewords(n: int, seed: int = 7) -> np.ndarray:
     return max(tries, key=lambda c: -(c @ c.T - 2 * width * np.eye(n)).max())
 
 
-def fit(labelled: DataFrame, sample_docs: int = 3000, max_languages: int = 300) -> LanguageModel | None:
-    """Learn from ``text`` and ``lang`` of a sample spread over the languages.
+def fit(labelled: DataFrame, sample_docs: int = 3000, least_docs: int = 10) -> LanguageModel | None:
+    """Learn from ``text`` and ``lang`` of a sample spread over all languages.
 
-    ``sample_docs`` bounds the texts learned from, so it bounds the driver's
-    memory; ``max_languages`` bounds the languages, the most frequent first.
-    Rows without text or language teach nothing. Without any row there is no
-    model.
+    The sample has about ``sample_docs`` texts, or ``least_docs`` for each language if
+    that is more, so the driver's memory grows only with the number of languages. Rows
+    without text or language teach nothing. Without any row there is no model.
     """
     labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    counts = labelled.groupBy("lang").count().collect()  # one row for each language
     if not counts:
         return None
-    share, each = F.lit(0.0), sample_docs / len(counts)
-    for row in counts:
-        share = F.when(F.col("lang") == row["lang"], min(1.0, 1.5 * each / row["count"])).otherwise(share)
+    sample_docs = max(sample_docs, least_docs * len(counts))
+    each = sample_docs / len(counts)
+    shares = labelled.sparkSession.createDataFrame([(row["lang"], min(1.0, 1.5 * each / row["count"])) for row in counts], "lang string, share double")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 30)) / (1 << 30)
+    labelled, share = labelled.join(F.broadcast(shares), "lang"), F.col("share")
     sample = labelled.where(draw < share).mapInArrow(_profiles, "lang string, profile binary").limit(2 * sample_docs)
     table = sample.toArrow()
     languages = sorted(set(table["lang"].to_pylist()))

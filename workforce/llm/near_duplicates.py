@@ -4,11 +4,10 @@ Documents are sets of word shingles. Each set gets a signature of b-bit MinHash
 values, split into chunks. Two signatures within the distance that the chunks
 allow agree, in at least one chunk, on all but ``ERRORS`` values (pigeonhole), so
 documents meet under the keys that leave out every choice of that many values.
-Pairs that meet are held to the signature distance and then to the exact
-similarity of their full sets.
+Documents that meet are held to the exact similarity of their full sets.
 
-Equal sets count as one node. First, each node is compared with only one other, a
-node that meets many: variants of one text gather around the original. Of the nodes
+Equal sets count as one node. First, each node is compared with only one other, the
+nearest of those that meet many: variants of one text gather around the original. Of the nodes
 that still meet others outside their component, all pairs are compared whose rarest
 shared shingle leaves room for a link. Large groups of copies thus cost few
 comparisons, and no link between components is lost.
@@ -31,12 +30,9 @@ from workforce.llm.storage import stored
 from workforce.llm.words import Ragged, mix, reduce_rows, shingle_sets, slices, word_hashes
 
 #: Chunks of a signature, values in each, and how many of those may differ. At a
-#: similarity of 0.75 a pair fails to meet with a probability of about 4 in 100,000;
-#: the limit on the distance adds less than 1 in a million to that.
+#: similarity of 0.75 a pair fails to meet with a probability of about 4 in 100,000. All
+#: that differ in at most ``CHUNKS * (ERRORS + 1) - 1`` values meet for certain.
 CHUNKS, WIDTH, ERRORS = 10, 5, 1
-#: Signatures that differ in more values are passed over. All that differ in at most
-#: ``CHUNKS * (ERRORS + 1) - 1`` meet for certain, others by chance. The exact check follows in any case.
-DISTANCE = 28
 #: Times that nodes without a possible link are ruled out. Each time leaves fewer
 #: shingles that the others can share.
 PRUNINGS = 2
@@ -72,12 +68,12 @@ def _meeting_keys() -> Column:
     return F.explode(F.array(*keys))
 
 
-def _within_distance(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` whose signatures are near enough, with their ``distance``."""
+def _with_distance(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` with the ``distance`` of their signatures: in how many values they differ."""
     near = pairs.join(nodes.select(F.col("node").alias("a"), F.col("signature").alias("sa")), "a")
     near = near.join(nodes.select(F.col("node").alias("b"), F.col("signature").alias("sb")), "b")
     distance = reduce(add, ((F.col("sa")[i] != F.col("sb")[i]).cast("int") for i in range(CHUNKS * WIDTH)))
-    return near.select("a", "b", distance.alias("distance")).where(F.col("distance") <= DISTANCE)
+    return near.select("a", "b", distance.alias("distance"))
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -170,14 +166,13 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75)
     meets = members.groupBy("node").agg(F.sum("n").alias("meets"))
     pivots = members.join(meets, "node").groupBy("key").agg(F.max_by("node", F.struct("meets", "node")).alias("a"))
     stars = members.join(pivots, "key").where("a != node").select("a", F.col("node").alias("b")).distinct()
-    nearest = _within_distance(stars, nodes).groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a"))
+    nearest = _with_distance(stars, nodes).groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a"))
     links = stored(_confirmed(stored(nearest, "near-pairs"), texts, shingle, percent), "near-links")
 
     # Then every pair that can still lead from one component to another.
     still_open = _open_nodes(members, connected_components(links))
     across = _possible_pairs(_open_shingles(still_open, texts, shingle), percent)
-    across = stored(_within_distance(across, nodes).select("a", "b"), "near-pairs")
-    more = stored(_confirmed(across, texts, shingle, percent), "near-links")
+    more = stored(_confirmed(stored(across, "near-pairs"), texts, shingle, percent), "near-links")
     whole = connected_components(links.unionByName(more))
 
     sets = nodes.join(whole, "node", "left").select("n_shingles", "set_key", F.coalesce("component", "node").alias("component_id"))

@@ -106,8 +106,8 @@ def _scan(docs: DataFrame) -> DataFrame:
     """Every match of every pattern with its place; a row without a match for texts that have none."""
     patterns = [(kind, pattern, base) for base, group in ((True, BASE), (False, WIDER)) for kind, pattern in group.items()]
     found = F.concat(*(_matches(*p) for p in patterns))
-    # Most texts have no digit pair and no at-sign or bracket, and so no match.
-    found = F.when(F.col("text").rlike(r"@|[0-9][\x20.-]?[0-9]|[(\[]at[)\]]|:[0-9A-Fa-f]+:"), found)
+    # Most texts have no digit pair and no sign that a match needs, and so no match.
+    found = F.when(F.col("text").rlike(r"@|\+[0-9]|[0-9][\x20.-]?[0-9]|[(\[]at[)\]]|:[0-9A-Fa-f]+:"), found)
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     matches = stored(texts.select("doc_id", "row", F.explode_outer(found).alias("m")).select("doc_id", "row", "m.*"), "pii-matches")
     before = Window.partitionBy("row", "kind", "base").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
