@@ -81,15 +81,30 @@ def measure(docs: DataFrame, window: int = 8) -> DataFrame:
     return measured.drop("words")
 
 
-def order_rules(docs: DataFrame, rules: Mapping[str, str], sample_docs: int = 1000) -> list[str]:
-    """The rules' names by rejected share per second, best first, as estimated on at most ``sample_docs`` documents."""
+def _seconds(sample: DataFrame, rule: str) -> tuple[float, float]:
+    """How long one job takes to apply a rule to all rows, the faster of two runs, and the share it rejects."""
+    runs = []
+    for _ in range(2):
+        began = time.perf_counter()
+        share = sample.agg(F.avg(F.expr(rule).cast("int"))).first()[0] or 0.0
+        runs.append(time.perf_counter() - began)
+    return min(runs), share
+
+
+def order_rules(docs: DataFrame, rules: Mapping[str, str], sample_docs: int = 1000, repeats: int = 5) -> list[str]:
+    """The rules' names by rejected share per second, best first, as estimated on at most ``sample_docs`` documents.
+
+    A rule's cost is the time of a job that applies it ``repeats`` times to each
+    document, less that of a job whose rule looks at nothing. Costs below a fifth of
+    the latter can't be told apart and count as equal.
+    """
     sample = stored(measure(docs.limit(sample_docs)), "quality-sample")
-    sample.agg(F.count("*")).collect()  # so that the first rule doesn't pay for opening the file
+    sample = sample.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+    idle, _ = _seconds(sample, "length(text) < 0")
     worth = {}
     for name, rule in rules.items():
-        began = time.perf_counter()
-        share = sample.agg(F.avg(F.expr(rule).cast("int"))).first()[0] or 0.0
-        worth[name] = share / (time.perf_counter() - began)
+        took, share = _seconds(sample, rule)
+        worth[name] = share / max(took - idle, idle / 5)
     return sorted(rules, key=lambda name: -worth[name])
 
 

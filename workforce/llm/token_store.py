@@ -4,16 +4,20 @@ A store is a folder of shards. They hold the documents in ascending order of
 ``doc_id``, across and within shards, each as one little-endian record:
 
     doc_id  int64    0 if the document has none
-    n       uint32   token ids, without the end id; the top bit marks a missing doc_id
+    n       uint32   token ids, without the end id; the top bit marks a missing doc_id,
+                     the next one a doc_id that the record before has too
     ids     n + 1    uint16 or uint32 each, the end id last
 
-The ids are 2 bytes wide if the vocabulary fits, else 4. Spark's writers commit the
-shards, so a repeated or lost task leaves no partial file, on any file system.
+The ids are 2 bytes wide if the vocabulary fits, else 4. A shard ends before it grows
+past a given size, so one shard always fits a task. Spark's writers commit the shards,
+so a repeated or lost task leaves no partial file, and Spark's readers open them, on
+any file system.
 
-The index maps each ``doc_id`` to a shard and byte offset. Keys are spread over
-blocks; each block has a minimal perfect hash (levels of bit arrays in which keys
-without a collision take a bit, the others move on) and, in its order, a
-fingerprint, shard and offset per key. A lookup reads a bounded number of entries.
+The index maps each ``doc_id`` to a place: a shard, a byte offset and a size. Keys are
+spread over blocks; each block has a minimal perfect hash (levels of bit arrays in which
+keys without a collision take a bit, the others move on) and, in its order, a
+fingerprint and the place of each key. A lookup reads a bounded number of entries, and
+``read_at`` cuts the records out of their shards at the places found.
 """
 
 from __future__ import annotations
@@ -22,7 +26,6 @@ import os
 import struct
 import sys
 import types
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,13 +39,21 @@ from pyspark.sql import functions as F
 from workforce.llm.storage import stored
 from workforce.llm.words import Ragged, mix, slices, split_words
 
+#: Size that a shard reaches at most, unless a single document is larger.
+SHARD_BYTES = 32 << 20
 #: Keys in one block of the index, on average.
 BLOCK_KEYS = 100_000
 #: Word pieces whose ids a worker remembers.
 REMEMBERED = 300_000
 
 _HEADER = "<qI"
-_NO_ID = 1 << 31
+_NO_ID, _REPEATED = 1 << 31, 1 << 30
+_COUNT = _REPEATED - 1
+#: Files that one task can write at most, so that shard numbers keep their order.
+_TASK_FILES = 1_000_000
+
+#: What the index knows of a record: its shard, first byte and size, and the ids of all records before it.
+PLACE = ("shard", "offset", "size", "start")
 
 
 @dataclass(frozen=True)
@@ -115,7 +126,7 @@ def _gather(rows: Ragged, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows.values[np.arange(lengths.sum()) + np.repeat(shift, lengths)], lengths
 
 
-def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1) -> TokenStore:
+def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, shard_bytes: int = SHARD_BYTES) -> TokenStore:
     """Encode every whole text and write the ids, in ascending order of ``doc_id``.
 
     NULL and empty texts have the end id alone. Documents without an id come
@@ -124,58 +135,98 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1
     """
     vocabulary = WordTokenizer(tokenizer_file).tokenizer.get_vocab_size(with_added_tokens=True)
     width = 2 if max(vocabulary, end_id + 1) <= 1 << 16 else 4
+    end = end_id.to_bytes(width, "little")
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer.of_worker(tokenizer_file)
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+        tokenizer, previous = WordTokenizer.of_worker(tokenizer_file), None
         for batch in (part for whole in batches for part in slices(whole)):
             ids = tokenizer.encode(batch.column("text"))
             raw, starts = ids.values.astype(f"<u{width}").tobytes(), (ids.starts * width).tolist()
-            records = [
-                struct.pack(_HEADER, doc or 0, (end - start) // width | (_NO_ID if doc is None else 0)) + raw[start:end]
-                for doc, start, end in zip(batch.column("doc_id").to_pylist(), starts[:-1], starts[1:], strict=True)
-            ]
-            yield pa.record_batch([pa.array(records, pa.binary())], ["record"])
+            for doc, first, last in zip(batch.column("doc_id").to_pylist(), starts[:-1], starts[1:], strict=True):
+                mark = _NO_ID if doc is None else _REPEATED if doc == previous else 0
+                yield struct.pack(_HEADER, doc or 0, (last - first) // width | mark) + raw[first:last]
+                previous = doc
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, size = [], 0
+        for record in records(batches):
+            if shard and size + len(record) + width > shard_bytes:
+                yield pa.record_batch([pa.array([end.join(shard)], pa.binary())], ["shard"])
+                shard, size = [], 0
+            shard.append(record)
+            size += len(record) + width
+        if shard:
+            yield pa.record_batch([pa.array([end.join(shard)], pa.binary())], ["shard"])
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    # The text writer puts out the bytes of a string as they are; the end id ends each record.
-    records = ordered.mapInArrow(encode, "record binary").select(F.col("record").cast("string"))
-    records.write.option("lineSep", end_id.to_bytes(width, "little").decode("ascii")).option("compression", "none").text(path)
+    # The text writer puts out the bytes of a string as they are, each in a file of its own; the end id ends the last record.
+    shards = ordered.mapInArrow(encode, "shard binary").select(F.col("shard").cast("string"))
+    shards.write.options(lineSep=end.decode("ascii"), compression="none", maxRecordsPerFile=1).text(path)
     return TokenStore(path, width, end_id)
 
 
-def read_records(spark: SparkSession, store: TokenStore) -> DataFrame:
-    """Every record as found in the shards.
+def _shards(spark: SparkSession, store: TokenStore) -> DataFrame:
+    """``shard``, a number that rises with the ``doc_id`` of its records, and ``content``."""
+    task, file = (F.regexp_extract("path", r"part-(\d+)-.*-c(\d+)", k).cast("long") for k in (1, 2))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(store.path)
+    return files.select((task * _TASK_FILES + file).alias("shard"), "content")
 
-    Returns ``doc_id``, ``shard``, ``offset`` (its first byte), ``first_offset``
-    (that of the first record with the same id), ``start`` (ids of all records
-    before it), ``n_tokens`` (with the end id) and ``ids_crc32`` (of the ids as
-    little-endian 32-bit integers).
+
+def read_places(spark: SparkSession, store: TokenStore) -> DataFrame:
+    """The place of every record, from the headers in the shards.
+
+    Returns ``doc_id``, the columns of ``PLACE``, and ``repeated``: whether the record
+    before has the same id.
     """
     width, header = store.id_bytes, struct.calcsize(_HEADER)
+    names = ["doc_id", *PLACE, "repeated"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, content in zip(batch.column("shard"), batch.column("content"), strict=True):
-                data, rows, at, total, previous, first = content.as_buffer(), [], 0, 0, None, 0
+            for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content"), strict=True):
+                data, rows, at, total = content.as_buffer(), [], 0, 0
                 while at < len(data):
                     doc, n = struct.unpack_from(_HEADER, data, at)
-                    doc, n = (None, n - _NO_ID) if n >= _NO_ID else (doc, n)
-                    ids = np.frombuffer(data, f"<u{width}", n + 1, at + header)
-                    first = first if rows and doc == previous else at
-                    rows.append((doc, shard.as_py(), at, first, total, n + 1, zlib.crc32(ids.astype("<u4").tobytes())))
-                    at, total, previous = at + header + (n + 1) * width, total + n + 1, doc
+                    count = (n & _COUNT) + 1
+                    size = header + count * width
+                    rows.append((None if n & _NO_ID else doc, shard, at, size, total, n & _REPEATED))
+                    at, total = at + size, total + count
                 if rows:
-                    names = ["doc_id", "shard", "offset", "first_offset", "start", "n_tokens", "ids_crc32"]
                     yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names)
 
-    shard = F.regexp_extract("path", r"part-(\d+)", 1).cast("long")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(store.path).select(shard.alias("shard"), "content")
-    schema = "doc_id long, shard long, offset long, first_offset long, start long, n_tokens long, ids_crc32 long"
-    records = stored(files.mapInArrow(scan, schema), "token-records")
+    found = _shards(spark, store).mapInArrow(scan, ", ".join(f"{name} long" for name in names))
+    places = stored(found.withColumn("repeated", F.col("repeated") != 0), "token-places")
     # One row for each shard: where its ids begin in the whole store.
-    sizes = records.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
+    sizes = places.groupBy("shard").agg(F.sum((F.col("size") - header) / width).cast("long").alias("tokens"))
     before = sizes.selectExpr("shard", "sum(tokens) over (order by shard) - tokens as before")
-    return records.join(stored(before, "token-shards"), "shard").withColumn("start", F.col("start") + F.col("before")).drop("before")
+    return places.join(stored(before, "token-shards"), "shard").withColumn("start", F.col("start") + F.col("before")).drop("before")
+
+
+def read_at(spark: SparkSession, store: TokenStore, places: DataFrame) -> DataFrame:
+    """Cut records out of the shards: ``doc_id``, ``start`` and ``ids`` (little-endian 32-bit integers, the end id last).
+
+    ``places`` has ``doc_id`` and the columns of ``PLACE``. A place whose record has
+    another ``doc_id`` gives no row. Few places are broadcast, so that no shard moves.
+    """
+    width, header = store.id_bytes, struct.calcsize(_HEADER)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, starts, ids = [], [], []
+            for doc, start, record in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "record")), strict=True):
+                found, n = struct.unpack_from(_HEADER, record)
+                if doc == (None if n & _NO_ID else found):
+                    docs.append(doc)
+                    starts.append(start)
+                    ids.append(np.frombuffer(record, f"<u{width}", offset=header).astype("<u4").tobytes())
+            columns = [pa.array(docs, pa.int64()), pa.array(starts, pa.int64()), pa.array(ids, pa.binary())]
+            yield pa.record_batch(columns, ["doc_id", "start", "ids"])
+
+    wanted = places.groupBy("shard").agg(F.collect_list(F.struct("doc_id", "offset", "size", "start")).alias("places"))
+    record = lambda p: F.substring("content", (p["offset"] + 1).cast("int"), p["size"].cast("int"))
+    cut = F.transform("places", lambda p: F.struct(p["doc_id"].alias("doc_id"), p["start"].alias("start"), record(p).alias("record")))
+    records = _shards(spark, store).join(wanted, "shard").select(F.inline(cut))
+    return records.mapInArrow(decode, "doc_id long, start long, ids binary")
 
 
 def _slot_hash(keys: np.ndarray, level: int) -> np.ndarray:
@@ -208,11 +259,14 @@ def _fingerprints(keys: np.ndarray) -> np.ndarray:
     return (_slot_hash(keys, 1000) >> np.uint64(32)).astype(np.uint32)
 
 
-def build_index(records: DataFrame) -> DataFrame:
-    """The index of a store's records: one row for each block of keys. Records without an id have no entry."""
-    keyed = records.where("doc_id is not null").groupBy("doc_id").agg(F.min(F.struct("shard", "first_offset")).alias("at"))
-    blocks = max(1, -(-records.count() // BLOCK_KEYS))
-    keyed = keyed.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "at.shard", F.col("at.first_offset").alias("offset"))
+def build_index(places: DataFrame) -> DataFrame:
+    """The index of a store: one row for each block of keys.
+
+    It leads to the first record of each ``doc_id``; records without an id have no entry.
+    """
+    keyed = places.where("doc_id is not null and not repeated")
+    blocks = max(1, -(-keyed.count() // BLOCK_KEYS))
+    keyed = keyed.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", *PLACE)
 
     def build(block: pd.DataFrame) -> pd.DataFrame:
         keys = block["doc_id"].to_numpy(np.int64)
@@ -224,17 +278,16 @@ def build_index(records: DataFrame) -> DataFrame:
             "level_bits": [len(level) for level in levels],
             "bits": np.packbits(np.concatenate(levels)).tobytes(),
             "fingerprints": _fingerprints(keys)[order].tobytes(),
-            "shards": block["shard"].to_numpy(np.int64)[order].tobytes(),
-            "offsets": block["offset"].to_numpy(np.int64)[order].tobytes(),
+            **{name: block[name].to_numpy(np.int64)[order].tobytes() for name in PLACE},
         }
         return pd.DataFrame([row])
 
-    schema = "block long, blocks long, level_bits array<long>, bits binary, fingerprints binary, shards binary, offsets binary"
+    schema = "block long, blocks long, level_bits array<long>, bits binary, fingerprints binary, " + ", ".join(f"{name} binary" for name in PLACE)
     return stored(keyed.groupBy("block").applyInPandas(build, schema), "token-index")
 
 
 def look_up(index: DataFrame, keys: DataFrame) -> DataFrame:
-    """Where the documents of ``keys`` (``doc_id``) lie: ``doc_id``, ``shard`` and ``offset``.
+    """Where the documents of ``keys`` (``doc_id``) lie: ``doc_id`` and the columns of ``PLACE``.
 
     Repeated keys give one row; NULL and keys that the store lacks give none,
     except for one in four billion of the latter whose fingerprint agrees.
@@ -247,26 +300,30 @@ def look_up(index: DataFrame, keys: DataFrame) -> DataFrame:
     def find(asked: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
         keys = asked["doc_id"].to_numpy(np.int64)
         if not len(blocks) or not len(keys):
-            return pd.DataFrame({"doc_id": [], "shard": [], "offset": []}, dtype=np.int64)
+            return pd.DataFrame({name: [] for name in ("doc_id", *PLACE)}, dtype=np.int64)
         block = blocks.iloc[0]
         sizes = [int(n) for n in block["level_bits"]]
         bits = np.unpackbits(np.frombuffer(block["bits"], np.uint8), count=sum(sizes)).astype(bool)
         slot = slots(keys, np.split(bits, np.cumsum(sizes)[:-1]))
         known = slot >= 0
         known[known] = np.frombuffer(block["fingerprints"], np.uint32)[slot[known]] == _fingerprints(keys)[known]
-        shards, offsets = (np.frombuffer(block[c], np.int64)[slot[known]] for c in ("shards", "offsets"))
-        return pd.DataFrame({"doc_id": keys[known], "shard": shards, "offset": offsets})
+        return pd.DataFrame({"doc_id": keys[known], **{name: np.frombuffer(block[name], np.int64)[slot[known]] for name in PLACE}})
 
-    return wanted.groupBy("block").cogroup(index.groupBy("block")).applyInPandas(find, "doc_id long, shard long, offset long")
+    schema = ", ".join(f"{name} long" for name in ("doc_id", *PLACE))
+    return wanted.groupBy("block").cogroup(index.groupBy("block")).applyInPandas(find, schema)
 
 
 def read_back(spark: SparkSession, store: TokenStore, docs: DataFrame) -> DataFrame:
-    """Find every document of ``docs`` in the store through a new index.
+    """Read every document of ``docs`` at the place that a new index gives for it.
 
-    Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` as read from the
-    shards, one row for each record. Records without an id come from the scan alone.
+    Returns ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` (with
+    the end id) and ``ids_crc32`` (of the ids as little-endian 32-bit integers), one row
+    for each record. Records that the index doesn't lead to, those without an id and
+    further ones of an id, are read at the places noted in the shards.
     """
-    records = read_records(spark, store)
-    places = look_up(build_index(records), docs).select("shard", F.col("offset").alias("first_offset"))
-    found = records.join(places, ["shard", "first_offset"], "left_semi").where("doc_id is not null")
-    return found.unionByName(records.where("doc_id is null")).select("doc_id", "start", "n_tokens", "ids_crc32")
+    places = read_places(spark, store)
+    found = stored(look_up(build_index(places), docs), "token-lookups")
+    further = places.where("repeated").join(found.select("doc_id"), "doc_id")
+    every = [part.select("doc_id", *PLACE) for part in (found, further, places.where("doc_id is null"))]
+    ids = read_at(spark, store, every[0].unionAll(every[1]).unionAll(every[2]))
+    return ids.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
