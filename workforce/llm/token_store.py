@@ -13,11 +13,11 @@ past a given size, so one shard always fits a task. Spark's writers commit the s
 so a repeated or lost task leaves no partial file, and Spark's readers open them, on
 any file system.
 
-The index maps each ``doc_id`` to a place: a shard, a byte offset and a size. Keys are
+The index maps each ``doc_id`` to a place: a shard and a byte offset. Keys are
 spread over blocks; each block has a minimal perfect hash (levels of bit arrays in which
 keys without a collision take a bit, the others move on) and, in its order, a
 fingerprint and the place of each key. A lookup reads a bounded number of entries, and
-``read_at`` cuts the records out of their shards at the places found.
+``read_at`` decodes the records at the places found.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ from workforce.llm.storage import stored
 from workforce.llm.words import Ragged, mix, slices, split_words
 
 #: Size that a shard reaches at most, unless a single document is larger.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 #: Keys in one block of the index, on average.
 BLOCK_KEYS = 100_000
 #: Word pieces whose ids a worker remembers.
@@ -52,8 +52,8 @@ _COUNT = _REPEATED - 1
 #: Files that one task can write at most, so that shard numbers keep their order.
 _TASK_FILES = 1_000_000
 
-#: What the index knows of a record: its shard, first byte and size, and the ids of all records before it.
-PLACE = ("shard", "offset", "size", "start")
+#: What the index knows of a record: its shard, its first byte there, and the number of ids in all records before it.
+PLACE = ("shard", "offset", "start")
 
 
 @dataclass(frozen=True)
@@ -175,11 +175,11 @@ def _shards(spark: SparkSession, store: TokenStore) -> DataFrame:
 def read_places(spark: SparkSession, store: TokenStore) -> DataFrame:
     """The place of every record, from the headers in the shards.
 
-    Returns ``doc_id``, the columns of ``PLACE``, and ``repeated``: whether the record
-    before has the same id.
+    Returns ``doc_id``, the columns of ``PLACE``, ``size`` (in bytes) and ``repeated``:
+    whether the record before has the same id.
     """
     width, header = store.id_bytes, struct.calcsize(_HEADER)
-    names = ["doc_id", *PLACE, "repeated"]
+    names = ["doc_id", *PLACE, "size", "repeated"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,7 +189,7 @@ def read_places(spark: SparkSession, store: TokenStore) -> DataFrame:
                     doc, n = struct.unpack_from(_HEADER, data, at)
                     count = (n & _COUNT) + 1
                     size = header + count * width
-                    rows.append((None if n & _NO_ID else doc, shard, at, size, total, n & _REPEATED))
+                    rows.append((None if n & _NO_ID else doc, shard, at, total, size, n & _REPEATED))
                     at, total = at + size, total + count
                 if rows:
                     yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names)
@@ -203,7 +203,7 @@ def read_places(spark: SparkSession, store: TokenStore) -> DataFrame:
 
 
 def read_at(spark: SparkSession, store: TokenStore, places: DataFrame) -> DataFrame:
-    """Cut records out of the shards: ``doc_id``, ``start`` and ``ids`` (little-endian 32-bit integers, the end id last).
+    """Read records at their places: ``doc_id``, ``start`` and ``ids`` (little-endian 32-bit integers, the end id last).
 
     ``places`` has ``doc_id`` and the columns of ``PLACE``. A place whose record has
     another ``doc_id`` gives no row. Few places are broadcast, so that no shard moves.
@@ -212,20 +212,21 @@ def read_at(spark: SparkSession, store: TokenStore, places: DataFrame) -> DataFr
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, starts, ids = [], [], []
-            for doc, start, record in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "record")), strict=True):
-                found, n = struct.unpack_from(_HEADER, record)
-                if doc == (None if n & _NO_ID else found):
-                    docs.append(doc)
-                    starts.append(start)
-                    ids.append(np.frombuffer(record, f"<u{width}", offset=header).astype("<u4").tobytes())
-            columns = [pa.array(docs, pa.int64()), pa.array(starts, pa.int64()), pa.array(ids, pa.binary())]
-            yield pa.record_batch(columns, ["doc_id", "start", "ids"])
-
-    wanted = places.groupBy("shard").agg(F.collect_list(F.struct("doc_id", "offset", "size", "start")).alias("places"))
-    record = lambda p: F.substring("content", (p["offset"] + 1).cast("int"), p["size"].cast("int"))
-    cut = F.transform("places", lambda p: F.struct(p["doc_id"].alias("doc_id"), p["start"].alias("start"), record(p).alias("record")))
-    records = _shards(spark, store).join(wanted, "shard").select(F.inline(cut))
+            for content, places in zip(batch.column("content"), batch.column("places"), strict=True):
+                data = content.as_buffer()
+                for k in range(0, len(places.values), 1000):
+                    part, rows = places.values[k : k + 1000], []
+                    for doc, offset, start in zip(*(part.field(c).to_pylist() for c in ("doc_id", "offset", "start")), strict=True):
+                        found, n = struct.unpack_from(_HEADER, data, offset)
+                        if doc == (None if n & _NO_ID else found):
+                            ids = np.frombuffer(data, f"<u{width}", (n & _COUNT) + 1, offset + header)
+                            rows.append((doc, start, ids.astype("<u4").tobytes()))
+                    columns = zip(*rows, strict=True) if rows else ([], [], [])
+                    kinds = (pa.int64(), pa.int64(), pa.binary())
+                    yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["doc_id", "start", "ids"])
+
+    wanted = places.groupBy("shard").agg(F.collect_list(F.struct("doc_id", "offset", "start")).alias("places"))
+    records = _shards(spark, store).join(wanted, "shard").select("content", "places")
     return records.mapInArrow(decode, "doc_id long, start long, ids binary")
 
 
