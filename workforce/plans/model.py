@@ -7,8 +7,8 @@ distributed gradient computation over the extract's partitions and scoring is
 a plain projection.
 
 Text attributes are normalised (trimmed, lower-cased) before encoding, so the
-extract's case and blank variants of one value share one category; values
-unseen in training get a category of their own. Missing numbers are imputed
+extract's case and blank variants of one value share one category. Values are
+hashed, so one unseen in training has no weight, bar a rare collision. Missing numbers are imputed
 with the training mean (one aggregate pass).
 """
 
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -51,7 +51,7 @@ NUMERIC_FEATURES = (
     "YearsWithCurrManager",
 )
 
-# Text staging attributes used as one-hot features.
+# Text staging attributes used as hashed one-hot features.
 CATEGORICAL_FEATURES = (
     "BusinessTravel",
     "Department",
@@ -64,6 +64,10 @@ CATEGORICAL_FEATURES = (
 
 LABEL = "left_company"
 
+# Places that the text values are hashed to. Fitting needs no list of the values, so
+# free text with any number of them leaves the driver's memory alone.
+HASHED_CATEGORIES = 1 << 12
+
 # Category standing for a missing or empty text value.
 MISSING_CATEGORY = "(missing)"
 
@@ -91,14 +95,11 @@ def labelled(staging: DataFrame) -> DataFrame:
 
 def _feature_pipeline() -> Pipeline:
     imputed = [f"{c}_imp" for c in NUMERIC_FEATURES]
-    indexed = [f"{c}_idx" for c in CATEGORICAL_FEATURES]
-    encoded = [f"{c}_vec" for c in CATEGORICAL_FEATURES]
     return Pipeline(
         stages=[
             Imputer(inputCols=list(NUMERIC_FEATURES), outputCols=imputed, strategy="mean"),
-            StringIndexer(inputCols=list(CATEGORICAL_FEATURES), outputCols=indexed, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-            VectorAssembler(inputCols=imputed + encoded, outputCol="features"),
+            FeatureHasher(inputCols=list(CATEGORICAL_FEATURES), outputCol="categories", numFeatures=HASHED_CATEGORIES),
+            VectorAssembler(inputCols=[*imputed, "categories"], outputCol="features"),
         ]
     )
 
