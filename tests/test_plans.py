@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from workforce import jobs
+from workforce.plans import loads, quality
+from workforce.schemas import DIM_EMPLOYEE, STAGING
+from workforce.sources.tables import read_tables
 
 REPORTS = [
     jobs.rolling_attrition, jobs.role_performance_rank, jobs.cohort_retention, jobs.attrition_risk_score,
@@ -41,3 +44,10 @@ def test_date_filter_reaches_the_scan(spark, sf001, job):
 
 def test_exit_filter_reaches_the_scan(spark, sf001):
     assert "EqualTo(event_type,exit)" in plan_text(jobs.rolling_attrition(spark, sf001))
+
+
+def test_a_load_broadcasts_no_employees(spark, sf001):
+    staging, employees = read_tables(spark, sf001, STAGING, DIM_EMPLOYEE)
+    loaded = loads.load_dim_employee(staging, employees)
+    for df in (loaded, loads.backfill_hire_date(loaded, staging), quality.quarantine_staging_rows(staging)):
+        assert "BroadcastHashJoin" not in plan_text(df)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from workforce import schemas
 from workforce.functions import DEFAULT_AS_OF, as_date, date_lit, is_leaver, years_before
 from workforce.functions.columns import EXIT_EVENT, HIRE_EVENT
+from workforce.operators.joins import many_rows
 from workforce.operators.keys import assign_fact_keys
 from workforce.schemas import DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT, STAGING
 
@@ -90,7 +91,7 @@ def _new_employees(staging: DataFrame) -> DataFrame:
 
 def added_employees(staging: DataFrame, dim_employee: DataFrame) -> DataFrame:
     """Staging employees not yet in the dimension, as new dimension rows."""
-    return _new_employees(staging).join(dim_employee.select("employee_id"), "employee_id", "left_anti")
+    return _new_employees(staging).join(many_rows(dim_employee.select("employee_id")), "employee_id", "left_anti")
 
 
 def load_dim_employee(staging: DataFrame, dim_employee: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def backfill_hire_date(dim_employee: DataFrame, staging: DataFrame, as_of=DEFAUL
         .groupBy(F.col("EmployeeNumber").alias("employee_id"))
         .agg(F.min("YearsAtCompany").alias("_years"))
     )
-    joined = dim_employee.join(years, "employee_id", "left")
+    joined = dim_employee.join(many_rows(years), "employee_id", "left")
     filled = F.coalesce(F.col("hire_date"), years_before(as_of, F.col("_years")))
     return joined.select(
         *[filled.alias(c) if c == "hire_date" else F.col(c) for c in schemas.columns_of(DIM_EMPLOYEE)]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from workforce import schemas
+from workforce.operators.joins import many_rows
 from workforce.schemas import DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT, STAGING
 
 # Label used for staging JobRole measured against dim_employee.role's limit.
@@ -172,7 +173,7 @@ def foreign_key_violations(
     The calendar holds one row per day, so its keys are broadcast.
     """
     ids = fact.select("employee_id").where(F.col("employee_id").isNotNull()).distinct()
-    orphan_ids = ids.join(dim_employee.select("employee_id"), "employee_id", "left_anti")
+    orphan_ids = ids.join(many_rows(dim_employee.select("employee_id")), "employee_id", "left_anti")
     bad_employee = fact.join(orphan_ids, "employee_id", "left_semi").withColumn("missing", F.lit("employee"))
     days = F.broadcast(dim_time.select(F.col("date_key").alias(date_col)).distinct())
     bad_date = (
@@ -304,7 +305,7 @@ def quarantine_staging_rows(staging: DataFrame) -> DataFrame:
         .select(key, F.lit(True).alias("_dup"))
     )
     reasons = broken_rules(F.col("_dup").isNotNull())
-    return staging.join(repeated, key, "left").select(*schemas.columns_of(STAGING), reasons.alias("reasons"))
+    return staging.join(many_rows(repeated), key, "left").select(*schemas.columns_of(STAGING), reasons.alias("reasons"))
 
 
 # --------------------------------------------------------------------------

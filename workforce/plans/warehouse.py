@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from workforce import schemas
 from workforce.functions import DEFAULT_AS_OF, as_date
+from workforce.operators.joins import many_rows
 from workforce.operators.keys import load_id_range
 from workforce.plans import loads, quality
 from workforce.schemas import DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT, STAGING
@@ -172,7 +173,7 @@ def _materialized(df: DataFrame) -> DataFrame:
 def _id_reuse(new: DataFrame, existing: DataFrame, key: str, table: str, load_id: int) -> DataFrame:
     """New fact ids already used by stored rows (only stored ids in this load's range can clash)."""
     stored = existing.select(key).where(F.col(key).between(*load_id_range(load_id)))
-    clash = new.select(key).join(stored, key, "left_semi")
+    clash = new.select(key).join(many_rows(stored), key, "left_semi")
     return clash.agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("primary_key").alias("check_name"), F.lit(table).alias("table_name"),
         F.lit(key).alias("column_name"), "n",
@@ -216,7 +217,7 @@ def _key_repeats(df: DataFrame, table: str) -> DataFrame:
 def _orphans(fact: DataFrame, table: str, date_col: str, dim_employee: DataFrame, dim_time: DataFrame):
     employees = dim_employee.select("employee_id").distinct()
     days = F.broadcast(dim_time.select(F.col("date_key").alias(date_col)).distinct())
-    no_employee = fact.where(F.col("employee_id").isNotNull()).join(employees, "employee_id", "left_anti")
+    no_employee = fact.where(F.col("employee_id").isNotNull()).join(many_rows(employees), "employee_id", "left_anti")
     no_date = fact.where(F.col(date_col).isNotNull()).join(days, date_col, "left_anti")
     return [
         no_employee.agg(F.count(F.lit(1)).alias("n")).select(

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from workforce import schemas
 from workforce.functions import DEFAULT_AS_OF, is_exit_event, month_start
+from workforce.operators.joins import many_rows
 from workforce.plans import loads, quality
 from workforce.plans.warehouse import REJECTS, Warehouse, commit, planned_tables, write_attempt
 from workforce.schemas import DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT, STAGING
@@ -99,11 +100,11 @@ def whole_load(as_of=DEFAULT_AS_OF) -> Step:
         loaded = now.loaded(STAGING, stream).select(F.col("EmployeeNumber").alias("loaded_number")).distinct()
         sound = rows.where(F.size(quality.broken_rules(F.lit(False))) == 0)
         firsts = sound.groupBy("EmployeeNumber").agg(F.min("row").alias("row"))
-        firsts = firsts.join(loaded, F.col("EmployeeNumber") == F.col("loaded_number"), "left_anti").select("row", F.lit(True).alias("first"))
+        firsts = firsts.join(many_rows(loaded), F.col("EmployeeNumber") == F.col("loaded_number"), "left_anti").select("row", F.lit(True).alias("first"))
         others = quality.broken_rules(F.lit(False))
         reasons = F.when(F.col("first").isNotNull(), F.array().cast("array<string>")).when(F.size(others) > 0, others).otherwise(F.array(F.lit("duplicate_key")))
         path = scratch_path(now.spark, "judged")
-        rows.join(firsts, "row", "left").withColumn("reasons", reasons).drop("row", "first").write.parquet(path)
+        rows.join(many_rows(firsts), "row", "left").withColumn("reasons", reasons).drop("row", "first").write.parquet(path)
         judged = now.spark.read.parquet(path)
         accepted = judged.where("size(reasons) = 0").drop("reasons")
         return planned_tables(accepted, now.tables(), as_of, load_id) | {STAGING: accepted, REJECTS: judged.where("size(reasons) > 0")}
