@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from workforce.functions import DEFAULT_AS_OF, as_date, date_lit, tenure_bucket, years_before
 from workforce.operators.aggregates import count_by, mean_by, sort_result
+from workforce.operators.joins import many_rows
 from workforce.operators.ranking import lag_within, rank_desc_nulls_first
 from workforce.plans.reports.sql import count_by_sql, exact_mean, mean_by_sql
 
@@ -200,7 +201,7 @@ def approx_headcount_by_dept_role(
     small sketch per group instead of every employee id.
     """
     scored = performance.select("employee_id").where(F.col("employee_id").isNotNull()).distinct()
-    joined = scored.join(dim_employee.select("employee_id", "department", "role"), "employee_id")
+    joined = scored.join(many_rows(dim_employee.select("employee_id", "department", "role")), "employee_id")
     out = joined.groupBy("department", "role").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("employee_id", lg_k)).alias("approx_employee_count")
     )
