@@ -103,7 +103,7 @@ FROM l ORDER BY employee_id, date_key
 def performance_by_dept_role(performance: DataFrame, dim_employee: DataFrame) -> DataFrame:
     """Mean score and number of scored employees per department and role."""
     joined = _scores_per_employee(performance).join(
-        dim_employee.select("employee_id", "department", "role"), "employee_id"
+        many_rows(dim_employee.select("employee_id", "department", "role")), "employee_id"
     )
     out = joined.groupBy("department", "role").agg(
         _rounded_mean("_score_sum", "_score_n").alias("avg_performance_score"),
