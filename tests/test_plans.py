@@ -46,6 +46,20 @@ def test_exit_filter_reaches_the_scan(spark, sf001):
     assert "EqualTo(event_type,exit)" in plan_text(jobs.rolling_attrition(spark, sf001))
 
 
+PER_EMPLOYEE = [
+    jobs.role_performance_rank, jobs.cohort_retention, jobs.attrition_risk_score, jobs.performance_by_dept_role,
+    jobs.attrition_by_dept_gender, jobs.top_departments, jobs.performance_by_tenure, jobs.approx_headcount_by_dept_role,
+    jobs.score_trend_around_promotion, jobs.department_transfers,
+]
+
+
+@pytest.mark.parametrize("job", PER_EMPLOYEE, ids=[j.__name__ for j in PER_EMPLOYEE])
+def test_employees_are_never_broadcast(spark, sf001, job):
+    text = plan_text(job(spark, sf001))
+    joins = [line for line in text.splitlines() if "BroadcastHashJoin" in line and "employee_id" in line]
+    assert not joins
+
+
 def test_a_load_broadcasts_no_employees(spark, sf001):
     staging, employees = read_tables(spark, sf001, STAGING, DIM_EMPLOYEE)
     loaded = loads.load_dim_employee(staging, employees)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from workforce import schemas
 from workforce.functions import DEFAULT_AS_OF, composed, date_lit, is_exit_event, is_leaver, plain_name
+from workforce.operators.joins import many_rows
 from workforce.plans.warehouse import write_table
 from workforce.schemas import DEPARTMENT_HISTORY, PERFORMANCE_FACT, RETENTION_FACT, STAGING
 from workforce.sources.records import read_records
@@ -125,7 +126,7 @@ def update_department_history(history: DataFrame, staging: DataFrame, target: st
 
     past = history.where(F.col("start_date") <= date_lit(as_of)).select("employee_id", "start_date", "assignment_id", plain_name("department").alias("name"))
     current = past.where("name is not null").groupBy("employee_id").agg(F.max_by("name", F.struct("start_date", "assignment_id")).alias("name"))
-    moved = named.where("low = high").join(current, F.col("EmployeeNumber") == F.col("employee_id"), "left").where("name is null or name != low")
+    moved = named.where("low = high").join(many_rows(current), F.col("EmployeeNumber") == F.col("employee_id"), "left").where("name is null or name != low")
     last_id = history.agg(F.max("assignment_id")).first()[0] or 0
     lowest = staging.agg(F.min("EmployeeNumber")).first()[0] or 0
     added = moved.select(

@@ -24,6 +24,7 @@ from workforce.functions import (
     role_tenure_bucket,
 )
 from workforce.operators.aggregates import count_by, rate_by, sort_result
+from workforce.operators.joins import many_rows
 from workforce.operators.windows import monthly_counts, trailing_mean, trailing_sum
 from workforce.plans.reports.sql import count_by_sql, exact_percent, exact_ratio, rate_by_sql
 from workforce.schemas import STAGING_COLUMNS
@@ -123,7 +124,7 @@ def cohort_retention(dim_employee: DataFrame, retention: DataFrame, as_of=DEFAUL
         .withColumn("left_in_year", F.lit(True))
     )
     per_year = (
-        cohort.join(left_in_year, ["employee_id", "hire_year"], "left")
+        cohort.join(many_rows(left_in_year), ["employee_id", "hire_year"], "left")
         .groupBy("hire_year")
         .agg(
             F.count("employee_id").alias("total_hired"),
@@ -173,7 +174,7 @@ def attrition_risk_score(
         (F.col("date_key") == date_lit(as_of)) & F.col("performance_score").isNotNull()
     ).select("employee_id", "performance_score")
     extract = staging.select(F.col("EmployeeNumber").alias("employee_id"), "YearsAtCompany", "Attrition")
-    joined = dim_employee.select("employee_id").join(scored, "employee_id").join(extract, "employee_id", "left")
+    joined = dim_employee.select("employee_id").join(many_rows(scored), "employee_id").join(many_rows(extract), "employee_id", "left")
     score = (
         F.when(F.col("performance_score") < RISK_LOW_SCORE_BELOW, RISK_LOW_SCORE_WEIGHT).otherwise(0)
         + F.when(F.col("YearsAtCompany") < RISK_SHORT_TENURE_BELOW, RISK_SHORT_TENURE_WEIGHT).otherwise(0)
@@ -206,7 +207,7 @@ def attrition_by_dept_gender(dim_employee: DataFrame, retention: DataFrame) -> D
     hot employee), so the join sees one row per employee on the event side.
     """
     per_employee = exits(retention).groupBy("employee_id").agg(F.count(F.lit(1)).alias("n_exits"))
-    paired = dim_employee.select("employee_id", "department", "gender").join(per_employee, "employee_id", "left")
+    paired = dim_employee.select("employee_id", "department", "gender").join(many_rows(per_employee), "employee_id", "left")
     k = F.coalesce(F.col("n_exits"), F.lit(0).cast("bigint"))
     out = paired.groupBy("department", "gender").agg(
         F.sum(F.greatest(k, F.lit(1).cast("bigint"))).alias("total_employees"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from workforce.functions import is_exit_event, is_leaver, month_start, percent2, plain_name
 from workforce.functions.columns import EXIT_EVENT, HIRE_EVENT
 from workforce.operators.aggregates import rate_by
+from workforce.operators.joins import many_rows
 from workforce.plans.reports.sql import exact_percent, rate_by_sql
 
 # Event types that put an employee on staff.
@@ -76,7 +77,7 @@ def department_transfers(staging: DataFrame, dim_employee: DataFrame) -> DataFra
     kept = dim_employee.where(F.col("department").isNotNull()).select(
         "employee_id", plain_name("department").alias("from_department")
     )
-    moves = kept.join(extract, "employee_id").where("from_department != to_department and from_department != '' and to_department != ''")
+    moves = kept.join(many_rows(extract), "employee_id").where("from_department != to_department and from_department != '' and to_department != ''")
     return (
         moves.groupBy("from_department", "to_department")
         .agg(F.count_distinct("employee_id").alias("employees"))

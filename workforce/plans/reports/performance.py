@@ -46,7 +46,7 @@ def role_performance_rank(performance: DataFrame, dim_employee: DataFrame, as_of
     sorts before every number. One row per scored fact row with an employee.
     """
     day = performance.where(F.col("date_key") == date_lit(as_of)).select("employee_id", "performance_score")
-    rows = day.join(dim_employee.select("employee_id", "role"), "employee_id")
+    rows = day.join(many_rows(dim_employee.select("employee_id", "role")), "employee_id")
     ranked = rank_desc_nulls_first(rows, "role", "performance_score", "role_performance_rank")
     return ranked.select("employee_id", "role", "performance_score", "role_performance_rank")
 
@@ -127,7 +127,7 @@ ORDER BY avg_performance_score DESC NULLS FIRST, employee_count DESC NULLS FIRST
 def top_departments(performance: DataFrame, dim_employee: DataFrame, limit: int = TOP_DEPARTMENTS) -> DataFrame:
     """The departments with the best mean score (a NULL mean counts as best)."""
     joined = _scores_per_employee(performance).join(
-        dim_employee.select("employee_id", "department"), "employee_id"
+        many_rows(dim_employee.select("employee_id", "department")), "employee_id"
     )
     out = joined.groupBy("department").agg(_rounded_mean("_score_sum", "_score_n").alias("avg_performance_score"))
     return sort_result(out, [("avg_performance_score", "desc")], ["department"], limit)
@@ -153,7 +153,7 @@ def performance_by_tenure(performance: DataFrame, staging: DataFrame) -> DataFra
     buckets = staging.groupBy(
         F.col("EmployeeNumber").alias("employee_id"), tenure_bucket().alias("tenure_bucket")
     ).agg(F.count(F.lit(1)).alias("_m"))
-    joined = per_emp.join(buckets, "employee_id")
+    joined = per_emp.join(many_rows(buckets), "employee_id")
     out = joined.groupBy("tenure_bucket").agg(
         F.round(
             F.try_divide(F.sum(F.col("_score_sum") * F.col("_m")), F.sum(F.col("_score_n") * F.col("_m"))), 2
@@ -231,7 +231,7 @@ def score_trend_around_promotion(performance: DataFrame, staging: DataFrame, as_
         .agg(F.sum("performance_score").alias("total"), F.count("*").alias("n"))
     )
     return (
-        scored.join(promoted, "employee_id")
+        scored.join(many_rows(promoted), "employee_id")
         .groupBy((F.col("month") - F.col("promoted")).cast("int").alias("months_from_promotion"))
         .agg(_rounded_mean("total", "n").alias("avg_performance_score"), F.count("*").alias("employee_count"))
         .orderBy("months_from_promotion")
