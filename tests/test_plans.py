@@ -65,3 +65,8 @@ def test_a_load_broadcasts_no_employees(spark, sf001):
     loaded = loads.load_dim_employee(staging, employees)
     for df in (loaded, loads.backfill_hire_date(loaded, staging), quality.quarantine_staging_rows(staging)):
         assert "BroadcastHashJoin" not in plan_text(df)
+
+
+def test_turnover_counts_spans_before_listing_months(spark, sf001):
+    text = plan_text(jobs.turnover_by_department(spark, sf001))
+    assert text.rindex("Generate explode") < text.index("Window")

@@ -2,8 +2,9 @@
 
 An employee is on staff on a day if they have events up to it and those on the latest
 such day aren't all exits. Repeated events thus change nothing, and an exit of someone
-who isn't on staff doesn't count. All jobs put an employee's events, assignments and
-scores on one line of time, so that one shuffle by employee serves every question.
+who isn't on staff doesn't count. All jobs put an employee's periods on staff,
+assignments and scores on one line of time, which cuts the periods into spans. Months
+are listed only after that, so no shuffle and no sort holds a row for each of them.
 """
 
 from __future__ import annotations
@@ -37,32 +38,36 @@ def staff_periods(retention: DataFrame) -> DataFrame:
     return changes.withColumn("end", F.lead("day").over(own)).where("on_staff").select("employee_id", F.col("day").alias("start"), "end")
 
 
-def _month_ends(periods: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """The months from ``first`` to ``last`` on whose last day an employee was on staff."""
-    low = F.greatest(month_start("start"), F.lit(first))
-    high = F.least(F.coalesce(month_start("end"), F.lit(last)), F.lit(last))
-    months = F.explode(F.when(low <= high, F.sequence(low, high, F.expr("interval 1 month"))))
-    spread = periods.select("employee_id", "start", "end", months.alias("month")).withColumn("day", F.last_day("month"))
-    return spread.where("day >= start and (end is null or day < end)").drop("start")
+def _known_spans(periods: DataFrame, history: DataFrame, *others: DataFrame) -> DataFrame:
+    """``periods`` cut where something known about an employee changes.
 
-
-def _department_on(days: DataFrame, history: DataFrame, *others: DataFrame) -> DataFrame:
-    """``days`` with the ``department`` the employee belonged to on ``day``.
-
-    Of the assignments up to the day the latest counts, on one day the one with the
-    highest id; those without a name are ignored. ``others`` are further dated facts about
-    employees, whose latest values are added in the same way.
+    One row for each span: ``employee_id``, ``day`` and ``next``, its first day and the day
+    after it (NULL if there is none), ``end`` of the period, and the ``department`` the
+    employee belonged to. Of the assignments up to a day the latest counts, on one day the
+    one with the highest id; those without a name are ignored. ``others`` are further dated
+    facts about employees, whose latest values are added in the same way.
     """
     named = history.select("employee_id", F.col("start_date").alias("day"), "assignment_id", plain_name("department").alias("department"))
     assigned = named.where("department is not null").groupBy("employee_id", "day").agg(F.max_by("department", "assignment_id").alias("department"))
-    line, facts = days.withColumn("asked", F.lit(True)), (assigned, *others)
+    line = periods.select("employee_id", F.col("start").alias("day"), F.struct("end").alias("period"))
+    facts = (assigned, *others)
     for fact in facts:
         line = line.unionByName(fact, allowMissingColumns=True)
-    past = Window.partitionBy("employee_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    for fact in facts:
-        value = next(c for c in fact.columns if c not in ("employee_id", "day"))
-        line = line.withColumn(value, F.last(value, ignorenulls=True).over(past))
-    return line.where("asked").drop("asked")
+    own = Window.partitionBy("employee_id").orderBy("day")
+    past = own.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    values = [c for c in line.columns if c not in ("employee_id", "day")]
+    latest = [F.last(c, ignorenulls=True).over(past).alias(c) for c in values]
+    spans = line.select("employee_id", "day", *latest, F.lead("day").over(own).alias("next"))
+    # Facts of one day leave empty spans between them.
+    spans = spans.where("period is not null and (next is null or day < next)").withColumn("end", F.col("period.end")).drop("period")
+    return spans.where("end is null or day < end").withColumn("next", F.least("next", "end"))
+
+
+def _month_ends(first: dt.date, last: dt.date) -> Column:
+    """The months from ``first`` to ``last`` whose last day lies in a span; NULL if there are none."""
+    low = F.greatest(month_start("day"), F.lit(first))
+    high = F.least(F.add_months(month_start("next"), -1), F.lit(last))
+    return F.when(low <= high, F.sequence(low, high, F.expr("interval 1 month")))
 
 
 def employee_months(
@@ -75,7 +80,8 @@ def employee_months(
     if these aren't over by ``as_of``. Facts dated after a month change nothing else in it.
     """
     scores = performance.where("performance_score is not null").groupBy("employee_id", F.col("date_key").alias("day")).agg(F.avg("performance_score").alias("latest_score"))
-    months = _department_on(_month_ends(staff_periods(retention), as_date(first_month), as_date(last_month)), history, scores)
+    spans = _known_spans(staff_periods(retention), history, scores)
+    months = spans.select("*", F.explode(_month_ends(as_date(first_month), as_date(last_month))).alias("month"))
     until = F.last_day(F.add_months("month", OUTLOOK))
     left = F.when(until <= date_lit(as_of), F.coalesce(F.col("end") <= until, F.lit(False)))
     return months.select("employee_id", "month", "department", "latest_score", left.alias("left_within_6_months"))
@@ -127,14 +133,13 @@ def turnover_by_department(retention: DataFrame, history: DataFrame, first_month
     left in a month. Employees without a known department form the department NULL.
     """
     first, last = as_date(first_month), as_date(last_month)
-    periods = staff_periods(retention)
     before_first = (first - dt.timedelta(days=1)).replace(day=1)
-    staff = _month_ends(periods, before_first, last).select("employee_id", "month", "day", F.lit(False).alias("leaves"))
-    leaving = periods.where(F.col("end").isNotNull()).select(
-        "employee_id", month_start("end").alias("month"), F.date_sub("end", 1).alias("day"), F.lit(True).alias("leaves")
-    )
-    placed = _department_on(staff.unionByName(leaving), history)
-    counts = placed.groupBy("month", "department", "leaves").agg(F.count_distinct("employee_id").alias("n"))
+    spans = _known_spans(staff_periods(retention), history)
+    # An employee is in one span at a month's end, so spans of the same months are counted before these are listed.
+    alike = spans.groupBy("department", _month_ends(before_first, last).alias("months")).agg(F.count("employee_id").alias("n"))
+    staff = alike.select(F.explode("months").alias("month"), "department", F.lit(False).alias("leaves"), "n")
+    leaving = spans.where("next = end").groupBy(month_start("end").alias("month"), "department").agg(F.count_distinct("employee_id").alias("n"))
+    counts = staff.unionByName(leaving.withColumn("leaves", F.lit(True)))
     # The staff at a month's end is the staff after it and the staff before the next one.
     roles = F.when(F.col("leaves"), F.array(F.lit("leavers"))).otherwise(F.array(F.lit("staff_after"), F.lit("staff_before")))
     spread = counts.select("month", "department", "n", F.explode(roles).alias("role"))
