@@ -6,7 +6,8 @@ import pytest
 
 from workforce import jobs
 from workforce.plans import loads, quality
-from workforce.schemas import DIM_EMPLOYEE, STAGING
+from workforce.plans.reports import history
+from workforce.schemas import DEPARTMENT_HISTORY, DIM_EMPLOYEE, PERFORMANCE_FACT, RETENTION_FACT, STAGING
 from workforce.sources.tables import read_tables
 
 REPORTS = [
@@ -67,6 +68,12 @@ def test_a_load_broadcasts_no_employees(spark, sf001):
         assert "BroadcastHashJoin" not in plan_text(df)
 
 
+def test_months_on_staff_are_listed_after_the_last_exchange(spark, sf001):
+    months = history.employee_months(*read_tables(spark, sf001, RETENTION_FACT, DEPARTMENT_HISTORY, PERFORMANCE_FACT))
+    text = plan_text(months)
+    assert text.index("Generate explode") < text.index("Exchange")
+
+
 def test_turnover_counts_spans_before_listing_months(spark, sf001):
     text = plan_text(jobs.turnover_by_department(spark, sf001))
     assert text.rindex("Generate explode") < text.index("Window")
