@@ -61,6 +61,16 @@ def test_repeated_loads(spark, tmp_path):
     assert M.remove_repeated_loads(*left, str(tmp_path / "b")).count() == 0
 
 
+def test_a_repaired_fact_has_one_file_for_each_day(spark, tmp_path):
+    days = [DAY("2025-03-15"), DAY("2025-04-15")]
+    scores = frame(spark, schemas.PERFORMANCE_FACT, [(i, i, days[i % 2], 3) for i in range(1, 41)]).repartition(5)
+    events = frame(spark, schemas.RETENTION_FACT, [(i, i, days[i % 2], "exit") for i in range(1, 41)]).repartition(5)
+    M.remove_repeated_loads(scores, events, str(tmp_path))
+    for table in (schemas.PERFORMANCE_FACT, schemas.RETENTION_FACT):
+        assert len(list((tmp_path / f"{table}.parquet").glob("*/*.parquet"))) == len(days)
+        assert read_table(spark, str(tmp_path), table).count() == 40
+
+
 REPEATED_LOADS_SQL = """
 WITH r AS (
   SELECT 'performance_fact' AS t, perf_id AS id, min(perf_id) OVER (PARTITION BY employee_id, date_key) AS kept

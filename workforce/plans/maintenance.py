@@ -34,6 +34,14 @@ def _written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _write_whole(df: DataFrame, table: str, target: str) -> None:
+    """Write a whole table. A fact's rows of one day go to one task, so that a day is one file and not one for each task."""
+    day = schemas.SPECS[table].date_column
+    if day:
+        df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), day)
+    write_table(df, table, table_path(target, table))
+
+
 # --------------------------------------------------------------------------
 # Former employees
 
@@ -57,7 +65,7 @@ def purge_former_employees(spark: SparkSession, tables: Mapping[str, DataFrame],
     counts = []
     for name, table in tables.items():
         key = F.col("EmployeeNumber" if name == STAGING else "employee_id")
-        write_table(table.join(gone.withColumnRenamed("employee_id", "gone"), key == F.col("gone"), "left_anti"), name, table_path(target, name))
+        _write_whole(table.join(gone.withColumnRenamed("employee_id", "gone"), key == F.col("gone"), "left_anti"), name, target)
         remaining = read_table(spark, target, name).count()
         counts.append((name, table.count() - remaining, remaining))
     return _written(spark.createDataFrame(counts, _PURGE_SCHEMA).coalesce(1), table_path(target, _PURGE))
@@ -97,7 +105,7 @@ def remove_repeated_loads(performance: DataFrame, retention: DataFrame, target:
     removed = _written(scores.unionByName(events), table_path(target, REMOVED))
     for table, fact in ((PERFORMANCE_FACT, performance), (RETENTION_FACT, retention)):
         ids = removed.where(F.col("table_name") == table).select("row_id")
-        write_table(fact.join(ids, F.col(schemas.SPECS[table].primary_key) == F.col("row_id"), "left_anti"), table, table_path(target, table))
+        _write_whole(fact.join(ids, F.col(schemas.SPECS[table].primary_key) == F.col("row_id"), "left_anti"), table, target)
     return removed
 
 
