@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from workforce import jobs
-from workforce.plans import loads, quality
+from workforce.functions import DEFAULT_AS_OF
+from workforce.plans import loads, quality, warehouse
 from workforce.plans.reports import history
-from workforce.schemas import DEPARTMENT_HISTORY, DIM_EMPLOYEE, PERFORMANCE_FACT, RETENTION_FACT, STAGING
-from workforce.sources.tables import read_tables
+from workforce.schemas import DEPARTMENT_HISTORY, DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT, RETENTION_FACT, STAGING
+from workforce.sources.tables import read_tables, table_path
 
 REPORTS = [
     jobs.rolling_attrition, jobs.role_performance_rank, jobs.cohort_retention, jobs.attrition_risk_score,
@@ -68,6 +69,15 @@ def test_a_load_broadcasts_no_employees(spark, sf001):
         assert "BroadcastHashJoin" not in plan_text(df)
 
 
+def test_a_resumed_load_broadcasts_no_employees(spark, sf001, tmp_path):
+    names = (STAGING, DIM_EMPLOYEE, DIM_TIME)
+    current = dict(zip(names, read_tables(spark, sf001, *names)))
+    warehouse.write_table(current[STAGING], STAGING, table_path(str(tmp_path), STAGING))
+    accepted = read_tables(spark, str(tmp_path), STAGING)[0]
+    planned = warehouse.planned_tables(accepted, current, DEFAULT_AS_OF, 1)
+    assert "BroadcastHashJoin" not in plan_text(planned[DIM_EMPLOYEE])
+
+
 def test_months_on_staff_are_listed_after_the_last_exchange(spark, sf001):
     months = history.employee_months(*read_tables(spark, sf001, RETENTION_FACT, DEPARTMENT_HISTORY, PERFORMANCE_FACT))
     text = plan_text(months)
