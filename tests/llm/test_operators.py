@@ -160,6 +160,17 @@ def test_lines_with_one_changed_word_are_found(spark, words):
     assert got == {d: [0] if d > 100 else [] for d, _ in data}
 
 
+def test_near_copies_behind_a_common_opening_are_found(spark, words):
+    """Lines made up for the test: all begin alike, and each has a copy with the last letters of eight words changed."""
+    data = []
+    for i in range(60):
+        line = f"{words(4, 1)} {words(16, 100 + i)}".split()
+        near = [w[:-1] + "x" if 5 <= k < 13 else w for k, w in enumerate(line)]
+        data += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(near))]
+    got = {r.doc_id: r.repeated for r in lines.repeated_lines(spark.createDataFrame(data, "doc_id long, text string")).collect()}
+    assert got == {i: [0] * (i % 2) for i in range(120)}
+
+
 def test_short_and_unspaced_lines_are_found(spark):
     # Invented menu entries and sentences.
     first = "Home\n---\n第一章介绍了这个城市的历史和文化以及它的人民\nกิน\n7"
