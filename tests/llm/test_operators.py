@@ -142,6 +142,17 @@ def test_keyed_reads_from_small_shards(spark, words):
     assert token_store.read_at(spark, store, wrong).count() == 0
 
 
+def test_half_alike_texts_make_no_pairs_to_compare(spark, words):
+    """Variants of one made-up text that are each 59 percent alike; one of them has a near copy."""
+    base = words(200, 1).split()
+    texts = [" ".join(f"new{k}" if i % 40 == k else w for i, w in enumerate(base)) for k in range(0, 40, 5)]
+    texts.append(texts[3] + " more")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    nodes = docs.selectExpr("doc_id as node", "doc_id as part")
+    pairs = near_duplicates._possible_pairs(near_duplicates._open_shingles(nodes, docs, 5), 75)
+    assert [tuple(r) for r in pairs.collect()] == [(3, 8)]
+
+
 def test_fuzzy_lines(spark, words):
     line = words(100, 9)
     near = line.replace(line.split()[50], line.split()[50] + "s", 1)
