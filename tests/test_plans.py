@@ -78,6 +78,12 @@ def test_a_resumed_load_broadcasts_no_employees(spark, sf001, tmp_path):
     assert "BroadcastHashJoin" not in plan_text(planned[DIM_EMPLOYEE])
 
 
+def test_scores_are_dealt_out_before_they_are_added_up(spark, sf001):
+    text = plan_text(jobs.score_trend_around_promotion(spark, sf001))
+    assert text.rindex("partial_sum(performance_score") < text.index("REPARTITION_BY_NUM")
+    assert "hashpartitioning(employee_id#" in text and ", month#" not in "".join(x for x in text.splitlines() if "Exchange" in x)
+
+
 def test_months_on_staff_are_listed_after_the_last_exchange(spark, sf001):
     months = history.employee_months(*read_tables(spark, sf001, RETENTION_FACT, DEPARTMENT_HISTORY, PERFORMANCE_FACT))
     text = plan_text(months)

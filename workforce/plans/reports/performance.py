@@ -217,7 +217,8 @@ def score_trend_around_promotion(performance: DataFrame, staging: DataFrame, as_
 
     The promotion is ``as_of`` less the fewest years since one on the employee's staging
     rows. Employees without such a number drop out, and so do their scores. Scores are
-    added up per employee and month before the join.
+    added up per employee and month before the join. As few share both, they are first dealt
+    out by employee: a task then holds the sums of its share of employees, not of a whole file split.
     """
     promoted = (
         staging.where(F.col("EmployeeNumber").isNotNull() & F.col("YearsSinceLastPromotion").isNotNull())
@@ -225,9 +226,12 @@ def score_trend_around_promotion(performance: DataFrame, staging: DataFrame, as_
         .agg(F.min("YearsSinceLastPromotion").alias("years"))
         .select("employee_id", _month_number(years_before(as_of, "years")).alias("promoted"))
     )
+    shares = int(performance.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scored = (
         performance.where(F.col("performance_score").isNotNull() & F.col("date_key").isNotNull())
-        .groupBy("employee_id", _month_number("date_key").alias("month"))
+        .select("employee_id", _month_number("date_key").alias("month"), "performance_score")
+        .repartition(shares, "employee_id")
+        .groupBy("employee_id", "month")
         .agg(F.sum("performance_score").alias("total"), F.count("*").alias("n"))
     )
     return (
