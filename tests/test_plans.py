@@ -78,6 +78,13 @@ def test_a_resumed_load_broadcasts_no_employees(spark, sf001, tmp_path):
     assert "BroadcastHashJoin" not in plan_text(planned[DIM_EMPLOYEE])
 
 
+def test_a_load_broadcasts_no_long_calendar(spark, sf001):
+    employees, days, scores = read_tables(spark, sf001, DIM_EMPLOYEE, DIM_TIME, PERFORMANCE_FACT)
+    checks = warehouse._orphans(scores, PERFORMANCE_FACT, "date_key", employees, days)
+    assert not any("BroadcastExchange" in plan_text(df) for df in checks)
+    assert "GreaterThanOrEqual(date_key,2025-01-01), LessThanOrEqual(date_key,2025-12-31)" in plan_text(loads.added_days(days))
+
+
 def test_scores_are_dealt_out_before_they_are_added_up(spark, sf001):
     text = plan_text(jobs.score_trend_around_promotion(spark, sf001))
     assert text.rindex("partial_sum(performance_score") < text.index("REPARTITION_BY_NUM")

@@ -124,10 +124,12 @@ def calendar_days(spark, start, end) -> DataFrame:
 def added_days(dim_time: DataFrame, start=DEFAULT_CALENDAR_START, end=DEFAULT_CALENDAR_END) -> DataFrame:
     """Days of the range that the calendar does not hold yet.
 
-    The calendar has one row per day, so its keys are broadcast.
+    Only the calendar's days within the range are broadcast, however long the calendar is. As
+    numbers they take 1 MB; a table with keys of other types takes a whole memory page, up to 64 MB.
     """
-    existing = F.broadcast(dim_time.select("date_key").distinct())
-    return calendar_days(dim_time.sparkSession, start, end).join(existing, "date_key", "left_anti")
+    within = F.col("date_key").between(F.lit(as_date(start)), F.lit(as_date(end)))
+    existing = F.broadcast(dim_time.where(within).select(F.unix_date("date_key").alias("_day")).distinct())
+    return calendar_days(dim_time.sparkSession, start, end).join(existing, F.unix_date("date_key") == F.col("_day"), "left_anti")
 
 
 def load_dim_time(dim_time: DataFrame, start=DEFAULT_CALENDAR_START, end=DEFAULT_CALENDAR_END) -> DataFrame:

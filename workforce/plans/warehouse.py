@@ -216,15 +216,16 @@ def _key_repeats(df: DataFrame, table: str) -> DataFrame:
 
 def _orphans(fact: DataFrame, table: str, date_col: str, dim_employee: DataFrame, dim_time: DataFrame):
     employees = dim_employee.select("employee_id").distinct()
-    days = F.broadcast(dim_time.select(F.col("date_key").alias(date_col)).distinct())
     no_employee = fact.where(F.col("employee_id").isNotNull()).join(many_rows(employees), "employee_id", "left_anti")
-    no_date = fact.where(F.col(date_col).isNotNull()).join(days, date_col, "left_anti")
+    # Rows are counted by day first, so one busy day costs the join no more than any other.
+    days = fact.where(F.col(date_col).isNotNull()).groupBy(date_col).agg(F.count("*").alias("n"))
+    no_date = days.join(many_rows(dim_time.select(F.col("date_key").alias(date_col))), date_col, "left_anti")
     return [
         no_employee.agg(F.count(F.lit(1)).alias("n")).select(
             F.lit("foreign_key").alias("check_name"), F.lit(table).alias("table_name"),
             F.lit("employee").alias("column_name"), "n",
         ),
-        no_date.agg(F.count(F.lit(1)).alias("n")).select(
+        no_date.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(
             F.lit("foreign_key").alias("check_name"), F.lit(table).alias("table_name"),
             F.lit("date").alias("column_name"), "n",
         ),
