@@ -10,7 +10,7 @@ import plain
 import pytest
 from pyspark.sql import functions as F
 
-from workforce.llm import contamination, language, lines, mixing, near_duplicates, personal_data, quality, repeats, token_store, toxicity
+from workforce.llm import contamination, language, lines, mixing, near_duplicates, personal_data, quality, repeats, storage, token_store, toxicity
 from workforce.session import scratch_path
 
 
@@ -161,6 +161,29 @@ def test_fuzzy_lines(spark, words):
     assert got == {1: [], 2: [0, 1], 3: [0], 4: [], 5: []}
 
 
+def test_lines_exchange_no_texts_that_meet_no_others(spark, words, monkeypatch):
+    data = [(i, "\n".join(words(60, 5000 + 10 * i + k) for k in range(10))) for i in range(20)]
+    sizes = {}
+
+    def noted(df, label, **options):
+        table = storage.stored(df, label, **options)
+        sizes[label] = sizes.get(label, 0) + (table.count() if "normal" in table.columns else 0)
+        return table
+
+    monkeypatch.setattr(lines, "stored", noted)
+    got = lines.repeated_lines(spark.createDataFrame(data, "doc_id long, text string")).collect()
+    assert [r.repeated for r in got] == [[]] * 20
+    assert sum(sizes.values()) == 200
+
+
+def test_edit_distance_of_lines(words):
+    line = words(40, 77)
+    for a, b, distance in ((line, line, 0), (line, line[3:], 3), (line, f"xyz{line[:50]}{line[52:]}", 5), ("kitten", "sitting", 3), ("", "abc", 3)):
+        assert lines._within(a, b, distance) and lines._within(b, a, distance)
+        assert distance == 0 or not lines._within(a, b, distance - 1)
+    assert not lines._within(line, words(40, 78), len(line) // 10)
+
+
 def test_lines_with_one_changed_word_are_found(spark, words):
     data = []
     for n in range(8, 61):
